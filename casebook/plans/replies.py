@@ -67,9 +67,17 @@ def parse_synthesis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.parse_task(tb.read_replies(spark, tables_dir), "synthesis", ["reply_id", "requested_at"])
 
 
-def latest_summary_per_document(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's current summary: its latest valid summary reply."""
-    return R.latest_summaries(tb.read_replies(spark, tables_dir))
+def latest_summary_per_document(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+    """Each document's current summary, upserted into the summaries table keyed by file name.
+
+    Newer valid replies replace older ones; invalid and errored replies never
+    replace a valid one.  Returns the table after the upsert.
+    """
+    from casebook.streaming.replies import summaries_table, upsert_summaries
+
+    table = summaries_table(spark, table_root or run_dir(spark, "summaries"))
+    upsert_summaries(table, tb.read_replies(spark, tables_dir))
+    return table.read()
 
 
 def write_summaries_jsonl_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,0 +1,209 @@
+"""Atomic replacement and batch commits for tables stored as Parquet folders.
+
+Without a table format such as Delta Lake, a job that must "replace the
+table only if everything succeeded" writes each new version to its own
+folder and then publishes it by creating the next entry of a small commit
+log with create-if-absent, which Hadoop-compatible file systems do
+atomically.  Readers always follow the newest log entry, so a failed or
+half-written version is never seen.  Batch commits work the same way: a batch
+is written to a hidden staging folder and becomes visible only through its
+commit entry.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+class _Fs:
+    """The Hadoop file system behind a path (shared storage on a cluster)."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        jvm = spark.sparkContext._jvm
+        self._jvm = jvm
+        self._path_cls = jvm.org.apache.hadoop.fs.Path
+        self.fs = self._path_cls(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def path(self, p: str):
+        return self._path_cls(p)
+
+    def exists(self, p: str) -> bool:
+        return bool(self.fs.exists(self.path(p)))
+
+    def list_names(self, p: str) -> list[str]:
+        if not self.exists(p):
+            return []
+        return [s.getPath().getName() for s in self.fs.listStatus(self.path(p))]
+
+    def create_exclusive(self, p: str, text: str) -> bool:
+        """Create ``p`` holding ``text``; False when it already exists."""
+        try:
+            out = self.fs.create(self.path(p), False)
+        except Exception as exc:
+            if "exist" in str(exc).lower():
+                return False
+            raise
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        return True
+
+    def read_text(self, p: str) -> str:
+        stream = self.fs.open(self.path(p))
+        try:
+            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+            return "\n".join(lines)
+        finally:
+            stream.close()
+
+
+class VersionedTable:
+    """A Parquet table whose versions are published through an append-only commit log."""
+
+    LOG = "_commits"
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self._fs = _Fs(spark, self.root)
+
+    def _entries(self) -> list[int]:
+        return sorted(int(n) for n in self._fs.list_names(f"{self.root}/{self.LOG}") if n.isdigit())
+
+    def current_version(self) -> str | None:
+        entries = self._entries()
+        if not entries:
+            return None
+        record = json.loads(self._fs.read_text(f"{self.root}/{self.LOG}/{entries[-1]:010d}"))
+        return record["folder"]
+
+    def read(self) -> DataFrame:
+        folder = self.current_version()
+        if folder is None:
+            if self.schema is None:
+                raise FileNotFoundError(f"no committed version under {self.root}")
+            return self.spark.createDataFrame([], self.schema)
+        reader = self.spark.read
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        return reader.parquet(f"{self.root}/{folder}")
+
+    def commit(self, df: DataFrame) -> str:
+        """Write ``df`` as a new version and publish it; on any failure the table is unchanged."""
+        folder = f"v-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        entries = self._entries()
+        seq = (entries[-1] + 1) if entries else 1
+        record = json.dumps({"folder": folder})
+        if not self._fs.create_exclusive(f"{self.root}/{self.LOG}/{seq:010d}", record):
+            raise RuntimeError(f"another writer committed version {seq} of {self.root} first")
+        return folder
+
+
+class BatchCommits:
+    """Batches of one table, each committed atomically and at most once."""
+
+    LOG = "_batches"
+    STAGING = "_staging"
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self._fs = _Fs(spark, self.root)
+
+    def committed(self) -> dict[int, dict]:
+        """Committed batch ids with their commit records."""
+        out = {}
+        for name in self._fs.list_names(f"{self.root}/{self.LOG}"):
+            if name.isdigit():
+                out[int(name)] = json.loads(self._fs.read_text(f"{self.root}/{self.LOG}/{name}"))
+        return out
+
+    def commit(self, batch_id: int, df: DataFrame, **info) -> bool:
+        """Write one batch to staging and publish it; False when it was already committed."""
+        if batch_id in self.committed():
+            return False
+        folder = f"{self.STAGING}/batch-{batch_id}-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        record = json.dumps({"folder": folder, **info})
+        return self._fs.create_exclusive(f"{self.root}/{self.LOG}/{batch_id:010d}", record)
+
+    def read(self) -> DataFrame:
+        """Union of every committed batch (uncommitted staging folders are ignored)."""
+        folders = [f"{self.root}/{rec['folder']}" for _, rec in sorted(self.committed().items())]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+
+class KeyedTable:
+    """A table kept one row per key, split into hash buckets that are replaced independently.
+
+    An upsert rewrites only the buckets its updates touch and publishes the
+    new bucket folders in one commit-log entry, so a merge is atomic and its
+    cost follows the size of the touched buckets, not the whole table.
+    """
+
+    LOG = "_commits"
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str, buckets: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.key = key
+        self.buckets = buckets
+        self._fs = _Fs(spark, self.root)
+
+    def _entries(self) -> list[int]:
+        return sorted(int(n) for n in self._fs.list_names(f"{self.root}/{self.LOG}") if n.isdigit())
+
+    def _current(self) -> dict[str, str]:
+        entries = self._entries()
+        if not entries:
+            return {}
+        return json.loads(self._fs.read_text(f"{self.root}/{self.LOG}/{entries[-1]:010d}"))["buckets"]
+
+    def bucket_of(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("_bucket", F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int"))
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        current = self._current()
+        chosen = [current[str(b)] for b in (buckets if buckets is not None else range(self.buckets)) if str(b) in current]
+        if not chosen:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{c}" for c in chosen])
+
+    def upsert(self, updates: DataFrame, reduce) -> None:
+        """Merge ``updates`` into the table; ``reduce`` turns old + new rows into one row per key."""
+        tagged = self.bucket_of(updates.select(*self.schema.fieldNames())).persist(StorageLevel.MEMORY_AND_DISK)
+        # At most ``buckets`` small integers reach the driver.
+        touched = sorted(r[0] for r in tagged.select("_bucket").distinct().collect())
+        if not touched:
+            tagged.unpersist()
+            return
+        old = self.read(touched)
+        merged = reduce(old.unionByName(tagged.drop("_bucket"))).select(*self.schema.fieldNames())
+        folder = f"v-{uuid.uuid4().hex}"
+        self.bucket_of(merged).write.mode("errorifexists").partitionBy("_bucket").parquet(f"{self.root}/{folder}")
+        current = dict(self._current())
+        for b in touched:
+            current[str(b)] = f"{folder}/_bucket={b}"
+        entries = self._entries()
+        seq = (entries[-1] + 1) if entries else 1
+        if not self._fs.create_exclusive(f"{self.root}/{self.LOG}/{seq:010d}", json.dumps({"buckets": current})):
+            raise RuntimeError(f"another writer committed version {seq} of {self.root} first")
+        tagged.unpersist()
