@@ -275,3 +275,42 @@ def entity_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     ranks = G.pagerank(nodes, edges, undirected=True)
     return ranks.select(F.col("node").alias("entity"), "rank")
+
+
+def export_chart_data(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    catalog_name: str = "casebook_documents",
+) -> DataFrame:
+    """Chart table of file, category, integer length and redaction signal, exported as one headed CSV.
+
+    The document table is registered in the catalog (an external table over
+    its Parquet files, no copy) and read by that name.  The signal is the
+    hand-kept override for the exact file name, 0 when there is none; the
+    override table is joined as the small side (Spark broadcasts it from its
+    file-size statistics when it is small, and sort-merges otherwise).
+    """
+    from casebook.sources.files import register_catalog_table, single_csv_sink
+
+    docs = register_catalog_table(spark, catalog_name, tb.table_path(tables_dir, "extracted_docs"))
+    scores = read_table(spark, tables_dir, "redaction_scores").select("file_name", F.col("redaction_signal").alias("_score"))
+    chart = (
+        feat.with_length(docs.select("file_name", "document_category", "text_length_chars"))
+        .join(scores, "file_name", "left")
+        .select(
+            "file_name",
+            "document_category",
+            "text_length_int",
+            F.coalesce(F.col("_score"), F.lit(0)).cast("int").alias("redaction_signal"),
+        )
+    )
+    single_csv_sink(chart, out_dir or run_dir(spark, "chart_export"))
+    return chart
+
+
+EXPORT_CHART_DATA_SQL = f"""
+SELECT d.file_name, d.document_category, {S.length('d.text_length_chars')} AS text_length_int,
+       COALESCE(s.redaction_signal, 0) AS redaction_signal
+FROM extracted_docs d LEFT JOIN redaction_scores s ON s.file_name = d.file_name
+"""

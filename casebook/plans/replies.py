@@ -146,3 +146,21 @@ SELECT task, model, count(*) AS requests,
        quantile_disc(latency, 0.5) AS p50_seconds, quantile_disc(latency, 0.95) AS p95_seconds
 FROM r GROUP BY task, model
 """
+
+
+def relationship_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected groups of named parties across every document's relationship edges.
+
+    Names are normalised (outer white space stripped, inner runs collapsed,
+    lower-cased); edges with an empty end are dropped, and an edge from a name
+    to itself only adds the node.
+    """
+    from casebook.functions.text import normalise_name
+    from casebook.operators import graph as G
+
+    edges = parse_relationship_edges(spark, tables_dir).select(
+        normalise_name(F.col("source")).alias("src"), normalise_name(F.col("target")).alias("dst")
+    )
+    usable = edges.where((F.col("src") != F.lit("")) & (F.col("dst") != F.lit("")))
+    nodes = usable.select(F.col("src").alias("node")).union(usable.select(F.col("dst").alias("node"))).distinct()
+    return G.connected_components(nodes, usable).select("node", "component", "component_size")

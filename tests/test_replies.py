@@ -181,3 +181,36 @@ def test_latency_quantiles_within_rank_tolerance(spark):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if abs(x - v) < 1e-6]
             assert any(abs(rank - target) <= 0.01 * n + 1e-9 for rank in ranks)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_relationship_components_match_union_find(spark, scale):
+    df = replies_frame(scale)
+    df = df[df.task == "relationships"].drop_duplicates("reply_id")
+    parent = {}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for text, error in zip(df.response_text, df.error):
+        if brute_state("relationships", text, error if isinstance(error, str) else None) != "valid":
+            continue
+        for edge in json.loads(text)["edges"]:
+            a = " ".join(edge["source"].split()).lower()
+            b = " ".join(edge["target"].split()).lower()
+            if not a or not b:
+                continue
+            for n in (a, b):
+                parent.setdefault(n, n)
+            ra, rb = find(a), find(b)
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for n in parent:
+        groups.setdefault(find(n), []).append(n)
+    want = {n: (min(members), len(members)) for members in groups.values() for n in members}
+    got = {r["node"]: (r["component"], r["component_size"]) for r in J.relationship_components(spark, tables_dir(scale)).collect()}
+    assert got == want
