@@ -90,18 +90,29 @@ def summary_records(latest: DataFrame) -> DataFrame:
 
 
 def reply_states(replies: DataFrame) -> DataFrame:
-    """One row per (task, model, reply_id): its state, deliveries and time span.
+    """One row per (task, model, file_name, reply_id): its state, deliveries and time span.
 
-    The state is computed before the shuffle, so only short columns move.
+    The state is computed before the shuffle and travels as a small integer
+    code, so only short fixed-width columns move and the aggregate stays a
+    hash aggregate.  Copies of one reply_id are identical, so grouping by the
+    file name as well changes no group.
     """
-    stated = with_state(replies)
-    return stated.groupBy("task", "model", "reply_id").agg(
-        F.first("file_name", ignorenulls=True).alias("file_name"),
-        F.max("state").alias("state"),
+    coded = with_state(replies).withColumn(
+        "_code",
+        F.when(F.col("state") == F.lit(RF.VALID), F.lit(0))
+        .when(F.col("state") == F.lit(RF.INVALID_JSON), F.lit(1))
+        .when(F.col("state") == F.lit(RF.WRONG_SHAPE), F.lit(2))
+        .otherwise(F.lit(3)),
+    )
+    per_reply = coded.groupBy("task", "model", "file_name", "reply_id").agg(
+        F.max("_code").alias("_code"),
         F.count(F.lit(1)).alias("deliveries"),
         F.min("requested_at").alias("requested_at"),
         F.max("received_at").alias("received_at"),
     )
+    names = F.when(F.col("_code") == 0, F.lit(RF.VALID)).when(F.col("_code") == 1, F.lit(RF.INVALID_JSON))
+    names = names.when(F.col("_code") == 2, F.lit(RF.WRONG_SHAPE)).otherwise(F.lit(RF.CLIENT_ERROR))
+    return per_reply.withColumn("state", names).drop("_code")
 
 
 def error_report(replies: DataFrame) -> DataFrame:

@@ -97,24 +97,47 @@ def collect_rules(df: DataFrame, what: str, max_rows: int = MAX_RULE_ROWS) -> li
     return rows
 
 
+# Rule tables already read in this process, keyed by path and file status, so
+# a rule table is read again only when its files change.
+_RULE_CACHE: dict[tuple, list[Row]] = {}
+
+
+def _file_stamp(spark: SparkSession, path: str) -> tuple:
+    sc = spark.sparkContext
+    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hadoop_path)
+    status = fs.getFileStatus(hadoop_path)
+    return (int(status.getModificationTime()), int(summary.getLength()), int(summary.getFileCount()))
+
+
+def read_rules(spark: SparkSession, tables_dir: str, name: str) -> list[Row]:
+    """Rows of a small rule table (size-checked), re-read only when its files change."""
+    path = table_path(tables_dir, name)
+    key = (path, _file_stamp(spark, path))
+    if key not in _RULE_CACHE:
+        _RULE_CACHE[key] = collect_rules(spark.read.parquet(path), name)
+    return _RULE_CACHE[key]
+
+
 def role_rules(spark: SparkSession, tables_dir: str) -> list[tuple[int, str, str]]:
     """``(rule_order, keyword, doc_role)`` sorted by rule order."""
-    rows = collect_rules(read_table(spark, tables_dir, "role_rules"), "role_rules")
+    rows = read_rules(spark, tables_dir, "role_rules")
     return sorted((int(r["rule_order"]), r["keyword"], r["doc_role"]) for r in rows)
 
 
 def redaction_terms(spark: SparkSession, tables_dir: str) -> list[tuple[str, str]]:
     """``(term, kind)``; kind ``glyph`` counts in the original text, ``word`` in lower-cased text."""
-    rows = collect_rules(read_table(spark, tables_dir, "redaction_terms"), "redaction_terms")
+    rows = read_rules(spark, tables_dir, "redaction_terms")
     return sorted((r["term"], r["kind"]) for r in rows)
 
 
 def entity_patterns(spark: SparkSession, tables_dir: str) -> list[tuple[str, str, str]]:
     """``(entity, pattern, kind)`` sorted by entity name."""
-    rows = collect_rules(read_table(spark, tables_dir, "entity_patterns"), "entity_patterns")
+    rows = read_rules(spark, tables_dir, "entity_patterns")
     return sorted((r["entity"], r["pattern"], r["kind"]) for r in rows)
 
 
 def entity_pairs(spark: SparkSession, tables_dir: str) -> list[tuple[str, str]]:
-    rows = collect_rules(read_table(spark, tables_dir, "entity_pairs"), "entity_pairs")
+    rows = read_rules(spark, tables_dir, "entity_pairs")
     return [(r["entity_a"], r["entity_b"]) for r in rows]
