@@ -50,16 +50,21 @@ def entity_document_frequency(docs: DataFrame, patterns: Patterns) -> DataFrame:
     spark = docs.sparkSession
     present = feat.with_entities(docs.select("extracted_text"), patterns)
     counts = _with_total_marker(present).groupBy("entity").agg(F.count(F.lit(1)).alias("doc_count"))
-    total = counts.where(F.col("entity").isNull()).select(F.col("doc_count").alias("_total"))
-    per_entity = counts.where(F.col("entity").isNotNull())
-    dictionary = patterns_frame(spark, patterns).select("entity", "kind")
-    # The dictionary and the single total row are bounded, so both joins broadcast.
-    joined = dictionary.join(F.broadcast(per_entity), "entity", "left").crossJoin(F.broadcast(total))
-    return joined.select(
+    # The dictionary plus one marker row (null entity) that picks up the row total.
+    dictionary = patterns_frame(spark, patterns).select("entity", "kind").union(
+        spark.createDataFrame([(None, None)], "entity string, kind string")
+    )
+    joined = dictionary.join(F.broadcast(counts), dictionary["entity"].eqNullSafe(counts["entity"]), "left").select(
+        dictionary["entity"], "kind", F.coalesce(counts["doc_count"], F.lit(0)).alias("doc_count")
+    )
+    # A window over the dictionary-sized result spreads the total to every entity.
+    total = F.max(F.when(F.col("entity").isNull(), F.col("doc_count"))).over(Window.partitionBy())
+    shared = joined.withColumn("_total", total).where(F.col("entity").isNotNull())
+    return shared.select(
         "entity",
         "kind",
-        F.coalesce(F.col("doc_count"), F.lit(0)).cast("long").alias("doc_count"),
-        F.when(F.col("_total") > 0, F.coalesce(F.col("doc_count"), F.lit(0)) / F.col("_total")).alias("doc_share"),
+        F.col("doc_count").cast("long").alias("doc_count"),
+        F.when(F.col("_total") > 0, F.col("doc_count") / F.col("_total")).alias("doc_share"),
     )
 
 
@@ -90,18 +95,31 @@ def entity_cooccurrence(docs: DataFrame, patterns: Patterns, pairs: Sequence[tup
     return agg.select(F.inline(rows))
 
 
-def pair_counts(docs: DataFrame, patterns: Patterns) -> DataFrame:
-    """Documents per unordered pair of distinct present entities (``entity_a`` sorts first)."""
+def pair_counts(docs: DataFrame, patterns: Patterns, with_total: bool = False) -> DataFrame:
+    """Documents per unordered pair of distinct present entities (``entity_a`` sorts first).
+
+    With ``with_total`` a ``total`` column carries the number of document rows.
+    """
     present = feat.with_entities(docs.select("extracted_text"), patterns)
     pairs = F.expr(
         "flatten(transform(sort_array(entities), (a, i) -> "
         "transform(slice(sort_array(entities), i + 2, size(entities)), "
         "b -> named_struct('entity_a', a, 'entity_b', b))))"
     )
-    exploded = present.where(F.size("entities") > 1).select(F.explode(pairs).alias("p"))
-    return exploded.groupBy(F.col("p.entity_a").alias("entity_a"), F.col("p.entity_b").alias("entity_b")).agg(
+    if with_total:
+        # Every row also emits one marker pair of nulls, counted as the row total.
+        marker = F.array(F.struct(F.lit(None).cast("string").alias("entity_a"), F.lit(None).cast("string").alias("entity_b")))
+        exploded = present.select(F.explode(F.concat(marker, pairs)).alias("p"))
+    else:
+        exploded = present.where(F.size("entities") > 1).select(F.explode(pairs).alias("p"))
+    counts = exploded.groupBy(F.col("p.entity_a").alias("entity_a"), F.col("p.entity_b").alias("entity_b")).agg(
         F.count(F.lit(1)).alias("doc_count")
     )
+    if not with_total:
+        return counts
+    # The result holds at most one row per dictionary pair, so one window spreads the total.
+    total = F.max(F.when(F.col("entity_a").isNull(), F.col("doc_count"))).over(Window.partitionBy())
+    return counts.withColumn("total", total).where(F.col("entity_a").isNotNull())
 
 
 def entity_prevalence_by_role(
@@ -119,7 +137,3 @@ def entity_prevalence_by_role(
         "doc_role", "entity", "doc_count", (F.col("doc_count") / F.col("_role_total")).alias("role_share")
     )
 
-
-def row_count(docs: DataFrame) -> DataFrame:
-    """The number of rows as a one-row frame (``total``)."""
-    return docs.select(F.lit(1).alias("_one")).agg(F.count(F.lit(1)).alias("total"))

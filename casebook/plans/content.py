@@ -254,12 +254,9 @@ def entity_network_components(spark: SparkSession, tables_dir: str, min_share: f
     """
     docs, patterns = _present_for_graph(spark, tables_dir)
     nodes = E.patterns_frame(spark, patterns).select(F.col("entity").alias("node"))
-    counts = E.pair_counts(docs, patterns)
-    total = E.row_count(docs)
-    edges = (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("doc_count") >= F.lit(min_share) * F.col("total"))
-        .select(F.col("entity_a").alias("src"), F.col("entity_b").alias("dst"))
+    counts = E.pair_counts(docs, patterns, with_total=True)
+    edges = counts.where(F.col("doc_count") >= F.lit(min_share) * F.col("total")).select(
+        F.col("entity_a").alias("src"), F.col("entity_b").alias("dst")
     )
     components = G.connected_components(nodes, edges)
     return components.select(F.col("node").alias("entity"), "component", "component_size")

@@ -108,13 +108,14 @@ def convert_documents_csv(
     csv_dir: str,
     parquet_dir: str,
     reports_dir: str | None = None,
-    single_file: bool = True,
+    single_file: bool = False,
 ) -> DataFrame:
     """Write the extractor's multi-line CSV, read it back and replace the Parquet copy.
 
-    ``single_file`` writes the one headed CSV file the extractor hands over;
-    for very large tables write many headed parts instead (each part is then
-    read by its own task, since a multi-line CSV file cannot be split).
+    The CSV is one headed dataset written as parts, each with the header, so
+    that writing and reading stay parallel (a multi-line CSV file cannot be
+    split, so each part is read by one task).  ``single_file`` funnels it into
+    one file, as a single hand-over file for small tables.
     The load checks (row count, 20-row preview, schema) are written to
     ``reports_dir`` when given.
     """

@@ -33,9 +33,11 @@ def test_csv_round_trip_of_awkward_values(spark):
     rows = [tuple([v] * len(UNTYPED_DOCUMENT_SCHEMA.fields)) for v in awkward]
     docs = spark.createDataFrame(rows, UNTYPED_DOCUMENT_SCHEMA)
     base = tempfile.mkdtemp(prefix="csv-")
-    back = ingest.convert_documents_csv(spark, docs, f"{base}/csv", f"{base}/parquet")
+    back = ingest.convert_documents_csv(spark, docs, f"{base}/csv", f"{base}/parquet", single_file=True)
     assert sorted(r[0] for r in back.collect()) == sorted(awkward)
     assert len(glob.glob(f"{base}/csv/*.csv")) == 1
+    parts = ingest.convert_documents_csv(spark, docs.repartition(3), f"{base}/csv2", f"{base}/parquet2")
+    assert sorted(r[0] for r in parts.collect()) == sorted(awkward)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
