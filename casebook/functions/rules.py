@@ -7,6 +7,7 @@ no join against the rule tables and no Python on the executors.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -67,9 +68,32 @@ def _sum_or_zero(cols: list[Column]) -> Column:
     return total.cast("int")
 
 
+# A pattern made only of literal alternatives (no regular-expression operators
+# other than "|") matches exactly when one alternative occurs as a substring.
+_LITERAL_ALTERNATION = re.compile(r"[^\\.^$*+?()\[\]{}|]+(\|[^\\.^$*+?()\[\]{}|]+)*")
+
+
+def literal_alternatives(pattern: str) -> list[str] | None:
+    """The alternatives of a purely literal pattern, else None."""
+    if _LITERAL_ALTERNATION.fullmatch(pattern):
+        return pattern.split("|")
+    return None
+
+
 def entity_present(text_lower: Column, pattern: str) -> Column:
-    """True when the unanchored regular expression matches somewhere; false for null text."""
-    return F.coalesce(text_lower.rlike(pattern), F.lit(False))
+    """True when the unanchored regular expression matches somewhere; false for null text.
+
+    Literal alternatives are tested with substring search, which is exact for
+    an unanchored match and much cheaper than a regular expression over a
+    long text; any other pattern runs as a Java regular expression.
+    """
+    literals = literal_alternatives(pattern)
+    if literals is None:
+        return F.coalesce(text_lower.rlike(pattern), F.lit(False))
+    found = text_lower.contains(F.lit(literals[0]))
+    for literal in literals[1:]:
+        found = found | text_lower.contains(F.lit(literal))
+    return F.coalesce(found, F.lit(False))
 
 
 def entity_flag_columns(text_lower: Column, patterns: Iterable[tuple[str, str, str]], prefix: str = "has_") -> dict[str, Column]:
@@ -77,9 +101,18 @@ def entity_flag_columns(text_lower: Column, patterns: Iterable[tuple[str, str, s
     return {f"{prefix}{entity}": entity_present(text_lower, pattern) for entity, pattern, _ in patterns}
 
 
-def present_entities(text_lower: Column, patterns: Iterable[tuple[str, str, str]]) -> Column:
-    """Array of the entity names present, in dictionary (name) order."""
+def entity_candidates(text_lower: Column, patterns: Iterable[tuple[str, str, str]]) -> Column:
+    """Array with each entity's name where present and null elsewhere, in dictionary order."""
     candidates = [F.when(entity_present(text_lower, pattern), F.lit(entity)) for entity, pattern, _ in patterns]
     if not candidates:
         return F.array().cast("array<string>")
-    return F.filter(F.array(*candidates), lambda x: x.isNotNull())
+    return F.array(*candidates)
+
+
+def present_entities(text_lower: Column, patterns: Iterable[tuple[str, str, str]]) -> Column:
+    """Array of the entity names present, in dictionary (name) order.
+
+    Nulls are removed with a set difference (entity names are unique), which
+    stays inside generated code, unlike a lambda filter.
+    """
+    return F.array_except(entity_candidates(text_lower, patterns), F.array(F.lit(None).cast("string")))

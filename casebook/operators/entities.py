@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from casebook.functions import rules as R
 from casebook.operators import features as feat
 
 Patterns = Sequence[tuple[str, str, str]]
@@ -35,8 +36,9 @@ def patterns_frame(spark: SparkSession, patterns: Patterns) -> DataFrame:
 
 def document_entities(docs: DataFrame, patterns: Patterns) -> DataFrame:
     """One row per document row and entity present in it."""
-    present = feat.with_entities(docs.select("file_name", "extracted_text"), patterns)
-    return present.select("file_name", F.explode("entities").alias("entity"))
+    lowered = F.lower(F.col("extracted_text"))
+    candidates = docs.select("file_name", F.explode(R.entity_candidates(lowered, patterns)).alias("entity"))
+    return candidates.where(F.col("entity").isNotNull())
 
 
 def _with_total_marker(present: DataFrame, *keys: str) -> DataFrame:
@@ -111,7 +113,7 @@ def pair_counts(docs: DataFrame, patterns: Patterns, with_total: bool = False) -
         marker = F.array(F.struct(F.lit(None).cast("string").alias("entity_a"), F.lit(None).cast("string").alias("entity_b")))
         exploded = present.select(F.explode(F.concat(marker, pairs)).alias("p"))
     else:
-        exploded = present.where(F.size("entities") > 1).select(F.explode(pairs).alias("p"))
+        exploded = present.select(F.explode(pairs).alias("p"))
     counts = exploded.groupBy(F.col("p.entity_a").alias("entity_a"), F.col("p.entity_b").alias("entity_b")).agg(
         F.count(F.lit(1)).alias("doc_count")
     )

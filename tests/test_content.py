@@ -81,3 +81,31 @@ def test_components_and_pagerank_on_dictionary_network(spark):
     for entity, (component, size) in comps.items():
         assert component <= entity
         assert sum(1 for c, _ in comps.values() if c == component) == size
+
+
+def test_literal_patterns_match_like_regular_expressions(spark):
+    import re
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from casebook.functions.rules import literal_alternatives
+
+    words = st.text(alphabet="ab c", min_size=1, max_size=4)
+
+    @settings(max_examples=60, deadline=None)
+    @given(st.lists(words, min_size=1, max_size=3), st.text(alphabet="abc \n", max_size=30))
+    def check(alternatives, text):
+        pattern = "|".join(alternatives)
+        assert literal_alternatives(pattern) == alternatives
+        assert any(a in text for a in alternatives) == bool(re.search(pattern, text))
+
+    check()
+    df = spark.createDataFrame([("a tessaline b",), ("holdings",), ("dr venn",), ("dr. venn",)], "t string")
+    got = [
+        tuple(r)
+        for r in df.select(
+            R.entity_present(F.col("t"), "tessaline holdings|tessaline"), R.entity_present(F.col("t"), r"dr\.? venn")
+        ).collect()
+    ]
+    assert got == [(True, False), (False, False), (False, True), (False, True)]
