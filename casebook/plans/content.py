@@ -18,6 +18,7 @@ from casebook.operators import features as feat
 from casebook.operators import graph as G
 from casebook.plans import sqlparts as S
 from casebook.session import run_dir
+from casebook.sources.files import write_tables
 from casebook.sources import tables as tb
 from casebook.sources.tables import read_documents, read_table
 
@@ -72,15 +73,23 @@ def analyze_case_content(spark: SparkSession, tables_dir: str, reports_dir: str
     keep = [c for c in annotated.columns if c not in tb.DOCUMENT_COLUMNS and c != "text_lower"]
     narrow = annotated.select("file_name", "document_category", *keep).persist(StorageLevel.MEMORY_AND_DISK)
     target = reports_dir or run_dir(spark, "analyze_case_content")
-    C.role_summary(narrow).write.mode("overwrite").parquet(f"{target}/role_summary")
-    C.redaction_ranking(narrow).write.mode("overwrite").parquet(f"{target}/redaction_ranking")
-    _pair_counts_from_flags(narrow, patterns, pairs).write.mode("overwrite").parquet(f"{target}/entity_cooccurrence")
-    narrow.select("file_name", "document_category", "text_length_int").orderBy(
+    longest = narrow.select("file_name", "document_category", "text_length_int").orderBy(
         F.col("text_length_int").desc_nulls_last(),
         F.col("file_name").asc_nulls_first(),
         F.col("document_category").asc_nulls_first(),
-    ).limit(20).write.mode("overwrite").parquet(f"{target}/longest_documents")
-    return C.case_content(narrow)
+    ).limit(20)
+    write_tables(
+        {
+            "annotated_documents": C.case_content(narrow),
+            "role_summary": C.role_summary(narrow),
+            "redaction_ranking": C.redaction_ranking(narrow),
+            "entity_cooccurrence": _pair_counts_from_flags(narrow, patterns, pairs),
+            "longest_documents": longest,
+        },
+        target,
+    )
+    narrow.unpersist()
+    return spark.read.parquet(f"{target}/annotated_documents")
 
 
 def _pair_counts_from_flags(flagged: DataFrame, patterns, pairs) -> DataFrame:

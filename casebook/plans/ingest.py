@@ -128,9 +128,12 @@ def convert_documents_csv(
     io.parquet_sink(loaded, parquet_dir)
     stored = spark.read.schema(UNTYPED_DOCUMENT_SCHEMA).parquet(parquet_dir)
     if reports_dir is not None:
-        P.document_count(stored).write.mode("overwrite").parquet(f"{reports_dir}/document_count")
-        P.etl_preview(stored).write.mode("overwrite").parquet(f"{reports_dir}/etl_preview")
-        P.schema_report(spark, stored).write.mode("overwrite").parquet(f"{reports_dir}/schema_report")
+        checks = {
+            "document_count": P.document_count(stored),
+            "etl_preview": P.etl_preview(stored),
+            "schema_report": P.schema_report(spark, stored),
+        }
+        io.write_tables(checks, reports_dir)
     return stored
 
 

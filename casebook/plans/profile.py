@@ -16,6 +16,7 @@ from casebook.functions.text import text_length_int
 from casebook.operators import profiling as P
 from casebook.plans import sqlparts as S
 from casebook.session import run_dir
+from casebook.sources.files import write_tables
 from casebook.sources.tables import read_documents
 
 
@@ -193,10 +194,10 @@ def profile_documents(spark: SparkSession, tables_dir: str, reports_dir: str | N
     target = reports_dir or run_dir(spark, "profile_documents")
     reports = profile_reports(narrow)
     reports["schema_report"] = P.schema_report(spark, docs)
-    for name, report in reports.items():
-        report.write.mode("overwrite").parquet(f"{target}/{name}")
-    summary = P.profile_summary(narrow)
-    return summary
+    reports["summary"] = P.profile_summary(narrow)
+    write_tables(reports, target)
+    narrow.unpersist()
+    return spark.read.parquet(f"{target}/summary")
 
 
 PROFILE_DOCUMENTS_SQL = f"""

@@ -104,3 +104,19 @@ def write_summaries_jsonl(records: DataFrame, path: str) -> None:
 
 def read_summaries_jsonl(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SUMMARY_RECORD_SCHEMA).option("mode", "FAILFAST").json(path)
+
+
+def write_tables(tables: dict[str, DataFrame], target: str, max_parallel: int = 8) -> None:
+    """Write several independent results as Parquet folders below ``target``.
+
+    The writes are submitted from a few driver threads so that Spark runs
+    these small jobs side by side instead of one after another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(item: tuple[str, DataFrame]) -> None:
+        name, df = item
+        df.write.mode("overwrite").parquet(f"{target}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(tables)))) as pool:
+        list(pool.map(write, tables.items()))

@@ -198,7 +198,10 @@ class KeyedTable:
         old = self.read(touched)
         merged = reduce(old.unionByName(tagged.drop("_bucket"))).select(*self.schema.fieldNames())
         folder = f"v-{uuid.uuid4().hex}"
-        self.bucket_of(merged).write.mode("errorifexists").partitionBy("_bucket").parquet(f"{self.root}/{folder}")
+        # One file per touched bucket: rows are grouped by bucket before the write.
+        self.bucket_of(merged).repartition("_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(
+            f"{self.root}/{folder}"
+        )
         current = dict(self._current())
         for b in touched:
             current[str(b)] = f"{folder}/_bucket={b}"
