@@ -1,6 +1,6 @@
 """Shared pieces of the DuckDB reference SQL that the tests compare jobs with.
 
-The reference queries read the same tables, registered as views under their
+These SQL queries read the same tables, registered as views under their
 own names, and spell each rule out in plain SQL so that a second engine
 checks the Spark jobs independently.
 """
