@@ -23,11 +23,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from casebook.functions.replies import TASK_SHAPES
 from casebook.functions.text import clip, flag_is_one
-from casebook.session import ensure_checkpoint_dir
+from casebook.operators.graph import dense_ids
 
 Client = Callable[[str, str], str]
 ClientFactory = Callable[[], Client]
@@ -168,25 +167,8 @@ def with_reply_ids(replies: DataFrame) -> DataFrame:
 
 
 def ranked(items: DataFrame, order_cols: list[str]) -> DataFrame:
-    """Adds a dense 0-based ``rank`` in ``order_cols`` order without funnelling rows through one task.
-
-    Rows are range-sorted and checkpointed; each partition's size is counted
-    (one small row per partition), and a partition's offset plus the row's
-    position inside it gives the rank.
-    """
-    ensure_checkpoint_dir(items.sparkSession)
-    placed = (
-        items.orderBy(*order_cols)
-        .withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
-        .checkpoint(eager=True)
-    )
-    sizes = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    joined = placed.join(F.broadcast(offsets.select("_pid", "_offset", "_first")), "_pid")
-    return joined.withColumn("rank", F.col("_offset") + F.col("_mid") - F.col("_first")).drop(
-        "_pid", "_mid", "_offset", "_first"
-    )
+    """Adds a dense 0-based ``rank`` in ``order_cols`` order (see :func:`graph.dense_ids`)."""
+    return dense_ids(items, order_cols)
 
 
 def synthesize(

@@ -4,10 +4,10 @@
 pointer jumping: every round is a join and a grouped minimum, and the label
 table is checkpointed to the session's checkpoint folder each round, so the
 lineage stays short and a lost executor never forces a replay of earlier
-rounds.  ``pagerank`` solves small graphs (such as a dictionary's
-co-occurrence network, whose size is bounded by the dictionary) exactly in a
-single task and falls back to a distributed power iteration above a node
-bound.
+rounds.  Graphs whose node and edge counts are checked to be within small
+bounds (a dictionary's co-occurrence network always is) are solved in one
+task instead.  ``pagerank`` likewise solves graphs up to a node bound exactly in
+a single task and uses a distributed power iteration above it.
 """
 
 from __future__ import annotations
@@ -16,10 +16,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from casebook.session import ensure_checkpoint_dir
 
 MAX_ROUNDS = 200
+# Graphs within both bounds (a few MB) are solved in one task; larger ones by rounds.
+SMALL_GRAPH_NODES = 20_000
+SMALL_GRAPH_EDGES = 200_000
 DENSE_PAGERANK_MAX_NODES = 2000
 
 
@@ -28,41 +32,122 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(
+    nodes: DataFrame | None,
+    edges: DataFrame,
+    max_rounds: int = MAX_ROUNDS,
+    small_nodes: int = SMALL_GRAPH_NODES,
+    small_edges: int = SMALL_GRAPH_EDGES,
+) -> DataFrame:
     """``node, component, component_size`` with component = least node (by code point) of its component.
 
-    ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst``.
-    Direction is ignored; endpoints missing from ``nodes`` are added, and a
-    self-loop only adds its node.
+    ``nodes`` (optional) has a ``node`` column; ``edges`` has ``src`` and
+    ``dst``.  Direction is ignored; endpoints missing from ``nodes`` are
+    added, and a self-loop only adds its node.  The edge list is materialised
+    once; a graph whose node and edge counts are within the small bounds is
+    solved in one task, any larger graph by distributed rounds.
+    """
+    given = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    given = _checkpoint(given.distinct())
+    links = given.where(F.col("src") != F.col("dst"))
+    endpoints = given.select(F.col("src").alias("node")).union(given.select(F.col("dst").alias("node")))
+    if nodes is not None:
+        endpoints = nodes.select("node").union(endpoints)
+    all_nodes = _checkpoint(endpoints.where(F.col("node").isNotNull()).distinct())
+    small = (
+        all_nodes.limit(small_nodes + 1).count() <= small_nodes and links.limit(small_edges + 1).count() <= small_edges
+    )
+    if small:
+        return _components_in_one_task(all_nodes, links)
+    return _components_by_rounds(all_nodes, links, max_rounds)
+
+
+def _union_find_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    parent: dict[str, str] = {}
+
+    def find(x: str) -> str:
+        root = x
+        while parent[root] != root:
+            root = parent[root]
+        while parent[x] != root:
+            parent[x], x = root, parent[x]
+        return root
+
+    for node in pdf.loc[pdf["kind"] == "n", "a"]:
+        parent.setdefault(node, node)
+    for a, b in pdf.loc[pdf["kind"] == "e", ["a", "b"]].itertuples(index=False):
+        parent.setdefault(a, a)
+        parent.setdefault(b, b)
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    roots = {n: find(n) for n in parent}
+    sizes: dict[str, int] = {}
+    for r in roots.values():
+        sizes[r] = sizes.get(r, 0) + 1
+    return pd.DataFrame(
+        {"node": list(roots), "component": list(roots.values()), "component_size": [sizes[r] for r in roots.values()]}
+    )
+
+
+def _components_in_one_task(all_nodes: DataFrame, links: DataFrame) -> DataFrame:
+    # Only for graphs whose node count was checked against a small bound.
+    rows = all_nodes.select(
+        F.lit(0).alias("g"), F.lit("n").alias("kind"), F.col("node").alias("a"), F.lit(None).cast("string").alias("b")
+    ).union(links.select(F.lit(0).alias("g"), F.lit("e").alias("kind"), F.col("src").alias("a"), F.col("dst").alias("b")))
+    return rows.groupBy("g").applyInPandas(_union_find_group, "node string, component string, component_size bigint")
+
+
+def dense_ids(items: DataFrame, order_cols: list[str]) -> DataFrame:
+    """Adds a dense 0-based ``rank`` in ``order_cols`` order without funnelling rows through one task.
+
+    Rows are range-sorted and checkpointed; each partition's size is counted
+    (one small row per partition), and a partition's offset plus the row's
+    position inside it gives the rank.
     """
-    links = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    both = links.union(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = _checkpoint(both.where(F.col("src") != F.col("dst")).distinct())
-    all_nodes = (
-        nodes.select("node")
-        .union(both.select(F.col("src").alias("node")))
-        .where(F.col("node").isNotNull())
-        .distinct()
+    placed = _checkpoint(
+        items.orderBy(*order_cols).withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
+    )
+    sizes = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    joined = placed.join(F.broadcast(offsets.select("_pid", "_offset", "_first")), "_pid")
+    return joined.withColumn("rank", F.col("_offset") + F.col("_mid") - F.col("_first")).drop(
+        "_pid", "_mid", "_offset", "_first"
     )
-    labels = _checkpoint(all_nodes.select("node", F.col("node").alias("label")))
+
+
+def _components_by_rounds(all_nodes: DataFrame, links: DataFrame, max_rounds: int) -> DataFrame:
+    # Number the nodes in name order, so the least id of a component is its least name
+    # and every round aggregates fixed-width longs.
+    ids = _checkpoint(dense_ids(all_nodes, ["node"]).select("node", F.col("rank").alias("id")))
+    src_ids = ids.select(F.col("node").alias("src"), F.col("id").alias("s"))
+    dst_ids = ids.select(F.col("node").alias("dst"), F.col("id").alias("d"))
+    numbered = links.join(src_ids, "src").join(dst_ids, "dst").select("s", "d")
+    both = _checkpoint(numbered.union(numbered.select(F.col("d").alias("s"), F.col("s").alias("d"))).distinct())
+    labels = _checkpoint(ids.select(F.col("id").alias("n"), F.col("id").alias("label")))
     for _ in range(max_rounds):
-        messages = both.join(labels, F.col("src") == F.col("node")).select(F.col("dst").alias("node"), "label")
-        proposed = labels.union(messages).groupBy("node").agg(F.min("label").alias("label"))
+        messages = both.join(labels, F.col("s") == F.col("n")).select(
+            F.col("d").alias("n"), "label", F.lit(None).cast("long").alias("_own")
+        )
+        own = labels.select("n", "label", F.col("label").alias("_own"))
+        proposed = own.union(messages).groupBy("n").agg(F.min("label").alias("label"), F.max("_own").alias("_own"))
         # Pointer jumping: a node may take the (previous) label of its label.
-        hop = labels.select(F.col("node").alias("_via"), F.col("label").alias("_via_label"))
+        hop = labels.select(F.col("n").alias("_via"), F.col("label").alias("_via_label"))
         jumped = proposed.join(hop, F.col("label") == F.col("_via"), "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_via_label"), F.col("label"))).alias("label")
+            "n", F.least(F.col("label"), F.coalesce(F.col("_via_label"), F.col("label"))).alias("label"), "_own"
         )
-        updated = _checkpoint(jumped)
-        previous = labels.select("node", F.col("label").alias("_old"))
-        changed = updated.join(previous, "node").where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated
+        updated = _checkpoint(jumped.withColumn("_changed", F.col("label") != F.col("_own")))
+        changed = updated.where(F.col("_changed")).limit(1).count()
+        labels = updated.select("n", "label")
         if changed == 0:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "component_size")
+    names = ids.select(F.col("id").alias("label"), F.col("node").alias("component"))
+    members = labels.join(sizes, "label").join(names, "label")
+    return members.join(ids.select(F.col("id").alias("n"), "node"), "n").select("node", "component", "component_size")
 
 
 def _dense_pagerank_group(damping: float):

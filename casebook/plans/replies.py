@@ -162,5 +162,4 @@ def relationship_components(spark: SparkSession, tables_dir: str) -> DataFrame:
         normalise_name(F.col("source")).alias("src"), normalise_name(F.col("target")).alias("dst")
     )
     usable = edges.where((F.col("src") != F.lit("")) & (F.col("dst") != F.lit("")))
-    nodes = usable.select(F.col("src").alias("node")).union(usable.select(F.col("dst").alias("node"))).distinct()
-    return G.connected_components(nodes, usable).select("node", "component", "component_size")
+    return G.connected_components(None, usable).select("node", "component", "component_size")

@@ -214,3 +214,27 @@ def test_relationship_components_match_union_find(spark, scale):
     want = {n: (min(members), len(members)) for members in groups.values() for n in members}
     got = {r["node"]: (r["component"], r["component_size"]) for r in J.relationship_components(spark, tables_dir(scale)).collect()}
     assert got == want
+
+
+def test_components_by_distributed_rounds_match_one_task(spark):
+    from pyspark.sql import functions as F
+
+    from casebook.functions.text import normalise_name
+    from casebook.operators import graph as G
+
+    edges = J.parse_relationship_edges(spark, tables_dir("sf0.01")).select(
+        normalise_name(F.col("source")).alias("src"), normalise_name(F.col("target")).alias("dst")
+    ).where((F.col("src") != "") & (F.col("dst") != ""))
+    small = sorted(map(tuple, G.connected_components(None, edges).collect()))
+    rounds = sorted(map(tuple, G.connected_components(None, edges, small_nodes=0).collect()))
+    assert small == rounds
+
+
+def test_components_handle_chains_and_self_loops(spark):
+    from casebook.operators import graph as G
+
+    chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(40)] + [("solo", "solo"), ("b", "a")]
+    edges = spark.createDataFrame(chain, "src string, dst string")
+    for small in (0, 100):
+        got = {r["node"]: (r["component"], r["component_size"]) for r in G.connected_components(None, edges, small_nodes=small).collect()}
+        assert got["n040"] == ("n000", 41) and got["solo"] == ("solo", 1) and got["b"] == ("a", 2)
