@@ -187,7 +187,8 @@ def pagerank(
     Dangling nodes spread their rank evenly.  ``edges`` has ``src``, ``dst``
     and ``weight``; with ``undirected`` each edge counts in both directions.
     """
-    weighted = edges.select("src", "dst", F.col("weight").cast("double").alias("weight"))
+    # Materialise the (small) edge list once; both directions and the node count reuse it.
+    weighted = _checkpoint(edges.select("src", "dst", F.col("weight").cast("double").alias("weight")))
     if undirected:
         weighted = weighted.union(weighted.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
     weighted = weighted.where(F.col("src") != F.col("dst"))

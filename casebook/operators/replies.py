@@ -23,15 +23,23 @@ def with_state(replies: DataFrame) -> DataFrame:
     return replies.withColumn("state", RF.reply_state(F.col("task"), F.col("response_text"), F.col("error")))
 
 
-def distinct_replies(replies: DataFrame, task: str | None = None) -> DataFrame:
-    """One row per ``reply_id`` (repeated deliveries are identical copies)."""
+def distinct_replies(replies: DataFrame, task: str | None = None, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``reply_id`` (repeated deliveries are identical copies).
+
+    Because copies are identical, removing duplicate rows of the chosen
+    columns is the same as keeping one row per reply id; as a grouping on
+    the row itself it stays a hash aggregate that also combines map-side.
+    """
     chosen = replies if task is None else replies.where(F.col("task") == F.lit(task))
-    return chosen.dropDuplicates(["reply_id"])
+    if columns is not None:
+        chosen = chosen.select(*columns)
+    return chosen.distinct()
 
 
 def parsed_replies(replies: DataFrame, task: str, keep: list[str]) -> DataFrame:
     """One row per distinct reply of ``task``: ``keep`` columns, ``fields`` struct (null unless valid), ``error``."""
-    unique = with_state(distinct_replies(replies, task))
+    needed = list(dict.fromkeys(["reply_id", *keep, "task", "response_text", "error"]))
+    unique = with_state(distinct_replies(replies, task, needed))
     fields = F.when(F.col("state") == F.lit(RF.VALID), RF.parse_reply(F.col("response_text"), task))
     return unique.select(*keep, fields.alias("fields"), RF.reply_error(F.col("state"), F.col("error")).alias("error"))
 
