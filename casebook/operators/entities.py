@@ -41,7 +41,7 @@ def document_entities(docs: DataFrame, patterns: Patterns) -> DataFrame:
     return candidates.where(F.col("entity").isNotNull())
 
 
-def _with_total_marker(present: DataFrame, *keys: str) -> DataFrame:
+def with_total_marker(present: DataFrame, *keys: str) -> DataFrame:
     """Each document row once with a null entity (the row total) and once per entity present."""
     marked = F.concat(F.array(F.lit(None).cast("string")), F.col("entities"))
     return present.select(*keys, F.explode(marked).alias("entity"))
@@ -51,7 +51,7 @@ def entity_document_frequency(docs: DataFrame, patterns: Patterns) -> DataFrame:
     """Per dictionary entity: documents mentioning it and their share of all rows."""
     spark = docs.sparkSession
     present = feat.with_entities(docs.select("extracted_text"), patterns)
-    counts = _with_total_marker(present).groupBy("entity").agg(F.count(F.lit(1)).alias("doc_count"))
+    counts = with_total_marker(present).groupBy("entity").agg(F.count(F.lit(1)).alias("doc_count"))
     # The dictionary plus one marker row (null entity) that picks up the row total.
     dictionary = patterns_frame(spark, patterns).select("entity", "kind").union(
         spark.createDataFrame([(None, None)], "entity string, kind string")
@@ -129,7 +129,7 @@ def entity_prevalence_by_role(
 ) -> DataFrame:
     """Per (role, entity present at least once): rows and share of the role's rows."""
     present = feat.with_entities(feat.with_role(docs.select("document_category", "extracted_text"), role_rules), patterns)
-    counts = _with_total_marker(present, "doc_role").groupBy("doc_role", "entity").agg(
+    counts = with_total_marker(present, "doc_role").groupBy("doc_role", "entity").agg(
         F.count(F.lit(1)).alias("doc_count")
     )
     by_role = Window.partitionBy("doc_role")

@@ -12,6 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casebook.functions.text import UNICODE_WHITESPACE
 from casebook.operators import content as C
 from casebook.operators import entities as E
 from casebook.operators import features as feat
@@ -320,3 +321,82 @@ SELECT d.file_name, d.document_category, {S.length('d.text_length_chars')} AS te
        COALESCE(s.redaction_signal, 0) AS redaction_signal
 FROM extracted_docs d LEFT JOIN redaction_scores s ON s.file_name = d.file_name
 """
+
+
+def entity_mentions_by_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch and dictionary entity: documents mentioning it and their share of the batch's rows.
+
+    Shows how coverage of each party shifts between loads.  Every row of the
+    document table counts, repeats included; entities absent from a batch
+    give no row.
+    """
+    docs = read_documents(spark, tables_dir)
+    patterns = tb.entity_patterns(spark, tables_dir)
+    present = feat.with_entities(docs.select("dataset_id", "extracted_text"), patterns)
+    counts = E.with_total_marker(present, "dataset_id").groupBy("dataset_id", "entity").agg(
+        F.count(F.lit(1)).alias("doc_count")
+    )
+    from pyspark.sql.window import Window
+
+    batch_total = F.max(F.when(F.col("entity").isNull(), F.col("doc_count"))).over(Window.partitionBy("dataset_id"))
+    shared = counts.withColumn("_rows", batch_total).where(F.col("entity").isNotNull())
+    return shared.select("dataset_id", "entity", "doc_count", (F.col("doc_count") / F.col("_rows")).alias("batch_share"))
+
+
+ENTITY_MENTIONS_BY_DATASET_SQL = """
+WITH numbered AS MATERIALIZED (SELECT row_number() OVER () AS rid, dataset_id, extracted_text FROM extracted_docs),
+totals AS (SELECT dataset_id, count(*) AS n FROM numbered GROUP BY dataset_id),
+present AS (SELECT d.rid, d.dataset_id, p.entity FROM numbered d, entity_patterns p
+            WHERE d.extracted_text IS NOT NULL AND regexp_matches(lower(d.extracted_text), p.pattern))
+SELECT present.dataset_id, entity, count(*) AS doc_count, count(*) / any_value(totals.n) AS batch_share
+FROM present JOIN totals ON present.dataset_id IS NOT DISTINCT FROM totals.dataset_id
+GROUP BY present.dataset_id, entity
+"""
+
+
+def redaction_by_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch: rows, rows carrying redaction markers, and the mean and peak signal.
+
+    Spots batches whose documents withhold unusually much.
+    """
+    scored = feat.with_redaction_signal(
+        read_documents(spark, tables_dir).select("dataset_id", "extracted_text"), tb.redaction_terms(spark, tables_dir)
+    )
+    return scored.groupBy("dataset_id").agg(
+        F.count(F.lit(1)).alias("doc_count"),
+        F.count_if(F.col("redaction_signal") > 0).alias("docs_marked"),
+        F.avg("redaction_signal").alias("avg_signal"),
+        F.max("redaction_signal").alias("max_signal"),
+    )
+
+
+REDACTION_BY_DATASET_SQL = f"""
+WITH s AS (SELECT d.dataset_id, {S.signal()} AS sig FROM extracted_docs d)
+SELECT dataset_id, count(*) AS doc_count, count(*) FILTER (WHERE sig > 0) AS docs_marked,
+       avg(sig) AS avg_signal, CAST(max(sig) AS INTEGER) AS max_signal
+FROM s GROUP BY dataset_id
+"""
+
+
+def category_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored category spellings grouped by their trimmed, lower-cased form, with row counts.
+
+    Audits hand-kept categories: variants differing only in case or outer
+    spaces land in one group, so their counts can be merged or fixed.
+    """
+    from casebook.functions.text import strip_unicode
+
+    docs = read_documents(spark, tables_dir).select("document_category")
+    return docs.groupBy(F.lower(strip_unicode(F.col("document_category"))).alias("normalised_category"), "document_category").agg(
+        F.count(F.lit(1)).alias("doc_count")
+    )
+
+
+# The white space characters that Python's str.strip() removes, as an RE2 class.
+_WS = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in UNICODE_WHITESPACE) + "]"
+
+CATEGORY_VARIANTS_SQL = f"""
+SELECT lower(regexp_replace(regexp_replace(document_category, '^{_WS}+', ''), '{_WS}+$', '')) AS normalised_category,
+       document_category, count(*) AS doc_count
+FROM extracted_docs GROUP BY ALL
+"""

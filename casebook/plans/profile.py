@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from casebook.functions.text import text_length_int
 from casebook.operators import profiling as P
 from casebook.plans import sqlparts as S
 from casebook.session import run_dir
@@ -209,8 +208,3 @@ SELECT count(*) AS doc_count, count(DISTINCT document_category) AS category_coun
 FROM l
 """
 
-
-def lengths(docs: DataFrame) -> DataFrame:
-    """``file_name, document_category, len`` for callers building their own reports."""
-    return docs.select("file_name", "document_category", text_length_int(docs).alias("len"))
-

@@ -109,3 +109,9 @@ def test_literal_patterns_match_like_regular_expressions(spark):
         ).collect()
     ]
     assert got == [(True, False), (False, False), (False, True), (False, True)]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("name", ["entity_mentions_by_dataset", "redaction_by_dataset", "category_variants"])
+def test_batch_audits_match_reference_sql(spark, scale, name):
+    assert_same_rows(getattr(J, name)(spark, tables_dir(scale)), getattr(J, f"{name.upper()}_SQL"), scale)

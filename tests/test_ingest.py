@@ -134,3 +134,25 @@ def test_incremental_ingest_resumes_without_doubling(spark):
     assert full.count() == 8
     again = J.incremental_ingest(spark, manifest, raw, make_fake_extractor(), root, batches=4)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_ingest_from_a_real_folder_with_the_binary_file_source(spark):
+    import os
+
+    from casebook.sources import files as io
+
+    folder = tempfile.mkdtemp(prefix="raw-pdfs-")
+    # Made-up stand-in files: readable text, a failing file and an unlisted one.
+    contents = {"good.pdf": b"t" * 260, "bad.pdf": b"FAIL here", "extra.pdf": b"e" * 300, "notes.txt": b"n" * 300}
+    for name, body in contents.items():
+        with open(os.path.join(folder, name), "wb") as handle:
+            handle.write(body)
+    manifest_csv = os.path.join(tempfile.mkdtemp(prefix="manifest-"), "manifest.csv")
+    with open(manifest_csv, "w", encoding="utf-8") as handle:
+        handle.write("dataset_id,file_id,document_category\n07,good,memo\n07,bad,memo\n07,gone,memo\n")
+    manifest = io.manifest_csv_scan(spark, manifest_csv)
+    raw = io.raw_file_scan(spark, folder).withColumnRenamed("modificationTime", "modification_time")
+    docs = I.build_documents(manifest, raw, make_fake_extractor(), "file:" + folder, "/l/", "/a/")
+    got = {r["file_id"]: (r["extracted_text"][:4], r["extraction_method"], r["text_length_chars"]) for r in docs.collect()}
+    assert got == {"good": ("tttt", "pdftotext", 260), "bad": ("OCR_", "pdftotext", 0), "gone": ("FILE", "none", 0)}
+    assert manifest.first()["dataset_id"] == "07"
