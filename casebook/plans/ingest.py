@@ -48,6 +48,24 @@ def batch_of(manifest: DataFrame, batches: int) -> DataFrame:
     )
 
 
+# A batch naming at most this many files filters the raw scan by exact path.
+PATH_FILTER_LIMIT = 10_000
+
+
+def batch_files(rows: DataFrame, files: DataFrame, raw_folder: str, limit: int = PATH_FILTER_LIMIT) -> DataFrame:
+    """The raw files a batch of manifest rows can name, filtered in the scan when the batch is small.
+
+    A path filter reaches the file source (the binary file source then opens
+    only those files; a stored listing skips row groups by path statistics),
+    so each batch reads its own files rather than the whole folder.
+    """
+    names = [r[0] for r in I.manifest_names(rows).limit(limit + 1).collect()]
+    if len(names) > limit:
+        return files
+    prefix = raw_folder if raw_folder.endswith("/") else raw_folder + "/"
+    return files.where(F.col("path").isin([prefix + name for name in names]))
+
+
 def incremental_ingest(
     spark: SparkSession,
     manifest: DataFrame,
@@ -77,7 +95,7 @@ def incremental_ingest(
         if stop_after is not None and new_commits >= stop_after:
             break
         rows = assigned.where(F.col("_batch") == F.lit(batch_id)).drop("_batch")
-        docs = I.build_documents(rows, files, extractor, raw_folder, local_prefix, archive_prefix)
+        docs = I.build_documents(rows, batch_files(rows, files, raw_folder), extractor, raw_folder, local_prefix, archive_prefix)
         if store.commit(batch_id, docs, batches=batches):
             new_commits += 1
     return store.read()
