@@ -177,8 +177,12 @@ class KeyedTable:
             return {}
         return json.loads(self._fs.read_text(f"{self.root}/{self.LOG}/{entries[-1]:010d}"))["buckets"]
 
+    def bucket_expr(self, key: F.Column | None = None) -> F.Column:
+        """The bucket of a key value (the table's key column by default)."""
+        return F.pmod(F.xxhash64(key if key is not None else F.col(self.key)), F.lit(self.buckets)).cast("int")
+
     def bucket_of(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("_bucket", F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int"))
+        return df.withColumn("_bucket", self.bucket_expr())
 
     def read(self, buckets: list[int] | None = None) -> DataFrame:
         current = self._current()
@@ -187,6 +191,29 @@ class KeyedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{c}" for c in chosen])
 
+    def replace_buckets(self, rows: DataFrame, touched: list[int]) -> None:
+        """Replace the whole content of the ``touched`` buckets with ``rows`` (keys may repeat).
+
+        ``rows`` must hold every row of those buckets and no row of any other
+        bucket; buckets left without rows become empty.
+        """
+        if not touched:
+            return
+        folder = f"v-{uuid.uuid4().hex}"
+        tagged = self.bucket_of(rows.select(*self.schema.fieldNames()))
+        tagged.repartition("_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(f"{self.root}/{folder}")
+        current = dict(self._current())
+        empty = [b for b in touched if not self._fs.exists(f"{self.root}/{folder}/_bucket={b}")]
+        if empty:
+            # A bucket with no rows left gets an empty folder of its own.
+            self.spark.createDataFrame([], self.schema).write.mode("errorifexists").parquet(f"{self.root}/{folder}-empty")
+        for b in touched:
+            current[str(b)] = f"{folder}-empty" if b in empty else f"{folder}/_bucket={b}"
+        entries = self._entries()
+        seq = (entries[-1] + 1) if entries else 1
+        if not self._fs.create_exclusive(f"{self.root}/{self.LOG}/{seq:010d}", json.dumps({"buckets": current})):
+            raise RuntimeError(f"another writer committed version {seq} of {self.root} first")
+
     def upsert(self, updates: DataFrame, reduce) -> None:
         """Merge ``updates`` into the table; ``reduce`` turns old + new rows into one row per key."""
         tagged = self.bucket_of(updates.select(*self.schema.fieldNames())).persist(StorageLevel.MEMORY_AND_DISK)

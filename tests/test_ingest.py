@@ -156,3 +156,28 @@ def test_ingest_from_a_real_folder_with_the_binary_file_source(spark):
     got = {r["file_id"]: (r["extracted_text"][:4], r["extraction_method"], r["text_length_chars"]) for r in docs.collect()}
     assert got == {"good": ("tttt", "pdftotext", 260), "bad": ("OCR_", "pdftotext", 0), "gone": ("FILE", "none", 0)}
     assert manifest.first()["dataset_id"] == "07"
+
+
+def test_streamed_ingest_over_several_batches_and_a_restart(spark):
+    import os
+
+    from casebook.streaming import ingest as S
+
+    names = ["exact", "long", "short", "failed", "accents"]
+    manifest = spark.createDataFrame([("01", n, "memo") for n in names + ["missing"]] + [("01", "exact", "memo")], MANIFEST_SCHEMA)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    files = [(FOLDER + n + ".pdf", T0, len(CASES[n]), CASES[n]) for n in names]
+    # Files land in three separate drops.
+    for i, chunk in enumerate([files[:2], files[2:4], files[4:]]):
+        spark.createDataFrame(chunk, RAW_FILES_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"drop{i}"))
+    stream = spark.readStream.schema(RAW_FILES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(os.path.join(landing, "drop*"))
+    root = tempfile.mkdtemp(prefix="stream-ingest-")
+    S.stream_ingest_files(spark, manifest, stream, make_fake_extractor(), root, raw_folder=FOLDER, buckets=4).awaitTermination()
+    raw = spark.createDataFrame(files, RAW_FILES_SCHEMA)
+    want = sorted(map(tuple, I.build_documents(manifest, raw, make_fake_extractor(), FOLDER, S.LOCAL_PREFIX, S.ARCHIVE_PREFIX).collect()))
+    got = sorted(map(tuple, S.documents_table(spark, root, 4).read().collect()))
+    assert got == want
+    # A restart from the same checkpoint reads nothing twice and keeps the rows.
+    stream = spark.readStream.schema(RAW_FILES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(os.path.join(landing, "drop*"))
+    S.stream_ingest_files(spark, manifest, stream, make_fake_extractor(), root, raw_folder=FOLDER, buckets=4).awaitTermination()
+    assert sorted(map(tuple, S.documents_table(spark, root, 4).read().collect())) == want
