@@ -151,11 +151,12 @@ class BatchCommits:
 
 
 class KeyedTable:
-    """A table kept one row per key, split into hash buckets that are replaced independently.
+    """A table split into hash buckets of a key column that are replaced independently.
 
-    An upsert rewrites only the buckets its updates touch and publishes the
-    new bucket folders in one commit-log entry, so a merge is atomic and its
-    cost follows the size of the touched buckets, not the whole table.
+    An upsert (one row per key) or a bucket replacement rewrites only the
+    buckets it touches and publishes the new bucket folders in one commit-log
+    entry, so a merge is atomic and its cost follows the size of the touched
+    buckets, not the whole table.
     """
 
     LOG = "_commits"
@@ -200,8 +201,10 @@ class KeyedTable:
         if not touched:
             return
         folder = f"v-{uuid.uuid4().hex}"
+        # No regrouping by bucket: a bucket may hold many copies of a hot key,
+        # so each task writes the rows it has into their bucket folders.
         tagged = self.bucket_of(rows.select(*self.schema.fieldNames()))
-        tagged.repartition("_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(f"{self.root}/{folder}")
+        tagged.write.mode("errorifexists").partitionBy("_bucket").parquet(f"{self.root}/{folder}")
         current = dict(self._current())
         empty = [b for b in touched if not self._fs.exists(f"{self.root}/{folder}/_bucket={b}")]
         if empty:
@@ -217,10 +220,15 @@ class KeyedTable:
     def upsert(self, updates: DataFrame, reduce) -> None:
         """Merge ``updates`` into the table; ``reduce`` turns old + new rows into one row per key."""
         tagged = self.bucket_of(updates.select(*self.schema.fieldNames())).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._merge(tagged, reduce)
+        finally:
+            tagged.unpersist()
+
+    def _merge(self, tagged: DataFrame, reduce) -> None:
         # At most ``buckets`` small integers reach the driver.
         touched = sorted(r[0] for r in tagged.select("_bucket").distinct().collect())
         if not touched:
-            tagged.unpersist()
             return
         old = self.read(touched)
         merged = reduce(old.unionByName(tagged.drop("_bucket"))).select(*self.schema.fieldNames())
@@ -236,4 +244,3 @@ class KeyedTable:
         seq = (entries[-1] + 1) if entries else 1
         if not self._fs.create_exclusive(f"{self.root}/{self.LOG}/{seq:010d}", json.dumps({"buckets": current})):
             raise RuntimeError(f"another writer committed version {seq} of {self.root} first")
-        tagged.unpersist()
