@@ -8,6 +8,7 @@ again when the caller runs further actions.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from casebook.operators import ingest as I
 from casebook.operators import profiling as P
 from casebook.session import run_dir
 from casebook.sources import files as io
-from casebook.sources.store import BatchCommits, VersionedTable
+from casebook.sources.store import BatchCommits, KeyedTable
 from casebook.sources.tables import DOCUMENT_SCHEMA, UNTYPED_DOCUMENT_SCHEMA
 
 RAW_FOLDER = "file:/archive/raw_pdfs/"
@@ -101,22 +102,29 @@ def incremental_ingest(
     return store.read()
 
 
-def upsert_documents(
-    spark: SparkSession,
-    table: VersionedTable,
-    fresh: DataFrame,
-) -> DataFrame:
+def documents_store(spark: SparkSession, root: str, buckets: int = 64) -> KeyedTable:
+    """The stored document table, bucketed by file name so merges rewrite only the buckets they touch."""
+    return KeyedTable(spark, root, DOCUMENT_SCHEMA, "file_name", buckets)
+
+
+def upsert_documents(spark: SparkSession, table: KeyedTable, fresh: DataFrame) -> DataFrame:
     """Merge freshly ingested rows into the stored table, keyed by exact file name.
 
     Stored rows whose file name occurs among the fresh rows are replaced by
-    them; every other stored row is kept as it is.  The merged table is
-    published as a new version only after it is completely written, so a
-    failed merge leaves the table unchanged.
+    them; every other stored row is kept as it is.  Only the buckets holding
+    the fresh file names are rewritten, and the rewrite is published in one
+    commit, so a failed merge leaves the table unchanged.
     """
-    existing = I.typed_documents(table.read())
-    fresh_names = fresh.select("file_name").distinct()
-    kept = existing.join(fresh_names, "file_name", "left_anti")
-    table.commit(kept.unionByName(fresh.select(*existing.columns)))
+    staged = fresh.select(*DOCUMENT_SCHEMA.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        names = staged.select("file_name").distinct()
+        # At most ``table.buckets`` small integers reach the driver.
+        touched = sorted(r[0] for r in names.select(table.bucket_expr()).distinct().collect())
+        existing = I.typed_documents(table.read(touched))
+        kept = existing.join(names, "file_name", "left_anti")
+        table.replace_buckets(kept.unionByName(staged), touched)
+    finally:
+        staged.unpersist()
     return table.read()
 
 

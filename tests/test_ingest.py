@@ -181,3 +181,21 @@ def test_streamed_ingest_over_several_batches_and_a_restart(spark):
     stream = spark.readStream.schema(RAW_FILES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(os.path.join(landing, "drop*"))
     S.stream_ingest_files(spark, manifest, stream, make_fake_extractor(), root, raw_folder=FOLDER, buckets=4).awaitTermination()
     assert sorted(map(tuple, S.documents_table(spark, root, 4).read().collect())) == want
+
+
+def test_upsert_replaces_whole_files_and_fails_atomically(spark):
+    def row(name, text):
+        return ("01", name[:-4], name, "/l", "/h", "memo", "pdftotext", 0, 1, len(text), text, text)
+
+    table = J.documents_store(spark, tempfile.mkdtemp(prefix="store-"), buckets=4)
+    table.replace_buckets(
+        spark.createDataFrame([row("a.pdf", "old a"), row("a.pdf", "old a"), row("b.pdf", "old b")], DOCUMENT_SCHEMA),
+        list(range(4)),
+    )
+    fresh = spark.createDataFrame([row("a.pdf", "new a"), row("c.pdf", "new c")], DOCUMENT_SCHEMA)
+    merged = sorted((r["file_name"], r["extracted_text"]) for r in J.upsert_documents(spark, table, fresh).collect())
+    assert merged == [("a.pdf", "new a"), ("b.pdf", "old b"), ("c.pdf", "new c")]
+    broken = fresh.withColumn("extracted_text", F.raise_error("merge failed").cast("string"))
+    with pytest.raises(Exception):
+        J.upsert_documents(spark, table, broken)
+    assert sorted((r["file_name"], r["extracted_text"]) for r in table.read().collect()) == merged
