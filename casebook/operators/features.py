@@ -66,3 +66,17 @@ def annotate(
 ) -> DataFrame:
     """Length, role and redaction columns together: the content-analysis view."""
     return with_redaction(with_role(with_lower_text(with_length(docs)), role_rules), terms)
+
+
+def with_pair_flags(flagged: DataFrame, pairs: Sequence[tuple[str, str]], prefix: str = "has_") -> DataFrame:
+    """Adds one 0/1 column ``<a>_<b>`` per chosen pair: 1 when the row holds both entities.
+
+    ``flagged`` carries the boolean presence columns of :func:`with_entity_flags`.
+    Summing these columns counts documents, not mentions, per pair.
+    """
+    return flagged.withColumns(
+        {
+            f"{a}_{b}": (F.col(f"`{prefix}{a}`") & F.col(f"`{prefix}{b}`")).cast("int")
+            for a, b in pairs
+        }
+    )

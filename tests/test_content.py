@@ -115,3 +115,12 @@ def test_literal_patterns_match_like_regular_expressions(spark):
 @pytest.mark.parametrize("name", ["entity_mentions_by_dataset", "redaction_by_dataset", "category_variants"])
 def test_batch_audits_match_reference_sql(spark, scale, name):
     assert_same_rows(getattr(J, name)(spark, tables_dir(scale)), getattr(J, f"{name.upper()}_SQL"), scale)
+
+
+def test_pair_flags_count_documents_not_mentions(spark):
+    from casebook.operators import features as feat
+
+    patterns = [("orion", "orion", "person"), ("vega", "vega", "person")]
+    docs = spark.createDataFrame([("orion vega orion vega",), ("orion",), (None,)], "extracted_text string")
+    flagged = feat.with_pair_flags(feat.with_entity_flags(docs, patterns), [("orion", "vega")])
+    assert [r["orion_vega"] for r in flagged.collect()] == [1, 0, 0]

@@ -199,3 +199,11 @@ def test_upsert_replaces_whole_files_and_fails_atomically(spark):
     with pytest.raises(Exception):
         J.upsert_documents(spark, table, broken)
     assert sorted((r["file_name"], r["extracted_text"]) for r in table.read().collect()) == merged
+
+
+def test_manifest_matching_keeps_every_row(spark):
+    manifest = spark.createDataFrame([("01", "exact", "memo"), ("01", "exact", "memo"), ("02", "gone", None), ("03", "empty", "x")], MANIFEST_SCHEMA)
+    files = [(FOLDER + name + ".pdf", T0, len(body), body) for name, body in CASES.items()]
+    raw = spark.createDataFrame(files, RAW_FILES_SCHEMA)
+    got = sorted((r["file_id"], r["file_found"]) for r in I.match_manifest_files(manifest, raw, FOLDER).collect())
+    assert got == [("empty", False), ("exact", True), ("exact", True), ("gone", False)]
