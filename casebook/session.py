@@ -27,6 +27,8 @@ def build_session(master: str | None = None, app_name: str = "casebook", **conf:
     if master:
         builder = builder.master(master)
     defaults = {
+        # Long document texts: smaller columnar batches keep a batch of texts in memory bounds.
+        "spark.sql.parquet.columnarReaderBatchSize": "1024",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
