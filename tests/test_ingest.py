@@ -207,3 +207,34 @@ def test_manifest_matching_keeps_every_row(spark):
     raw = spark.createDataFrame(files, RAW_FILES_SCHEMA)
     got = sorted((r["file_id"], r["file_found"]) for r in I.match_manifest_files(manifest, raw, FOLDER).collect())
     assert got == [("empty", False), ("exact", True), ("exact", True), ("gone", False)]
+
+
+def test_pdftotext_extractor_with_a_fake_tool(monkeypatch):
+    import os
+    import stat
+
+    tools = tempfile.mkdtemp(prefix="fake-tools-")
+    monkeypatch.setenv("PATH", tools)
+    with pytest.raises(X.ExtractorUnavailable):
+        X.pdftotext_extractor()(b"%PDF-1.7")
+    # A made-up stand-in for the tool: copies stdin to stdout, fails on "bad".
+    script = os.path.join(tools, "pdftotext")
+    with open(script, "w", encoding="utf-8") as handle:
+        handle.write('#!/bin/sh\ndata=$(cat)\ncase "$data" in *bad*) exit 3;; esac\nprintf "%s" "$data"\n')
+    os.chmod(script, os.stat(script).st_mode | stat.S_IEXEC)
+    monkeypatch.setenv("PATH", tools + os.pathsep + "/usr/bin:/bin")
+    assert X.pdftotext_extractor()(b"hello text") == b"hello text"
+    with pytest.raises(RuntimeError):
+        X.pdftotext_extractor()(b"bad file")
+
+
+def test_work_folders_follow_the_session(spark):
+    from casebook.session import WORK_DIR_CONF, run_dir, work_dir
+
+    assert work_dir(spark).endswith("/casebook")
+    spark.conf.set(WORK_DIR_CONF, "/shared/jobs")
+    try:
+        assert work_dir(spark) == "/shared/jobs"
+        assert run_dir(spark, "x").startswith("/shared/jobs/x/run-")
+    finally:
+        spark.conf.unset(WORK_DIR_CONF)
