@@ -8,6 +8,8 @@ again when the caller runs further actions.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +38,9 @@ def ingest_documents(
     archive_prefix: str = ARCHIVE_PREFIX,
 ) -> DataFrame:
     """Build the document table, replace the Parquet copy at ``target`` and return it read back."""
-    docs = I.build_documents(manifest, files, extractor, raw_folder, local_prefix, archive_prefix)
     out = target or run_dir(spark, "documents")
+    staging = run_dir(spark, "extracted")
+    docs = I.build_documents(manifest, files, extractor, raw_folder, local_prefix, archive_prefix, staging)
     io.parquet_sink(docs, out)
     return spark.read.schema(DOCUMENT_SCHEMA).parquet(out)
 
@@ -96,13 +99,16 @@ def incremental_ingest(
         if stop_after is not None and new_commits >= stop_after:
             break
         rows = assigned.where(F.col("_batch") == F.lit(batch_id)).drop("_batch")
-        docs = I.build_documents(rows, batch_files(rows, files, raw_folder), extractor, raw_folder, local_prefix, archive_prefix)
+        staging = f"{table_root}/_staging/extracted-{batch_id}-{uuid.uuid4().hex}"
+        docs = I.build_documents(
+            rows, batch_files(rows, files, raw_folder), extractor, raw_folder, local_prefix, archive_prefix, staging
+        )
         if store.commit(batch_id, docs, batches=batches):
             new_commits += 1
     return store.read()
 
 
-def documents_store(spark: SparkSession, root: str, buckets: int = 64) -> KeyedTable:
+def documents_store(spark: SparkSession, root: str, buckets: int = 16) -> KeyedTable:
     """The stored document table, bucketed by file name so merges rewrite only the buckets they touch."""
     return KeyedTable(spark, root, DOCUMENT_SCHEMA, "file_name", buckets)
 

@@ -161,7 +161,7 @@ class KeyedTable:
 
     LOG = "_commits"
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str, buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema

@@ -59,7 +59,7 @@ def build(spark, manifest_rows, chunk=None):
         original = I.EXPAND_CHUNK
         I.EXPAND_CHUNK = chunk
     try:
-        docs = I.build_documents(manifest, raw, make_fake_extractor(), FOLDER, "/local/", "/archive/")
+        docs = I.build_documents(manifest, raw, make_fake_extractor(), FOLDER, "/local/", "/archive/", tempfile.mkdtemp())
         return docs.collect()
     finally:
         if chunk is not None:
@@ -152,7 +152,7 @@ def test_ingest_from_a_real_folder_with_the_binary_file_source(spark):
         handle.write("dataset_id,file_id,document_category\n07,good,memo\n07,bad,memo\n07,gone,memo\n")
     manifest = io.manifest_csv_scan(spark, manifest_csv)
     raw = io.raw_file_scan(spark, folder).withColumnRenamed("modificationTime", "modification_time")
-    docs = I.build_documents(manifest, raw, make_fake_extractor(), "file:" + folder, "/l/", "/a/")
+    docs = I.build_documents(manifest, raw, make_fake_extractor(), "file:" + folder, "/l/", "/a/", tempfile.mkdtemp())
     got = {r["file_id"]: (r["extracted_text"][:4], r["extraction_method"], r["text_length_chars"]) for r in docs.collect()}
     assert got == {"good": ("tttt", "pdftotext", 260), "bad": ("OCR_", "pdftotext", 0), "gone": ("FILE", "none", 0)}
     assert manifest.first()["dataset_id"] == "07"
@@ -174,7 +174,8 @@ def test_streamed_ingest_over_several_batches_and_a_restart(spark):
     root = tempfile.mkdtemp(prefix="stream-ingest-")
     S.stream_ingest_files(spark, manifest, stream, make_fake_extractor(), root, raw_folder=FOLDER, buckets=4).awaitTermination()
     raw = spark.createDataFrame(files, RAW_FILES_SCHEMA)
-    want = sorted(map(tuple, I.build_documents(manifest, raw, make_fake_extractor(), FOLDER, S.LOCAL_PREFIX, S.ARCHIVE_PREFIX).collect()))
+    staging = tempfile.mkdtemp()
+    want = sorted(map(tuple, I.build_documents(manifest, raw, make_fake_extractor(), FOLDER, S.LOCAL_PREFIX, S.ARCHIVE_PREFIX, staging).collect()))
     got = sorted(map(tuple, S.documents_table(spark, root, 4).read().collect()))
     assert got == want
     # A restart from the same checkpoint reads nothing twice and keeps the rows.
