@@ -70,31 +70,36 @@ def entity_document_frequency(docs: DataFrame, patterns: Patterns) -> DataFrame:
     )
 
 
-def entity_cooccurrence(docs: DataFrame, patterns: Patterns, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Documents holding both entities, for each chosen pair (in the pairs' order).
+def chosen_pair_counts(flagged: DataFrame, patterns: Patterns, pairs: Sequence[tuple[str, str]], prefix: str = "has_") -> DataFrame:
+    """Documents holding both entities, for each chosen pair, from rows carrying presence flags.
 
-    One global aggregate of one conditional count per pair; a pair naming an
-    entity missing from the dictionary counts 0.
+    One global aggregate of one conditional count per pair (a single partial
+    row per task); a pair naming an entity missing from the dictionary counts 0.
     """
-    known = {entity for entity, _, _ in patterns}
-    flagged = feat.with_entity_flags(docs.select("extracted_text"), patterns, prefix="has_")
-    counts = []
-    for i, (a, b) in enumerate(pairs):
-        if a in known and b in known:
-            counts.append(F.count_if(F.col(f"`has_{a}`") & F.col(f"`has_{b}`")).alias(f"p{i}"))
-        else:
-            counts.append(F.lit(0).cast("long").alias(f"p{i}"))
     if not pairs:
-        schema = "entity_a string, entity_b string, doc_count bigint"
-        return docs.sparkSession.createDataFrame([], schema)
-    agg = flagged.agg(*counts)
+        return flagged.sparkSession.createDataFrame([], "entity_a string, entity_b string, doc_count bigint")
+    known = {entity for entity, _, _ in patterns}
+    counts = [
+        (
+            F.count_if(F.col(f"`{prefix}{a}`") & F.col(f"`{prefix}{b}`"))
+            if a in known and b in known
+            else F.lit(0).cast("long")
+        ).alias(f"p{i}")
+        for i, (a, b) in enumerate(pairs)
+    ]
     rows = F.array(
         *[
             F.struct(F.lit(a).alias("entity_a"), F.lit(b).alias("entity_b"), F.col(f"p{i}").alias("doc_count"))
             for i, (a, b) in enumerate(pairs)
         ]
     )
-    return agg.select(F.inline(rows))
+    return flagged.agg(*counts).select(F.inline(rows))
+
+
+def entity_cooccurrence(docs: DataFrame, patterns: Patterns, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Documents holding both entities, for each chosen pair (in the pairs' order)."""
+    flagged = feat.with_entity_flags(docs.select("extracted_text"), patterns, prefix="has_")
+    return chosen_pair_counts(flagged, patterns, pairs)
 
 
 def pair_counts(docs: DataFrame, patterns: Patterns, with_total: bool = False) -> DataFrame:

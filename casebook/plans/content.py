@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from casebook.functions.text import UNICODE_WHITESPACE
 from casebook.operators import content as C
 from casebook.operators import entities as E
 from casebook.operators import features as feat
@@ -84,7 +84,7 @@ def analyze_case_content(spark: SparkSession, tables_dir: str, reports_dir: str
             "annotated_documents": C.case_content(narrow),
             "role_summary": C.role_summary(narrow),
             "redaction_ranking": C.redaction_ranking(narrow),
-            "entity_cooccurrence": _pair_counts_from_flags(narrow, patterns, pairs),
+            "entity_cooccurrence": E.chosen_pair_counts(narrow, patterns, pairs),
             "longest_documents": longest,
         },
         target,
@@ -93,21 +93,6 @@ def analyze_case_content(spark: SparkSession, tables_dir: str, reports_dir: str
     return spark.read.parquet(f"{target}/annotated_documents")
 
 
-def _pair_counts_from_flags(flagged: DataFrame, patterns, pairs) -> DataFrame:
-    known = {entity for entity, _, _ in patterns}
-    counts = [
-        (F.count_if(F.col(f"`has_{a}`") & F.col(f"`has_{b}`")) if a in known and b in known else F.lit(0).cast("long")).alias(f"p{i}")
-        for i, (a, b) in enumerate(pairs)
-    ]
-    rows = F.array(
-        *[
-            F.struct(F.lit(a).alias("entity_a"), F.lit(b).alias("entity_b"), F.col(f"p{i}").alias("doc_count"))
-            for i, (a, b) in enumerate(pairs)
-        ]
-    )
-    return flagged.agg(*counts).select(F.inline(rows))
-
-
 ANALYZE_CASE_CONTENT_SQL = f"""
 SELECT d.file_name, d.document_category, {S.role()} AS doc_role,
        {S.length('d.text_length_chars')} AS text_length_int,
@@ -336,8 +321,6 @@ def entity_mentions_by_dataset(spark: SparkSession, tables_dir: str) -> DataFram
     counts = E.with_total_marker(present, "dataset_id").groupBy("dataset_id", "entity").agg(
         F.count(F.lit(1)).alias("doc_count")
     )
-    from pyspark.sql.window import Window
-
     batch_total = F.max(F.when(F.col("entity").isNull(), F.col("doc_count"))).over(Window.partitionBy("dataset_id"))
     shared = counts.withColumn("_rows", batch_total).where(F.col("entity").isNotNull())
     return shared.select("dataset_id", "entity", "doc_count", (F.col("doc_count") / F.col("_rows")).alias("batch_share"))
@@ -392,11 +375,8 @@ def category_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# The white space characters that Python's str.strip() removes, as an RE2 class.
-_WS = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in UNICODE_WHITESPACE) + "]"
-
 CATEGORY_VARIANTS_SQL = f"""
-SELECT lower(regexp_replace(regexp_replace(document_category, '^{_WS}+', ''), '{_WS}+$', '')) AS normalised_category,
+SELECT lower(regexp_replace(regexp_replace(document_category, '^{S.WHITESPACE_CLASS}+', ''), '{S.WHITESPACE_CLASS}+$', '')) AS normalised_category,
        document_category, count(*) AS doc_count
 FROM extracted_docs GROUP BY ALL
 """

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.functions.text import UNICODE_WHITESPACE
 from casebook.operators import quality as Q
 from casebook.plans import sqlparts as S
 from casebook.session import run_dir
@@ -105,8 +104,7 @@ SELECT path, file_name, length, modification_time,
 FROM r WHERE NOT (inside AND EXISTS (SELECT 1 FROM manifest m WHERE m.file_id || '.pdf' = r.file_name))
 """
 
-# The white space characters that Python's str.strip() removes, as an RE2 class.
-_WS_SQL = "'[" + "".join(f"\\x{{{ord(c):x}}}" for c in UNICODE_WHITESPACE) + "]'"
+_WS_SQL = f"'{S.WHITESPACE_CLASS}'"
 
 VALIDATE_MANIFEST_SQL = f"""
 WITH {_FILES_SQL},

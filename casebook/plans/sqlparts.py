@@ -5,6 +5,11 @@ own names, and spell each rule out in plain SQL so that a second engine
 checks the Spark jobs independently.
 """
 
+from casebook.functions.text import UNICODE_WHITESPACE
+
+# The white space characters Python's str.strip() removes, as an RE2 character class.
+WHITESPACE_CLASS = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in UNICODE_WHITESPACE) + "]"
+
 # len: the stored length read as an int (outer spaces ignored, else null).
 LEN_SQL = (
     "CASE WHEN regexp_full_match(trim(CAST({c} AS VARCHAR), ' '), '[+-]?[0-9]+') "
