@@ -238,3 +238,29 @@ def test_components_handle_chains_and_self_loops(spark):
     for small in (0, 100):
         got = {r["node"]: (r["component"], r["component_size"]) for r in G.connected_components(None, edges, small_nodes=small).collect()}
         assert got["n040"] == ("n000", 41) and got["solo"] == ("solo", 1) and got["b"] == ("a", 2)
+
+
+def test_hot_document_latest_summary_is_exact(spark):
+    import datetime as dt
+
+    from casebook.operators import replies as R
+    from casebook.streaming.replies import REPLY_SCHEMA
+
+    # Made-up replies: one document asked about in a third of all rows, with copies and late arrivals.
+    body = '{"document_type": "t%d", "summary_3_sentences": "s", "main_people": [], "main_organizations": [], "key_findings": []}'
+    t0 = dt.datetime(2026, 3, 1)
+    rows = []
+    for i in range(3000):
+        name = "hot.pdf" if i % 3 == 0 else f"doc{i % 200}.pdf"
+        received = t0 + dt.timedelta(minutes=(i * 7919) % 5000)
+        text = body % i if i % 10 else "cut off {"
+        rows.append((i, name, "memo", "summary", "m", t0, received, text, None))
+        if i % 50 == 0:
+            rows.append((i, name, "memo", "summary", "m", t0, received, text, None))
+    df = spark.createDataFrame(rows, REPLY_SCHEMA).repartition(16)
+    got = {r["file_name"]: r["reply_id"] for r in R.latest_summaries(df).collect()}
+    want = {}
+    for rid, name, _, _, _, _, received, text, _ in rows:
+        if text.startswith("{") and (received, rid) > want.get(name, (dt.datetime.min, -1)):
+            want[name] = (received, rid)
+    assert got == {name: rid for name, (_, rid) in want.items()}
