@@ -114,7 +114,11 @@ def _file_stamp(spark: SparkSession, path: str) -> tuple:
 def read_rules(spark: SparkSession, tables_dir: str, name: str) -> list[Row]:
     """Rows of a small rule table (size-checked), re-read only when its files change."""
     path = table_path(tables_dir, name)
-    key = (path, _file_stamp(spark, path))
+    try:
+        key = (path, _file_stamp(spark, path))
+    except Exception:
+        # Without access to the file system's status the table is simply read again.
+        return collect_rules(spark.read.parquet(path), name)
     if key not in _RULE_CACHE:
         _RULE_CACHE[key] = collect_rules(spark.read.parquet(path), name)
     return _RULE_CACHE[key]
