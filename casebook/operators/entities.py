@@ -105,22 +105,30 @@ def entity_cooccurrence(docs: DataFrame, patterns: Patterns, pairs: Sequence[tup
 def pair_counts(docs: DataFrame, patterns: Patterns, with_total: bool = False) -> DataFrame:
     """Documents per unordered pair of distinct present entities (``entity_a`` sorts first).
 
+    Documents are first counted per distinct entity set (a map-side partial
+    aggregate, so a common set such as "no entity" costs one row per task),
+    and pairs are expanded once per distinct set, weighted by its document
+    count.  The expansion therefore grows with the number of distinct sets,
+    never with the number of documents, and one document naming many
+    entities cannot flood a task with pairs.
+
     With ``with_total`` a ``total`` column carries the number of document rows.
     """
     present = feat.with_entities(docs.select("extracted_text"), patterns)
+    sets = present.groupBy(F.sort_array("entities").alias("entities")).agg(F.count(F.lit(1)).alias("_docs"))
     pairs = F.expr(
-        "flatten(transform(sort_array(entities), (a, i) -> "
-        "transform(slice(sort_array(entities), i + 2, size(entities)), "
+        "flatten(transform(entities, (a, i) -> "
+        "transform(slice(entities, i + 2, size(entities)), "
         "b -> named_struct('entity_a', a, 'entity_b', b))))"
     )
     if with_total:
-        # Every row also emits one marker pair of nulls, counted as the row total.
+        # Every set also emits one marker pair of nulls, summed into the row total.
         marker = F.array(F.struct(F.lit(None).cast("string").alias("entity_a"), F.lit(None).cast("string").alias("entity_b")))
-        exploded = present.select(F.explode(F.concat(marker, pairs)).alias("p"))
+        exploded = sets.select(F.explode(F.concat(marker, pairs)).alias("p"), "_docs")
     else:
-        exploded = present.select(F.explode(pairs).alias("p"))
+        exploded = sets.select(F.explode(pairs).alias("p"), "_docs")
     counts = exploded.groupBy(F.col("p.entity_a").alias("entity_a"), F.col("p.entity_b").alias("entity_b")).agg(
-        F.count(F.lit(1)).alias("doc_count")
+        F.sum("_docs").alias("doc_count")
     )
     if not with_total:
         return counts
