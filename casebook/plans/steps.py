@@ -27,6 +27,9 @@ def manifest_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tb.read_manifest(spark, tables_dir)
 
 
+MANIFEST_SCAN_SQL = "SELECT dataset_id, file_id, document_category FROM manifest"
+
+
 def raw_file_scan(spark: SparkSession, tables_dir: str, raw_folder: str = RAW_FOLDER) -> DataFrame:
     """Files lying directly in the raw folder: ``file_name, length, content``."""
     files = tb.read_raw_files(spark, tables_dir).select("path", "length", "content")

@@ -9,7 +9,7 @@ from conftest import assert_same_rows, duck_rows, spark_rows, tables_dir
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["derive_paths", "match_manifest_files", "cast_text_length", "classify_role", "chart_dataset"])
+@pytest.mark.parametrize("name", ["manifest_scan", "derive_paths", "match_manifest_files", "cast_text_length", "classify_role", "chart_dataset"])
 def test_steps_match_reference_sql(spark, scale, name):
     assert_same_rows(getattr(steps, name)(spark, tables_dir(scale)), getattr(steps, f"{name.upper()}_SQL"), scale)
 
