@@ -13,8 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from casebook.functions import replies as RF
+from casebook.functions import rules as RU
 from casebook.functions.text import normalise_name, strip_unicode
 
 
@@ -156,6 +158,98 @@ def people_mentions(latest: DataFrame) -> DataFrame:
     return distinct.groupBy("person").agg(F.count(F.lit(1)).alias("doc_count"))
 
 
+PERSON_KIND = "person"
+PEOPLE_COMPARISON_SCHEMA = (
+    "entity string, docs_compared bigint, both_count bigint, dictionary_only_count bigint, "
+    "model_only_count bigint, agreement double"
+)
+
+
+def _names_match(pattern: str):
+    return lambda name: RU.entity_present(normalise_name(name), pattern)
+
+
+def people_vs_dictionary(latest: DataFrame, docs: DataFrame, patterns) -> DataFrame:
+    """Per person entity of the dictionary: where the model's summaries and the dictionary agree.
+
+    Compared are the documents that have a current summary (``latest``) and
+    at least one stored row in ``docs``.  In such a document an entity is
+    *found in the text* when its pattern matches the lower-cased text of any
+    of the file's rows, and *named by the model* when its pattern matches one
+    of the summary's people after normalising case and spacing.  Each entity
+    gets the number of compared documents, the documents where both sides
+    hold it, where only the dictionary does, where only the model does, and
+    the agreement ``both / (both + dictionary only + model only)`` (null when
+    neither side ever holds it).
+
+    The text is reduced to one boolean per entity before any shuffle and the
+    flags of repeated file rows combine map-side with ``max``, so a file
+    stored many times costs one partial row per task.
+    """
+    people = [(e, p, k) for e, p, k in patterns if k == PERSON_KIND]
+    spark = docs.sparkSession
+    if not people:
+        return spark.createDataFrame([], PEOPLE_COMPARISON_SCHEMA)
+    lowered = F.lower(F.col("extracted_text"))
+    flags = [RU.entity_present(lowered, p).alias(f"_t{i}") for i, (_, p, _) in enumerate(people)]
+    per_file = (
+        docs.where(F.col("file_name").isNotNull())
+        .select("file_name", *flags)
+        .groupBy("file_name")
+        .agg(*[F.max(f"_t{i}").alias(f"_t{i}") for i in range(len(people))])
+    )
+    no_entity = F.array(F.lit(None).cast("string"))
+    in_text = F.array_except(
+        F.array(*[F.when(F.col(f"_t{i}"), F.lit(e)) for i, (e, _, _) in enumerate(people)]), no_entity
+    )
+    text_hits = per_file.select("file_name", in_text.alias("text_set"))
+    named = F.array_except(
+        F.array(*[F.when(F.exists("main_people", _names_match(p)), F.lit(e)) for e, p, _ in people]), no_entity
+    )
+    model_hits = latest.where(F.col("file_name").isNotNull()).select("file_name", named.alias("model_set"))
+    joined = text_hits.join(model_hits, "file_name")
+    # Position 0 is a marker counting the document; then the text's entities, then the model's extra ones.
+    model_only = F.array_except("model_set", "text_set")
+    tagged = joined.select(
+        "text_set",
+        "model_set",
+        F.posexplode(F.concat(no_entity, F.col("text_set"), model_only)).alias("_pos", "entity"),
+    )
+    outcome = (
+        F.when(F.col("_pos") == 0, F.lit("doc"))
+        .when(F.col("_pos") > F.size("text_set"), F.lit("model_only"))
+        .when(F.array_contains("model_set", F.col("entity")), F.lit("both"))
+        .otherwise(F.lit("dictionary_only"))
+    )
+    counts = tagged.select("entity", outcome.alias("outcome")).groupBy("entity").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col("outcome") == "both").alias("both_count"),
+        F.count_if(F.col("outcome") == "dictionary_only").alias("dictionary_only_count"),
+        F.count_if(F.col("outcome") == "model_only").alias("model_only_count"),
+    )
+    # The person dictionary plus a null marker row that picks up the compared-document total.
+    dictionary = spark.createDataFrame([(e,) for e, _, _ in people] + [(None,)], "entity string")
+    filled = dictionary.join(F.broadcast(counts), dictionary["entity"].eqNullSafe(counts["entity"]), "left").select(
+        dictionary["entity"],
+        F.coalesce(counts["_rows"], F.lit(0)).alias("_rows"),
+        *[F.coalesce(counts[c], F.lit(0)).alias(c) for c in ("both_count", "dictionary_only_count", "model_only_count")],
+    )
+    total = F.max(F.when(F.col("entity").isNull(), F.col("_rows"))).over(Window.partitionBy())
+    seen = F.col("both_count") + F.col("dictionary_only_count") + F.col("model_only_count")
+    return (
+        filled.withColumn("docs_compared", total)
+        .where(F.col("entity").isNotNull())
+        .select(
+            "entity",
+            F.col("docs_compared").cast("long").alias("docs_compared"),
+            F.col("both_count").cast("long").alias("both_count"),
+            F.col("dictionary_only_count").cast("long").alias("dictionary_only_count"),
+            F.col("model_only_count").cast("long").alias("model_only_count"),
+            F.when(seen > 0, F.col("both_count") / seen).alias("agreement"),
+        )
+    )
+
+
 def latency_quantiles(replies: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per (task, model): distinct requests and approximate p50 / p95 latency in seconds."""
     latency = (F.unix_micros("received_at") - F.unix_micros("requested_at")) / F.lit(1_000_000.0)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 import pandas as pd
 import pytest
@@ -264,3 +265,87 @@ def test_hot_document_latest_summary_is_exact(spark):
         if text.startswith("{") and (received, rid) > want.get(name, (dt.datetime.min, -1)):
             want[name] = (received, rid)
     assert got == {name: rid for name, (_, rid) in want.items()}
+
+
+def brute_people_vs_dictionary(doc_rows, people_by_file, patterns):
+    """Per person entity: compared documents, both, dictionary only, model only and agreement."""
+    texts = {}
+    for name, text in doc_rows:
+        if name is not None:
+            texts.setdefault(name, []).append((text or "").lower() if text is not None else None)
+    compared = [f for f in people_by_file if f in texts]
+    out = {}
+    for entity, pattern, kind in patterns:
+        if kind != "person":
+            continue
+        rx = re.compile(pattern)
+        both = dictionary_only = model_only = 0
+        for f in compared:
+            in_text = any(t is not None and rx.search(t) for t in texts[f])
+            named = any(rx.search(" ".join(p.split()).lower()) for p in people_by_file[f] if p is not None)
+            both += in_text and named
+            dictionary_only += in_text and not named
+            model_only += named and not in_text
+        seen = both + dictionary_only + model_only
+        out[entity] = (len(compared), both, dictionary_only, model_only, both / seen if seen else None)
+    return out
+
+
+def _comparison(df):
+    return {
+        r["entity"]: (r["docs_compared"], r["both_count"], r["dictionary_only_count"], r["model_only_count"], r["agreement"])
+        for r in df.collect()
+    }
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_summary_people_vs_dictionary_matches_brute_force(spark, scale):
+    latest = brute_latest(replies_frame(scale), "summary")
+    people = {row.file_name: json.loads(row.response_text)["main_people"] for row in latest.itertuples()}
+    docs = pd.read_parquet(os.path.join(tables_dir(scale), "extracted_docs.parquet"), columns=["file_name", "extracted_text"])
+    patterns = [tuple(r) for r in pd.read_parquet(os.path.join(tables_dir(scale), "entity_patterns.parquet"))[["entity", "pattern", "kind"]].itertuples(index=False)]
+    want = brute_people_vs_dictionary(list(docs.itertuples(index=False)), people, patterns)
+    assert _comparison(J.summary_people_vs_dictionary(spark, tables_dir(scale))) == want
+
+
+def test_people_vs_dictionary_on_odd_rows(spark):
+    from casebook.operators import replies as R
+
+    # Made-up documents and summaries: a file stored twice (only one copy names the entity), a null text,
+    # a null file name, a summary of a file with no stored row, and names with stray spacing and case.
+    docs = spark.createDataFrame(
+        [
+            ("a.pdf", "Mr. Halvard met Dr Venn."),
+            ("a.pdf", "nothing here"),
+            ("b.pdf", None),
+            (None, "halvard"),
+            ("c.pdf", "quint signed"),
+            ("d.pdf", "halvard and quint"),
+        ],
+        "file_name string, extracted_text string",
+    )
+    latest = spark.createDataFrame(
+        [
+            ("a.pdf", ["  HALVARD   Smith ", None]),
+            ("b.pdf", ["Odile Quint"]),
+            ("c.pdf", []),
+            ("d.pdf", ["dr.  venn"]),
+            ("gone.pdf", ["Halvard"]),
+        ],
+        "file_name string, main_people array<string>",
+    )
+    patterns = [
+        ("halvard", "halvard", "person"),
+        ("quint", "quint", "person"),
+        ("venn", r"dr\.? venn", "person"),
+        ("nobody", "zzz", "person"),
+        ("tessaline", "tessaline", "organization"),
+    ]
+    got = _comparison(R.people_vs_dictionary(latest, docs, patterns))
+    want = brute_people_vs_dictionary(
+        [tuple(r) for r in docs.collect()], {r["file_name"]: r["main_people"] for r in latest.collect()}, patterns
+    )
+    assert got == want
+    assert got["halvard"] == (4, 1, 1, 0, 0.5)
+    assert got["nobody"] == (4, 0, 0, 0, None)
+    assert "tessaline" not in got
