@@ -14,8 +14,12 @@ from casebook.functions import rules as R
 from casebook.operators import features as feat
 from casebook.operators import ingest as I
 from casebook.operators.quality import file_names_in_folder
+from casebook.functions.text import preview
 from casebook.plans import sqlparts as S
+from casebook.session import run_dir
+from casebook.sources import files as io
 from casebook.sources import tables as tb
+from casebook.sources.tables import UNTYPED_DOCUMENT_SCHEMA
 
 RAW_FOLDER = "file:/archive/raw_pdfs/"
 LOCAL_PREFIX = "/home/ingest/raw_pdfs/"
@@ -121,3 +125,124 @@ CHART_DATASET_SQL = f"""
 SELECT d.file_name, d.document_category, {S.length('d.text_length_chars')} AS text_length_int, {S.signal()} AS redaction_signal
 FROM extracted_docs d
 """
+
+
+def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The document table loaded from its Parquet files as stored."""
+    return io.parquet_scan(spark, tb.table_path(tables_dir, "extracted_docs"))
+
+
+PARQUET_SCAN_SQL = "SELECT * FROM extracted_docs"
+
+
+def catalog_table_scan(spark: SparkSession, tables_dir: str, name: str = "casebook_documents") -> DataFrame:
+    """The document table registered in the catalog over its Parquet files (no copy) and read by name."""
+    io.register_catalog_table(spark, name, tb.table_path(tables_dir, "extracted_docs"))
+    return io.catalog_table_scan(spark, name)
+
+
+CATALOG_TABLE_SCAN_SQL = PARQUET_SCAN_SQL
+
+
+def parquet_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The document table written as a fresh Parquet copy, read back from that copy."""
+    target = out_dir or run_dir(spark, "parquet_copy")
+    io.parquet_sink(tb.read_documents(spark, tables_dir), target)
+    return io.parquet_scan(spark, target)
+
+
+PARQUET_SINK_SQL = PARQUET_SCAN_SQL
+
+
+def _documents_as_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    docs = tb.read_documents(spark, tables_dir)
+    return docs.select(*[F.col(f.name).cast("string").alias(f.name) for f in UNTYPED_DOCUMENT_SCHEMA.fields])
+
+
+def documents_csv_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The document table written as the extractor's multi-line CSV, in parallel parts each with a header.
+
+    Returns ``part, records``: how many document records each written part
+    holds, read back with the CSV scan, so the rows of all parts add up to
+    the table's rows.
+    """
+    target = out_dir or run_dir(spark, "documents_csv")
+    io.documents_csv_sink(_documents_as_text(spark, tables_dir), target)
+    read = io.documents_csv_scan(spark, target).select(F.input_file_name().alias("_file"))
+    return read.groupBy("_file").agg(F.count(F.lit(1)).alias("records")).select(
+        F.regexp_extract("_file", r"([^/]+)$", 1).alias("part"), "records"
+    )
+
+
+def documents_csv_scan(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The document table written as the extractor's CSV and read back: every value as it was stored."""
+    target = out_dir or run_dir(spark, "documents_csv")
+    io.documents_csv_sink(_documents_as_text(spark, tables_dir), target)
+    return io.documents_csv_scan(spark, target)
+
+
+DOCUMENTS_CSV_SCAN_SQL = PARQUET_SCAN_SQL
+
+
+def single_csv_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The chart columns written as exactly one headed CSV part, read back from that file."""
+    target = out_dir or run_dir(spark, "single_csv")
+    io.single_csv_sink(chart_dataset(spark, tables_dir), target)
+    schema = "file_name string, document_category string, text_length_int int, redaction_signal int"
+    return spark.read.schema(schema).options(**io.CSV_READ_OPTIONS).csv(target)
+
+
+SINGLE_CSV_SINK_SQL = CHART_DATASET_SQL
+
+
+def lowercase_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document row's text lower-cased, the form that words and entities are matched in."""
+    docs = tb.read_documents(spark, tables_dir).select("file_name", "extracted_text")
+    return feat.with_lower_text(docs).select("file_name", "text_lower")
+
+
+def text_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document row's preview rebuilt from its text: the first 300 characters, line breaks as spaces."""
+    docs = tb.read_documents(spark, tables_dir)
+    return docs.select("file_name", preview(F.col("extracted_text")).alias("text_preview"))
+
+
+TEXT_PREVIEW_SQL = (
+    "SELECT file_name, translate(substring(extracted_text, 1, 300), chr(10) || chr(13), '  ') AS text_preview "
+    "FROM extracted_docs"
+)
+
+
+def black_box_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document row's count of redaction glyphs."""
+    return redaction_counts(spark, tables_dir).select("file_name", "black_box_count")
+
+
+BLACK_BOX_COUNT_SQL = """
+SELECT d.file_name, COALESCE((SELECT SUM((length(d.extracted_text) - length(replace(d.extracted_text, t.term, ''))) // length(t.term))
+                              FROM redaction_terms t WHERE t.kind = 'glyph'), 0) AS black_box_count
+FROM extracted_docs d
+"""
+
+
+def redaction_word_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document row's count of redaction marker words in its lower-cased text."""
+    return redaction_counts(spark, tables_dir).select("file_name", "redaction_word_hits")
+
+
+REDACTION_WORD_HITS_SQL = """
+SELECT d.file_name,
+       COALESCE((SELECT SUM((length(lower(d.extracted_text)) - length(replace(lower(d.extracted_text), t.term, ''))) // length(t.term))
+                 FROM redaction_terms t WHERE t.kind <> 'glyph'), 0) AS redaction_word_hits
+FROM extracted_docs d
+"""
+
+
+def redaction_signal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document row's redaction signal: glyphs plus marker words, unweighted."""
+    docs = tb.read_documents(spark, tables_dir).select("file_name", "extracted_text")
+    scored = feat.with_redaction_signal(docs, tb.redaction_terms(spark, tables_dir))
+    return scored.select("file_name", "redaction_signal")
+
+
+REDACTION_SIGNAL_SQL = f"SELECT d.file_name, {S.signal()} AS redaction_signal FROM extracted_docs d"
