@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import json
 import os
 import re
@@ -349,3 +350,127 @@ def test_people_vs_dictionary_on_odd_rows(spark):
     assert got["halvard"] == (4, 1, 1, 0, 0.5)
     assert got["nobody"] == (4, 0, 0, 0, None)
     assert "tessaline" not in got
+
+
+def distinct_with_state(df, task):
+    df = df[df.task == task].drop_duplicates("reply_id").copy()
+    df["state"] = [brute_state(task, x, e if isinstance(e, str) else None) for x, e in zip(df.response_text, df.error)]
+    return df
+
+
+def expected_error(state, error):
+    if state == "valid":
+        return None
+    return error if state == "client_error" else state
+
+
+def as_plain(value):
+    if hasattr(value, "asDict"):
+        return value.asDict(recursive=True)
+    if isinstance(value, list):
+        return [as_plain(v) for v in value]
+    return value
+
+
+def utc(ts):
+    return None if pd.isna(ts) else pd.Timestamp(ts).tz_convert("UTC").tz_localize(None).to_pydatetime()
+
+
+def spark_utc(ts):
+    return None if ts is None else ts.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("task,job", [("brief", "parse_briefs"), ("redaction", "parse_redaction_assessments"), ("synthesis", "parse_synthesis")])
+def test_parsed_task_matches_brute_force(spark, scale, task, job):
+    want = distinct_with_state(replies_frame(scale), task)
+    got = {r["reply_id"]: r for r in getattr(J, job)(spark, tables_dir(scale)).collect()}
+    assert set(got) == set(want.reply_id)
+    for row in want.itertuples():
+        r = got[row.reply_id]
+        assert r["error"] == expected_error(row.state, row.error if isinstance(row.error, str) else None)
+        obj = json.loads(row.response_text) if row.state == "valid" else {}
+        for key in KINDS[task]:
+            assert as_plain(r[key]) == obj.get(key), (row.reply_id, key)
+        if task == "synthesis":
+            assert spark_utc(r["requested_at"]) == utc(row.requested_at)
+        else:
+            assert r["file_name"] == (row.file_name if isinstance(row.file_name, str) else None)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_parse_findings_matches_brute_force(spark, scale):
+    want = []
+    for row in distinct_with_state(replies_frame(scale), "findings").itertuples():
+        if row.state != "valid":
+            continue
+        obj = json.loads(row.response_text)
+        name = row.file_name if isinstance(row.file_name, str) else None
+        for i, claim in enumerate(obj["claims"]):
+            want.append((row.reply_id, name, i, claim, obj["orientation"], obj["legal_significance"]))
+    got = [tuple(r) for r in J.parse_findings(spark, tables_dir(scale)).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_reply_retry_counts_match_brute_force(spark, scale):
+    df = replies_frame(scale)
+    df = df[df.file_name.notna()].copy()
+    df["state"] = [brute_state(t, x, e if isinstance(e, str) else None) for t, x, e in zip(df.task, df.response_text, df.error)]
+    want = {}
+    for (name, task), g in df.groupby(["file_name", "task"]):
+        want[(name, task)] = (
+            g.reply_id.nunique(),
+            g[g.state == "valid"].reply_id.nunique(),
+            utc(g.requested_at.min()),
+            utc(g.received_at.max()),
+        )
+    got = {
+        (r["file_name"], r["task"]): (r["requests"], r["valid_replies"], spark_utc(r["first_requested_at"]), spark_utc(r["last_received_at"]))
+        for r in J.reply_retry_counts(spark, tables_dir(scale)).collect()
+    }
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_summary_coverage_matches_brute_force(spark, scale):
+    docs = pd.read_parquet(os.path.join(tables_dir(scale), "extracted_docs.parquet"), columns=["file_name", "extraction_success"])
+    done = {f for f, s in docs.itertuples(index=False) if s == "1" and f is not None}
+    summaries = distinct_with_state(replies_frame(scale), "summary")
+    want = {}
+    for name in done:
+        g = summaries[summaries.file_name == name]
+        last = utc(g.requested_at.max()) if len(g) else None
+        want[name] = (len(g), bool((g.state == "valid").any()), last)
+    got = {
+        r["file_name"]: (r["summary_requests"], r["has_valid_summary"], spark_utc(r["last_requested_at"]))
+        for r in J.summary_coverage(spark, tables_dir(scale)).collect()
+    }
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_redaction_signal_vs_assessment_matches_brute_force(spark, scale):
+    folder = tables_dir(scale)
+    terms = pd.read_parquet(os.path.join(folder, "redaction_terms.parquet"))
+    docs = pd.read_parquet(os.path.join(folder, "extracted_docs.parquet"), columns=["file_name", "extracted_text"])
+
+    def signal(text):
+        if text is None:
+            return 0
+        lowered = text.lower()
+        return sum(text.count(t) if k == "glyph" else lowered.count(t) for t, k in zip(terms.term, terms.kind))
+
+    best_signal = {}
+    for name, text in docs.itertuples(index=False):
+        if name is not None:
+            best_signal[name] = max(best_signal.get(name, 0), signal(text))
+    latest = brute_latest(replies_frame(scale), "redaction")
+    levels = {}
+    for row in latest.itertuples():
+        if row.file_name in best_signal:
+            level = json.loads(row.response_text)["level"].strip().lower()
+            levels.setdefault(level, []).append(best_signal[row.file_name])
+    want = {lvl: (len(v), round(sum(v) / len(v), 9)) for lvl, v in levels.items()}
+    got = {r["level"]: (r["doc_count"], round(r["avg_signal"], 9)) for r in J.redaction_signal_vs_assessment(spark, folder).collect()}
+    assert got == want
