@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from casebook.functions.text import flag_is_one, text_length_int
+from casebook.session import ensure_checkpoint_dir
 
 DEFAULT_TOP_K = 20
 
@@ -182,3 +184,76 @@ def length_histogram(docs: DataFrame) -> DataFrame:
     agg = lens.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"b{i}") for i, (_, cond) in enumerate(bands)])
     stacked = ", ".join(f"'{label}', b{i}" for i, (label, _) in enumerate(bands))
     return agg.selectExpr(f"stack({len(bands)}, {stacked}) AS (bucket, doc_count)")
+
+
+def running_totals(items: DataFrame, order: list[F.Column], values: list[str]) -> DataFrame:
+    """Adds ``cum_<v>`` per value column: the inclusive running sum of ``v`` in ``order``.
+
+    No task sees more than one range partition: rows are range-sorted and
+    checkpointed (so the partitioning is fixed), each partition's running
+    sums come from a window over that partition alone, and the sums of all
+    earlier partitions (one short row per partition, broadcast) are added.
+    """
+    ensure_checkpoint_dir(items.sparkSession)
+    placed = (
+        items.orderBy(*order)
+        .withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
+        .checkpoint(eager=True)
+    )
+    within = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = placed.withColumns({f"_local_{v}": F.sum(v).over(within) for v in values})
+    parts = placed.groupBy("_pid").agg(*[F.sum(v).alias(f"_part_{v}") for v in values])
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(
+        "_pid", *[F.coalesce(F.sum(f"_part_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in values]
+    )
+    joined = local.join(F.broadcast(offsets), "_pid")
+    return joined.select(
+        *items.columns, *[(F.col(f"_off_{v}") + F.col(f"_local_{v}")).alias(f"cum_{v}") for v in values]
+    )
+
+
+DEFAULT_TOP_PERCENTS = (1, 5, 10, 20, 50, 100)
+
+
+def length_concentration(docs: DataFrame, percents: tuple[int, ...] = DEFAULT_TOP_PERCENTS) -> DataFrame:
+    """How much of the corpus text the longest documents hold.
+
+    For each ``p`` in ``percents``: the top ``ceil(p% of n)`` documents by
+    length (n = rows with a readable, non-negative length), the characters
+    they hold, their share of all characters (null when there are none) and
+    the shortest length among them.  Rows with the same length and file name
+    are first counted together (a partial aggregate), so the ranking runs
+    over distinct rows weighted by their copies and a row repeated a huge
+    number of times is one row there; a band ending inside such a group
+    takes only the copies it needs.
+    """
+    spark = docs.sparkSession
+    lengths = docs.select("file_name", text_length_int(docs).alias("len")).where(F.col("len") >= 0)
+    groups = lengths.groupBy("len", "file_name").agg(F.count(F.lit(1)).alias("copies")).withColumn(
+        "chars", F.col("len").cast("long") * F.col("copies")
+    )
+    n, total = groups.agg(F.sum("copies"), F.sum("chars")).first()
+    n, total = n or 0, total or 0
+    bands = spark.createDataFrame(
+        [(int(p), (int(p) * n + 99) // 100) for p in percents], "top_percent int, documents bigint"
+    )
+    ranked = running_totals(groups, [F.col("len").desc(), F.col("file_name").asc_nulls_first()], ["copies", "chars"])
+    first_rank = F.col("cum_copies") - F.col("copies")
+    # The group holding each band's last document; bands are a handful of rows.
+    ends = ranked.join(F.broadcast(bands), (first_rank < F.col("documents")) & (F.col("documents") <= F.col("cum_copies")))
+    held = ends.select(
+        "top_percent",
+        (F.col("cum_chars") - F.col("chars") + (F.col("documents") - first_rank) * F.col("len")).alias("characters"),
+        F.col("len").alias("shortest_length"),
+    )
+    # Band ranges are disjoint, so ``held`` has at most one row per band.
+    result = bands.join(F.broadcast(held), "top_percent", "left")
+    characters = F.coalesce(F.col("characters"), F.lit(0)).cast("long")
+    return result.select(
+        "top_percent",
+        "documents",
+        characters.alias("characters"),
+        (F.when(F.lit(total) > 0, characters / F.lit(total))).alias("character_share"),
+        F.col("shortest_length").cast("int").alias("shortest_length"),
+    )

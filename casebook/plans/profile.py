@@ -157,6 +157,24 @@ SELECT b.bucket, count(t.bucket) AS doc_count FROM b LEFT JOIN t ON b.bucket = t
 """
 
 
+def length_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Characters held by the longest 1, 5, 10, 20, 50 and 100 percent of documents."""
+    return P.length_concentration(read_documents(spark, tables_dir))
+
+
+LENGTH_CONCENTRATION_SQL = f"""
+WITH k AS (SELECT len FROM (SELECT {S.length()} AS len FROM extracted_docs) WHERE len >= 0),
+r AS (SELECT len, row_number() OVER (ORDER BY len DESC) AS rn FROM k),
+n AS (SELECT count(*) AS n, COALESCE(sum(len), 0) AS total FROM k),
+b AS (SELECT v.p, (v.p * n.n + 99) // 100 AS documents, n.total FROM (VALUES (1), (5), (10), (20), (50), (100)) v(p), n)
+SELECT b.p AS top_percent, b.documents,
+       COALESCE((SELECT sum(len) FROM r WHERE r.rn <= b.documents), 0) AS characters,
+       CASE WHEN b.total > 0 THEN COALESCE((SELECT sum(len) FROM r WHERE r.rn <= b.documents), 0) / b.total END AS character_share,
+       (SELECT min(len) FROM r WHERE r.rn <= b.documents) AS shortest_length
+FROM b
+"""
+
+
 def profile_reports(docs: DataFrame) -> dict[str, DataFrame]:
     """All load reports over one document table, keyed by report name."""
     spark = docs.sparkSession

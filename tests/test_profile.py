@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,3 +99,59 @@ def test_empty_table_profile(spark):
     assert tuple(P.length_stats(empty).first()) == (None, None, None)
     hist = {r["bucket"]: r["doc_count"] for r in P.length_histogram(empty).collect()}
     assert len(hist) == 6 and set(hist.values()) == {0}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_length_concentration_matches_reference_sql(spark, scale):
+    assert_same_rows(J.length_concentration(spark, tables_dir(scale)), J.LENGTH_CONCENTRATION_SQL, scale)
+
+
+def brute_concentration(lengths, percents):
+    def as_int(v):
+        if v is None or not re.fullmatch(r"[+-]?[0-9]+", v.strip(" ")):
+            return None
+        n = int(v.strip(" "))
+        return n if -(2**31) <= n < 2**31 else None
+
+    kept = sorted((n for n in map(as_int, lengths) if n is not None and n >= 0), reverse=True)
+    total = sum(kept)
+    out = {}
+    for p in percents:
+        k = -(-p * len(kept) // 100)
+        chars = sum(kept[:k])
+        out[p] = (k, chars, chars / total if total else None, kept[k - 1] if k else None)
+    return out
+
+
+def test_length_concentration_with_a_hot_repeated_row(spark):
+    # Made-up rows: one row repeated a third of the time, ties, nulls, a negative and a non-integer length.
+    rows = [("hot.pdf", "500")] * 300 + [(f"d{i}.pdf", str(1000 - i)) for i in range(560)]
+    rows += [("tie-a.pdf", "700"), ("tie-b.pdf", "700"), (None, "650"), ("x.pdf", None), ("y.pdf", "-3"), ("z.pdf", "12a"), ("s.pdf", " 42 ")]
+    docs = spark.createDataFrame(rows, "file_name string, text_length_chars string").repartition(16)
+    percents = (1, 5, 10, 20, 50, 66, 67, 100)
+    got = {
+        r["top_percent"]: (r["documents"], r["characters"], r["character_share"], r["shortest_length"])
+        for r in P.length_concentration(docs, percents).collect()
+    }
+    want = brute_concentration([r[1] for r in rows], percents)
+    assert got.keys() == want.keys()
+    for p in percents:
+        assert got[p][:2] == want[p][:2] and got[p][3] == want[p][3], p
+        assert abs(got[p][2] - want[p][2]) < 1e-12
+
+
+def test_length_concentration_of_an_empty_table(spark):
+    docs = spark.createDataFrame([("a.pdf", None)], "file_name string, text_length_chars string")
+    got = sorted(tuple(r) for r in P.length_concentration(docs, (10, 100)).collect())
+    assert got == [(10, 0, 0, None, None), (100, 0, 0, None, None)]
+
+
+def test_running_totals_across_many_partitions(spark):
+    values = [(i, (i * 7919) % 101) for i in range(5000)]
+    df = spark.createDataFrame(values, "k int, v long").repartition(23)
+    got = {r["k"]: r["cum_v"] for r in P.running_totals(df, [F.col("k").desc()], ["v"]).collect()}
+    running, want = 0, {}
+    for k, v in sorted(values, reverse=True):
+        running += v
+        want[k] = running
+    assert got == want
