@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 
 from casebook.functions import rules as R
 from casebook.operators import features as feat
+from casebook.session import ensure_checkpoint_dir
 
 Patterns = Sequence[tuple[str, str, str]]
 
@@ -152,3 +153,36 @@ def entity_prevalence_by_role(
         "doc_role", "entity", "doc_count", (F.col("doc_count") / F.col("_role_total")).alias("role_share")
     )
 
+
+
+def entity_role_lift(docs: DataFrame, role_rules: Sequence[tuple[int, str, str]], patterns: Patterns) -> DataFrame:
+    """Per (role, entity present at least once): how characteristic the entity is of the role.
+
+    ``doc_count`` rows of the role hold the entity; ``role_share`` is their
+    share of the role's rows, ``corpus_share`` the share of all rows holding
+    the entity, and ``lift = role_share / corpus_share`` (above 1: the entity
+    is over-represented in the role).  The text is read once, into the same
+    per-(role, entity) aggregate as the prevalence report; that small result
+    is checkpointed, the corpus row count is read from it as one number, and
+    the role and entity totals are windows partitioned by role and by entity.
+    """
+    present = feat.with_entities(feat.with_role(docs.select("document_category", "extracted_text"), role_rules), patterns)
+    counts = with_total_marker(present, "doc_role").groupBy("doc_role", "entity").agg(
+        F.count(F.lit(1)).alias("doc_count")
+    )
+    ensure_checkpoint_dir(docs.sparkSession)
+    counts = counts.checkpoint(eager=True)
+    all_rows = counts.where(F.col("entity").isNull()).agg(F.sum("doc_count")).first()[0] or 0
+    role_total = F.max(F.when(F.col("entity").isNull(), F.col("doc_count"))).over(Window.partitionBy("doc_role"))
+    entity_total = F.sum("doc_count").over(Window.partitionBy("entity"))
+    shared = counts.withColumns({"_role_total": role_total, "_entity_total": entity_total}).where(F.col("entity").isNotNull())
+    role_share = F.col("doc_count") / F.col("_role_total")
+    corpus_share = F.col("_entity_total") / F.lit(all_rows)
+    return shared.select(
+        "doc_role",
+        "entity",
+        "doc_count",
+        role_share.alias("role_share"),
+        corpus_share.alias("corpus_share"),
+        (role_share / corpus_share).alias("lift"),
+    )

@@ -181,6 +181,27 @@ FROM present JOIN totals USING (doc_role) GROUP BY present.doc_role, entity
 """
 
 
+def entity_role_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per role and entity: share of the role's rows, share of all rows, and their ratio (lift)."""
+    return E.entity_role_lift(
+        read_documents(spark, tables_dir), tb.role_rules(spark, tables_dir), tb.entity_patterns(spark, tables_dir)
+    )
+
+
+ENTITY_ROLE_LIFT_SQL = f"""
+WITH r AS MATERIALIZED (SELECT row_number() OVER () AS rid, {S.role()} AS doc_role, d.extracted_text FROM extracted_docs d),
+totals AS (SELECT doc_role, count(*) AS n FROM r GROUP BY doc_role),
+present AS MATERIALIZED (SELECT r.rid, r.doc_role, p.entity FROM r, entity_patterns p
+            WHERE r.extracted_text IS NOT NULL AND regexp_matches(lower(r.extracted_text), p.pattern)),
+ent AS (SELECT entity, count(*) AS n FROM present GROUP BY entity),
+alln AS (SELECT count(*) AS n FROM r),
+g AS (SELECT present.doc_role, present.entity, count(*) AS doc_count, count(*) / any_value(totals.n) AS role_share,
+             any_value(ent.n) / any_value(alln.n) AS corpus_share
+      FROM present JOIN totals USING (doc_role) JOIN ent USING (entity), alln GROUP BY present.doc_role, present.entity)
+SELECT doc_role, entity, doc_count, role_share, corpus_share, role_share / corpus_share AS lift FROM g
+"""
+
+
 def role_category_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per (assigned role, stored category), to audit the role rules."""
     return C.role_category_matrix(read_documents(spark, tables_dir), tb.role_rules(spark, tables_dir))

@@ -33,6 +33,7 @@ TERMS = [("■", "glyph"), ("redacted", "word"), ("privileged", "word"), ("confi
         "entity_document_frequency",
         "entity_cooccurrence_all_pairs",
         "entity_prevalence_by_role",
+        "entity_role_lift",
         "role_category_matrix",
         "redaction_by_category",
         "score_override_audit",
@@ -124,3 +125,29 @@ def test_pair_flags_count_documents_not_mentions(spark):
     docs = spark.createDataFrame([("orion vega orion vega",), ("orion",), (None,)], "extracted_text string")
     flagged = feat.with_pair_flags(feat.with_entity_flags(docs, patterns), [("orion", "vega")])
     assert [r["orion_vega"] for r in flagged.collect()] == [1, 0, 0]
+
+
+def test_entity_role_lift_on_made_up_rows(spark):
+    from casebook.operators import entities as E
+
+    # Made-up rows: two roles, a repeated row, a null text and a null category.
+    docs = spark.createDataFrame(
+        [
+            ("Prosecution memo", "quint and halvard"),
+            ("Prosecution memo", "quint and halvard"),
+            ("Prosecution memo", "nothing"),
+            ("Internal investigation", "halvard"),
+            ("Internal investigation", None),
+            (None, "quint"),
+        ],
+        "document_category string, extracted_text string",
+    )
+    rules = [(1, "investigation", "internal_investigation"), (2, "prosecution", "criminal_prosecution")]
+    patterns = [("halvard", "halvard", "person"), ("quint", "quint", "person")]
+    got = {(r["doc_role"], r["entity"]): (r["doc_count"], r["role_share"], r["corpus_share"], r["lift"]) for r in E.entity_role_lift(docs, rules, patterns).collect()}
+    assert got == {
+        ("criminal_prosecution", "halvard"): (2, 2 / 3, 3 / 6, (2 / 3) / (3 / 6)),
+        ("criminal_prosecution", "quint"): (2, 2 / 3, 3 / 6, (2 / 3) / (3 / 6)),
+        ("internal_investigation", "halvard"): (1, 1 / 2, 3 / 6, (1 / 2) / (3 / 6)),
+        ("other", "quint"): (1, 1.0, 3 / 6, 1.0 / (3 / 6)),
+    }
