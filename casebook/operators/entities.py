@@ -186,3 +186,55 @@ def entity_role_lift(docs: DataFrame, role_rules: Sequence[tuple[int, str, str]]
         corpus_share.alias("corpus_share"),
         (role_share / corpus_share).alias("lift"),
     )
+
+
+def entity_redaction_profile(docs: DataFrame, terms: Sequence[tuple[str, str]], patterns: Patterns) -> DataFrame:
+    """Per dictionary entity: how heavily the rows mentioning it are redaction-marked.
+
+    ``doc_count`` rows mention the entity, ``docs_with_markers`` of them carry
+    at least one marker, ``avg_signal`` and ``max_signal`` describe their
+    redaction signal, ``corpus_avg_signal`` is the mean over every row and
+    ``signal_ratio`` the entity's mean against it (null when either is
+    missing or the corpus mean is 0).  Entities no row mentions appear with
+    0 rows.  One pass over the text; each row contributes once to the corpus
+    marker and once per entity present, into a map-side partial aggregate.
+    """
+    spark = docs.sparkSession
+    lowered = feat.with_lower_text(docs.select("extracted_text"))
+    scored = feat.with_redaction_signal(feat.with_entities(lowered, patterns), terms)
+    marked = F.concat(F.array(F.lit(None).cast("string")), F.col("entities"))
+    stats = (
+        scored.select(F.explode(marked).alias("entity"), "redaction_signal")
+        .groupBy("entity")
+        .agg(
+            F.count(F.lit(1)).alias("doc_count"),
+            F.count_if(F.col("redaction_signal") > 0).alias("docs_with_markers"),
+            F.avg("redaction_signal").alias("avg_signal"),
+            F.max("redaction_signal").alias("max_signal"),
+        )
+    )
+    # The dictionary plus one marker row (null entity) that picks up the corpus figures.
+    dictionary = patterns_frame(spark, patterns).select("entity", "kind").union(
+        spark.createDataFrame([(None, None)], "entity string, kind string")
+    )
+    joined = dictionary.join(F.broadcast(stats), dictionary["entity"].eqNullSafe(stats["entity"]), "left").select(
+        dictionary["entity"],
+        "kind",
+        F.coalesce(stats["doc_count"], F.lit(0)).alias("doc_count"),
+        F.coalesce(stats["docs_with_markers"], F.lit(0)).alias("docs_with_markers"),
+        stats["avg_signal"],
+        stats["max_signal"],
+    )
+    # The result is dictionary-sized, so one window spreads the corpus mean.
+    corpus = F.max(F.when(F.col("entity").isNull(), F.col("avg_signal"))).over(Window.partitionBy())
+    spread = joined.withColumn("corpus_avg_signal", corpus).where(F.col("entity").isNotNull())
+    return spread.select(
+        "entity",
+        "kind",
+        F.col("doc_count").cast("long").alias("doc_count"),
+        F.col("docs_with_markers").cast("long").alias("docs_with_markers"),
+        "avg_signal",
+        F.col("max_signal").cast("int").alias("max_signal"),
+        "corpus_avg_signal",
+        F.when(F.col("corpus_avg_signal") > 0, F.col("avg_signal") / F.col("corpus_avg_signal")).alias("signal_ratio"),
+    )

@@ -202,6 +202,26 @@ SELECT doc_role, entity, doc_count, role_share, corpus_share, role_share / corpu
 """
 
 
+def entity_redaction_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per entity: rows mentioning it and how heavily they are redaction-marked, against the corpus mean."""
+    return E.entity_redaction_profile(
+        read_documents(spark, tables_dir), tb.redaction_terms(spark, tables_dir), tb.entity_patterns(spark, tables_dir)
+    )
+
+
+ENTITY_REDACTION_PROFILE_SQL = f"""
+WITH numbered AS MATERIALIZED (SELECT row_number() OVER () AS rid, d.extracted_text, {S.signal()} AS sig FROM extracted_docs d),
+present AS MATERIALIZED (SELECT n.rid, n.sig, p.entity FROM numbered n, entity_patterns p
+                         WHERE n.extracted_text IS NOT NULL AND regexp_matches(lower(n.extracted_text), p.pattern)),
+corpus AS (SELECT avg(sig) AS a FROM numbered)
+SELECT p.entity, p.kind, count(x.rid) AS doc_count, count(x.rid) FILTER (WHERE x.sig > 0) AS docs_with_markers,
+       avg(x.sig) AS avg_signal, max(x.sig) AS max_signal, any_value(corpus.a) AS corpus_avg_signal,
+       CASE WHEN any_value(corpus.a) > 0 THEN avg(x.sig) / any_value(corpus.a) END AS signal_ratio
+FROM entity_patterns p LEFT JOIN present x ON x.entity = p.entity, corpus
+GROUP BY p.entity, p.kind
+"""
+
+
 def role_category_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per (assigned role, stored category), to audit the role rules."""
     return C.role_category_matrix(read_documents(spark, tables_dir), tb.role_rules(spark, tables_dir))

@@ -34,6 +34,7 @@ TERMS = [("■", "glyph"), ("redacted", "word"), ("privileged", "word"), ("confi
         "entity_cooccurrence_all_pairs",
         "entity_prevalence_by_role",
         "entity_role_lift",
+        "entity_redaction_profile",
         "role_category_matrix",
         "redaction_by_category",
         "score_override_audit",
@@ -151,3 +152,20 @@ def test_entity_role_lift_on_made_up_rows(spark):
         ("internal_investigation", "halvard"): (1, 1 / 2, 3 / 6, (1 / 2) / (3 / 6)),
         ("other", "quint"): (1, 1.0, 3 / 6, 1.0 / (3 / 6)),
     }
+
+
+def test_entity_redaction_profile_edges(spark):
+    from casebook.operators import entities as E
+
+    # Made-up rows: a marked and an unmarked mention, a null text, and an entity nobody mentions.
+    docs = spark.createDataFrame(
+        [("quint ■■ redacted",), ("quint",), (None,), ("nothing",)], "extracted_text string"
+    )
+    terms = [("■", "glyph"), ("redacted", "word")]
+    patterns = [("quint", "quint", "person"), ("nobody", "zzz", "person")]
+    got = {r["entity"]: tuple(r)[1:] for r in E.entity_redaction_profile(docs, terms, patterns).collect()}
+    assert got["quint"] == ("person", 2, 1, 1.5, 3, 0.75, 2.0)
+    assert got["nobody"] == ("person", 0, 0, None, None, 0.75, None)
+    plain = spark.createDataFrame([("quint",), ("none",)], "extracted_text string")
+    flat = {r["entity"]: r["signal_ratio"] for r in E.entity_redaction_profile(plain, terms, patterns).collect()}
+    assert flat == {"quint": None, "nobody": None}
