@@ -103,7 +103,7 @@ def entity_cooccurrence(docs: DataFrame, patterns: Patterns, pairs: Sequence[tup
     return chosen_pair_counts(flagged, patterns, pairs)
 
 
-def pair_counts(docs: DataFrame, patterns: Patterns, with_total: bool = False) -> DataFrame:
+def pair_counts(docs: DataFrame, patterns: Patterns, with_total: bool = False, keys: Sequence[str] = ()) -> DataFrame:
     """Documents per unordered pair of distinct present entities (``entity_a`` sorts first).
 
     Documents are first counted per distinct entity set (a map-side partial
@@ -113,10 +113,12 @@ def pair_counts(docs: DataFrame, patterns: Patterns, with_total: bool = False) -
     never with the number of documents, and one document naming many
     entities cannot flood a task with pairs.
 
-    With ``with_total`` a ``total`` column carries the number of document rows.
+    ``keys`` are further grouping columns of ``docs`` (for example the role),
+    kept in front of the pair.  With ``with_total`` a ``total`` column
+    carries the number of document rows (per key).
     """
-    present = feat.with_entities(docs.select("extracted_text"), patterns)
-    sets = present.groupBy(F.sort_array("entities").alias("entities")).agg(F.count(F.lit(1)).alias("_docs"))
+    present = feat.with_entities(docs.select(*keys, "extracted_text"), patterns)
+    sets = present.groupBy(*keys, F.sort_array("entities").alias("entities")).agg(F.count(F.lit(1)).alias("_docs"))
     pairs = F.expr(
         "flatten(transform(entities, (a, i) -> "
         "transform(slice(entities, i + 2, size(entities)), "
@@ -125,19 +127,28 @@ def pair_counts(docs: DataFrame, patterns: Patterns, with_total: bool = False) -
     if with_total:
         # Every set also emits one marker pair of nulls, summed into the row total.
         marker = F.array(F.struct(F.lit(None).cast("string").alias("entity_a"), F.lit(None).cast("string").alias("entity_b")))
-        exploded = sets.select(F.explode(F.concat(marker, pairs)).alias("p"), "_docs")
+        exploded = sets.select(*keys, F.explode(F.concat(marker, pairs)).alias("p"), "_docs")
     else:
-        exploded = sets.select(F.explode(pairs).alias("p"), "_docs")
-    counts = exploded.groupBy(F.col("p.entity_a").alias("entity_a"), F.col("p.entity_b").alias("entity_b")).agg(
+        exploded = sets.select(*keys, F.explode(pairs).alias("p"), "_docs")
+    counts = exploded.groupBy(*keys, F.col("p.entity_a").alias("entity_a"), F.col("p.entity_b").alias("entity_b")).agg(
         F.sum("_docs").alias("doc_count")
     )
     if not with_total:
         return counts
-    # The result holds at most one row per dictionary pair, so one window spreads the total.
-    total = F.max(F.when(F.col("entity_a").isNull(), F.col("doc_count"))).over(Window.partitionBy())
+    # At most one row per dictionary pair (per key), so a window per key spreads the total.
+    total = F.max(F.when(F.col("entity_a").isNull(), F.col("doc_count"))).over(Window.partitionBy(*keys))
     return counts.withColumn("total", total).where(F.col("entity_a").isNotNull())
 
 
+def entity_pairs_by_role(docs: DataFrame, role_rules: Sequence[tuple[int, str, str]], patterns: Patterns) -> DataFrame:
+    """Per role and unordered entity pair: rows of the role holding both, and their share of the role's rows."""
+    with_role = feat.with_role(docs.select("document_category", "extracted_text"), role_rules)
+    counts = pair_counts(with_role, patterns, with_total=True, keys=["doc_role"])
+    return counts.select(
+        "doc_role", "entity_a", "entity_b", "doc_count", (F.col("doc_count") / F.col("total")).alias("role_share")
+    )
+
+
 def entity_prevalence_by_role(
     docs: DataFrame, role_rules: Sequence[tuple[int, str, str]], patterns: Patterns
 ) -> DataFrame:

@@ -222,6 +222,24 @@ GROUP BY p.entity, p.kind
 """
 
 
+def entity_pairs_by_role(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per role: documents holding each pair of dictionary entities, and their share of the role."""
+    return E.entity_pairs_by_role(
+        read_documents(spark, tables_dir), tb.role_rules(spark, tables_dir), tb.entity_patterns(spark, tables_dir)
+    )
+
+
+ENTITY_PAIRS_BY_ROLE_SQL = f"""
+WITH r AS MATERIALIZED (SELECT row_number() OVER () AS rid, {S.role()} AS doc_role, d.extracted_text FROM extracted_docs d),
+totals AS (SELECT doc_role, count(*) AS n FROM r GROUP BY doc_role),
+present AS MATERIALIZED (SELECT r.rid, r.doc_role, p.entity FROM r, entity_patterns p
+            WHERE r.extracted_text IS NOT NULL AND regexp_matches(lower(r.extracted_text), p.pattern))
+SELECT a.doc_role, a.entity AS entity_a, b.entity AS entity_b, count(*) AS doc_count, count(*) / any_value(totals.n) AS role_share
+FROM present a JOIN present b ON a.rid = b.rid AND a.entity < b.entity JOIN totals ON totals.doc_role = a.doc_role
+GROUP BY a.doc_role, a.entity, b.entity
+"""
+
+
 def role_category_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per (assigned role, stored category), to audit the role rules."""
     return C.role_category_matrix(read_documents(spark, tables_dir), tb.role_rules(spark, tables_dir))

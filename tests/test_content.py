@@ -35,6 +35,7 @@ TERMS = [("■", "glyph"), ("redacted", "word"), ("privileged", "word"), ("confi
         "entity_prevalence_by_role",
         "entity_role_lift",
         "entity_redaction_profile",
+        "entity_pairs_by_role",
         "role_category_matrix",
         "redaction_by_category",
         "score_override_audit",
