@@ -38,6 +38,8 @@ def connected_components(
     max_rounds: int = MAX_ROUNDS,
     small_nodes: int = SMALL_GRAPH_NODES,
     small_edges: int = SMALL_GRAPH_EDGES,
+    max_nodes: int | None = None,
+    max_edges: int | None = None,
 ) -> DataFrame:
     """``node, component, component_size`` with component = least node (by code point) of its component.
 
@@ -46,8 +48,18 @@ def connected_components(
     added, and a self-loop only adds its node.  The edge list is materialised
     once; a graph whose node and edge counts are within the small bounds is
     solved in one task, any larger graph by distributed rounds.
+
+    ``max_nodes`` and ``max_edges`` are bounds the caller has proven (for
+    example from a size-checked dictionary); when both are within the small
+    bounds the graph goes straight to the one-task solver, without
+    materialising or counting it first.
     """
     given = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    if max_nodes is not None and max_edges is not None and max_nodes <= small_nodes and max_edges <= small_edges:
+        endpoints = given.select(F.col("src").alias("node")).union(given.select(F.col("dst").alias("node")))
+        if nodes is not None:
+            endpoints = nodes.select("node").union(endpoints)
+        return _components_in_one_task(endpoints.where(F.col("node").isNotNull()), given.where(F.col("src") != F.col("dst")))
     given = _checkpoint(given.distinct())
     links = given.where(F.col("src") != F.col("dst"))
     endpoints = given.select(F.col("src").alias("node")).union(given.select(F.col("dst").alias("node")))
@@ -150,7 +162,7 @@ def _components_by_rounds(all_nodes: DataFrame, links: DataFrame, max_rounds: in
     return members.join(ids.select(F.col("id").alias("n"), "node"), "n").select("node", "component", "component_size")
 
 
-def _dense_pagerank_group(damping: float):
+def _dense_pagerank_group(damping: float, undirected: bool = False):
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         names = sorted(set(pdf.loc[pdf["kind"] == "n", "a"]))
         index = {name: i for i, name in enumerate(names)}
@@ -161,6 +173,8 @@ def _dense_pagerank_group(damping: float):
         for a, b, w in pdf.loc[pdf["kind"] == "e", ["a", "b", "w"]].itertuples(index=False):
             if a in index and b in index and a != b:
                 weights[index[a], index[b]] += w
+                if undirected:
+                    weights[index[b], index[a]] += w
         out = weights.sum(axis=1)
         dangling = out <= 0
         trans = np.zeros((n, n))
@@ -181,12 +195,20 @@ def pagerank(
     undirected: bool = False,
     tol: float = 1e-12,
     max_rounds: int = 500,
+    max_nodes: int | None = None,
 ) -> DataFrame:
     """``node, rank``: the PageRank vector of a weighted graph (ranks sum to 1).
 
     Dangling nodes spread their rank evenly.  ``edges`` has ``src``, ``dst``
     and ``weight``; with ``undirected`` each edge counts in both directions.
+    ``max_nodes`` is a bound on the node count the caller has proven (for
+    example a size-checked dictionary); within the dense limit the graph goes
+    straight to the one-task solver without being materialised or counted.
     """
+    if max_nodes is not None and max_nodes <= DENSE_PAGERANK_MAX_NODES:
+        node_list = nodes.select("node").where(F.col("node").isNotNull()).distinct()
+        links = edges.select("src", "dst", F.col("weight").cast("double").alias("weight")).where(F.col("src") != F.col("dst"))
+        return _pagerank_dense(node_list, links, damping, undirected)
     # Materialise the (small) edge list once; both directions and the node count reuse it.
     weighted = _checkpoint(edges.select("src", "dst", F.col("weight").cast("double").alias("weight")))
     if undirected:
@@ -199,7 +221,7 @@ def pagerank(
     return _pagerank_iterative(node_list, weighted, damping, n, tol, max_rounds)
 
 
-def _pagerank_dense(node_list: DataFrame, weighted: DataFrame, damping: float) -> DataFrame:
+def _pagerank_dense(node_list: DataFrame, weighted: DataFrame, damping: float, undirected: bool = False) -> DataFrame:
     # The graph is bounded (checked by the caller), so one task holds it.
     rows = node_list.select(
         F.lit(0).alias("g"), F.lit("n").alias("kind"), F.col("node").alias("a"),
@@ -209,7 +231,7 @@ def _pagerank_dense(node_list: DataFrame, weighted: DataFrame, damping: float) -
             F.lit(0).alias("g"), F.lit("e").alias("kind"), F.col("src").alias("a"), F.col("dst").alias("b"), "w"
         )
     )
-    return rows.groupBy("g").applyInPandas(_dense_pagerank_group(damping), "node string, rank double")
+    return rows.groupBy("g").applyInPandas(_dense_pagerank_group(damping, undirected), "node string, rank double")
 
 
 def _pagerank_iterative(

@@ -312,7 +312,9 @@ def entity_network_components(spark: SparkSession, tables_dir: str, min_share: f
     edges = counts.where(F.col("doc_count") >= F.lit(min_share) * F.col("total")).select(
         F.col("entity_a").alias("src"), F.col("entity_b").alias("dst")
     )
-    components = G.connected_components(nodes, edges)
+    # The dictionary is size-checked, so the graph's size is known before it is built.
+    k = len(patterns)
+    components = G.connected_components(nodes, edges, max_nodes=k, max_edges=k * (k - 1) // 2)
     return components.select(F.col("node").alias("entity"), "component", "component_size")
 
 
@@ -324,7 +326,7 @@ def entity_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges = counts.select(
         F.col("entity_a").alias("src"), F.col("entity_b").alias("dst"), F.col("doc_count").cast("double").alias("weight")
     )
-    ranks = G.pagerank(nodes, edges, undirected=True)
+    ranks = G.pagerank(nodes, edges, undirected=True, max_nodes=len(patterns))
     return ranks.select(F.col("node").alias("entity"), "rank")
 
 

@@ -170,3 +170,22 @@ def test_entity_redaction_profile_edges(spark):
     plain = spark.createDataFrame([("quint",), ("none",)], "extracted_text string")
     flat = {r["entity"]: r["signal_ratio"] for r in E.entity_redaction_profile(plain, terms, patterns).collect()}
     assert flat == {"quint": None, "nobody": None}
+
+
+def test_graph_paths_with_a_proven_bound_match_the_checked_paths(spark):
+    from casebook.operators import graph as G
+
+    # Made-up graph: duplicate and reversed edges, a self-loop, a null end and a node without edges.
+    edges = spark.createDataFrame(
+        [("a", "b", 2.0), ("b", "a", 1.0), ("a", "b", 2.0), ("b", "c", 1.0), ("c", "c", 5.0), ("d", None, 1.0), ("e", "f", 3.0)],
+        "src string, dst string, weight double",
+    )
+    nodes = spark.createDataFrame([(n,) for n in "abcdefg"], "node string")
+    checked = sorted(map(tuple, G.connected_components(nodes, edges).collect()))
+    proven = sorted(map(tuple, G.connected_components(nodes, edges, max_nodes=7, max_edges=7).collect()))
+    assert proven == checked
+    for undirected in (False, True):
+        want = {r["node"]: r["rank"] for r in G.pagerank(nodes, edges.where("dst IS NOT NULL"), undirected=undirected).collect()}
+        got = {r["node"]: r["rank"] for r in G.pagerank(nodes, edges.where("dst IS NOT NULL"), undirected=undirected, max_nodes=7).collect()}
+        assert got.keys() == want.keys()
+        assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
