@@ -159,6 +159,7 @@ def people_mentions(latest: DataFrame) -> DataFrame:
 
 
 PERSON_KIND = "person"
+ORGANIZATION_KIND = "organization"
 PEOPLE_COMPARISON_SCHEMA = (
     "entity string, docs_compared bigint, both_count bigint, dictionary_only_count bigint, "
     "model_only_count bigint, agreement double"
@@ -170,41 +171,52 @@ def _names_match(pattern: str):
 
 
 def people_vs_dictionary(latest: DataFrame, docs: DataFrame, patterns) -> DataFrame:
-    """Per person entity of the dictionary: where the model's summaries and the dictionary agree.
+    """People named in current summaries against the dictionary's person entities (see :func:`names_vs_dictionary`)."""
+    return names_vs_dictionary(latest, docs, patterns, "main_people", PERSON_KIND)
+
+
+def organizations_vs_dictionary(latest: DataFrame, docs: DataFrame, patterns) -> DataFrame:
+    """Organisations named in current summaries against the dictionary's organisation entities."""
+    return names_vs_dictionary(latest, docs, patterns, "main_organizations", ORGANIZATION_KIND)
+
+
+def names_vs_dictionary(latest: DataFrame, docs: DataFrame, patterns, names_column: str, kind: str) -> DataFrame:
+    """Per dictionary entity of ``kind``: where the model's summaries and the dictionary agree.
 
     Compared are the documents that have a current summary (``latest``) and
     at least one stored row in ``docs``.  In such a document an entity is
     *found in the text* when its pattern matches the lower-cased text of any
     of the file's rows, and *named by the model* when its pattern matches one
-    of the summary's people after normalising case and spacing.  Each entity
-    gets the number of compared documents, the documents where both sides
-    hold it, where only the dictionary does, where only the model does, and
-    the agreement ``both / (both + dictionary only + model only)`` (null when
-    neither side ever holds it).
+    of the names in the summary's ``names_column`` after normalising case
+    and spacing.  Each entity gets the number of compared documents, the
+    documents where both sides hold it, where only the dictionary does, where
+    only the model does, and the agreement
+    ``both / (both + dictionary only + model only)`` (null when neither side
+    ever holds it).
 
     The text is reduced to one boolean per entity before any shuffle and the
     flags of repeated file rows combine map-side with ``max``, so a file
     stored many times costs one partial row per task.
     """
-    people = [(e, p, k) for e, p, k in patterns if k == PERSON_KIND]
+    chosen = [(e, p, k) for e, p, k in patterns if k == kind]
     spark = docs.sparkSession
-    if not people:
+    if not chosen:
         return spark.createDataFrame([], PEOPLE_COMPARISON_SCHEMA)
     lowered = F.lower(F.col("extracted_text"))
-    flags = [RU.entity_present(lowered, p).alias(f"_t{i}") for i, (_, p, _) in enumerate(people)]
+    flags = [RU.entity_present(lowered, p).alias(f"_t{i}") for i, (_, p, _) in enumerate(chosen)]
     per_file = (
         docs.where(F.col("file_name").isNotNull())
         .select("file_name", *flags)
         .groupBy("file_name")
-        .agg(*[F.max(f"_t{i}").alias(f"_t{i}") for i in range(len(people))])
+        .agg(*[F.max(f"_t{i}").alias(f"_t{i}") for i in range(len(chosen))])
     )
     no_entity = F.array(F.lit(None).cast("string"))
     in_text = F.array_except(
-        F.array(*[F.when(F.col(f"_t{i}"), F.lit(e)) for i, (e, _, _) in enumerate(people)]), no_entity
+        F.array(*[F.when(F.col(f"_t{i}"), F.lit(e)) for i, (e, _, _) in enumerate(chosen)]), no_entity
     )
     text_hits = per_file.select("file_name", in_text.alias("text_set"))
     named = F.array_except(
-        F.array(*[F.when(F.exists("main_people", _names_match(p)), F.lit(e)) for e, p, _ in people]), no_entity
+        F.array(*[F.when(F.exists(names_column, _names_match(p)), F.lit(e)) for e, p, _ in chosen]), no_entity
     )
     model_hits = latest.where(F.col("file_name").isNotNull()).select("file_name", named.alias("model_set"))
     joined = text_hits.join(model_hits, "file_name")
@@ -227,8 +239,8 @@ def people_vs_dictionary(latest: DataFrame, docs: DataFrame, patterns) -> DataFr
         F.count_if(F.col("outcome") == "dictionary_only").alias("dictionary_only_count"),
         F.count_if(F.col("outcome") == "model_only").alias("model_only_count"),
     )
-    # The person dictionary plus a null marker row that picks up the compared-document total.
-    dictionary = spark.createDataFrame([(e,) for e, _, _ in people] + [(None,)], "entity string")
+    # The chosen entities plus a null marker row that picks up the compared-document total.
+    dictionary = spark.createDataFrame([(e,) for e, _, _ in chosen] + [(None,)], "entity string")
     filled = dictionary.join(F.broadcast(counts), dictionary["entity"].eqNullSafe(counts["entity"]), "left").select(
         dictionary["entity"],
         F.coalesce(counts["_rows"], F.lit(0)).alias("_rows"),

@@ -112,6 +112,15 @@ def summary_people_vs_dictionary(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def summary_organizations_vs_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per organisation entity: documents where the current summary and the dictionary agree or disagree on them."""
+    return R.organizations_vs_dictionary(
+        R.latest_summaries(tb.read_replies(spark, tables_dir)),
+        tb.read_documents(spark, tables_dir),
+        tb.entity_patterns(spark, tables_dir),
+    )
+
+
 def summary_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Successfully extracted documents with their summary requests and whether one is valid."""
     docs = tb.read_documents(spark, tables_dir)

@@ -268,16 +268,16 @@ def test_hot_document_latest_summary_is_exact(spark):
     assert got == {name: rid for name, (_, rid) in want.items()}
 
 
-def brute_people_vs_dictionary(doc_rows, people_by_file, patterns):
-    """Per person entity: compared documents, both, dictionary only, model only and agreement."""
+def brute_people_vs_dictionary(doc_rows, people_by_file, patterns, kind="person"):
+    """Per entity of ``kind``: compared documents, both, dictionary only, model only and agreement."""
     texts = {}
     for name, text in doc_rows:
         if name is not None:
             texts.setdefault(name, []).append((text or "").lower() if text is not None else None)
     compared = [f for f in people_by_file if f in texts]
     out = {}
-    for entity, pattern, kind in patterns:
-        if kind != "person":
+    for entity, pattern, entity_kind in patterns:
+        if entity_kind != kind:
             continue
         rx = re.compile(pattern)
         both = dictionary_only = model_only = 0
@@ -474,3 +474,14 @@ def test_redaction_signal_vs_assessment_matches_brute_force(spark, scale):
     want = {lvl: (len(v), round(sum(v) / len(v), 9)) for lvl, v in levels.items()}
     got = {r["level"]: (r["doc_count"], round(r["avg_signal"], 9)) for r in J.redaction_signal_vs_assessment(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_summary_organizations_vs_dictionary_matches_brute_force(spark, scale):
+    latest = brute_latest(replies_frame(scale), "summary")
+    names = {row.file_name: json.loads(row.response_text)["main_organizations"] for row in latest.itertuples()}
+    docs = pd.read_parquet(os.path.join(tables_dir(scale), "extracted_docs.parquet"), columns=["file_name", "extracted_text"])
+    patterns = [tuple(r) for r in pd.read_parquet(os.path.join(tables_dir(scale), "entity_patterns.parquet"))[["entity", "pattern", "kind"]].itertuples(index=False)]
+    want = brute_people_vs_dictionary(list(docs.itertuples(index=False)), names, patterns, kind="organization")
+    assert want
+    assert _comparison(J.summary_organizations_vs_dictionary(spark, tables_dir(scale))) == want
