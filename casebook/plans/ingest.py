@@ -108,9 +108,9 @@ def incremental_ingest(
     return store.read()
 
 
-def documents_store(spark: SparkSession, root: str, buckets: int = 16) -> KeyedTable:
+def documents_store(spark: SparkSession, root: str, buckets: int = 16, files_per_bucket: int = 1) -> KeyedTable:
     """The stored document table, bucketed by file name so merges rewrite only the buckets they touch."""
-    return KeyedTable(spark, root, DOCUMENT_SCHEMA, "file_name", buckets)
+    return KeyedTable(spark, root, DOCUMENT_SCHEMA, "file_name", buckets, files_per_bucket)
 
 
 def upsert_documents(spark: SparkSession, table: KeyedTable, fresh: DataFrame) -> DataFrame:

@@ -161,12 +161,21 @@ class KeyedTable:
 
     LOG = "_commits"
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str, buckets: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        key: str,
+        buckets: int = 16,
+        files_per_bucket: int = 1,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.key = key
         self.buckets = buckets
+        self.files_per_bucket = files_per_bucket
         self._fs = _Fs(spark, self.root)
 
     def _entries(self) -> list[int]:
@@ -233,8 +242,13 @@ class KeyedTable:
         old = self.read(touched)
         merged = reduce(old.unionByName(tagged.drop("_bucket"))).select(*self.schema.fieldNames())
         folder = f"v-{uuid.uuid4().hex}"
-        # One file per touched bucket: rows are grouped by bucket before the write.
-        self.bucket_of(merged).repartition("_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(
+        # Rows are grouped by bucket before the write, each bucket spread over
+        # ``files_per_bucket`` tasks by a hash of the key (merged rows hold each key
+        # once, so the pieces are even); a large table raises it so no single task
+        # writes a whole bucket.
+        piece = F.pmod(F.xxhash64(F.col(self.key), F.lit("piece")), F.lit(self.files_per_bucket))
+        tagged_rows = self.bucket_of(merged)
+        tagged_rows.repartition("_bucket", piece).write.mode("errorifexists").partitionBy("_bucket").parquet(
             f"{self.root}/{folder}"
         )
         current = dict(self._current())
