@@ -74,3 +74,46 @@ def test_flags_are_complementary_after_ingest_rules(spark):
     docs = tb.read_documents(spark, tables_dir("sf0.01"))
     bad = docs.where(~(((F.col("ocr_needed") == "1") & (F.col("extraction_success") == "0")) | ((F.col("ocr_needed") == "0") & (F.col("extraction_success") == "1"))))
     assert bad.count() == 0
+
+
+def _brute_concentration(rows, percents):
+    kept = []
+    for _, length in rows:
+        text = (length or "").strip(" ")
+        if length is not None and re.fullmatch(r"[+-]?[0-9]+", text) and int(text) >= 0:
+            kept.append(int(text))
+    kept.sort(reverse=True)
+    total = sum(kept)
+    out = {}
+    for p in percents:
+        k = -(-p * len(kept) // 100)
+        chars = sum(kept[:k])
+        out[p] = (k, chars, None if total == 0 else chars / total, kept[k - 1] if k else None)
+    return out
+
+
+lengths = st.one_of(st.none(), st.integers(-5, 400).map(str), st.sampled_from(["", " 7 ", "x", "1e3"]))
+names = st.sampled_from(["a.pdf", "b.pdf", "c.pdf", None])
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    st.lists(st.tuples(names, lengths), max_size=60),
+    st.integers(1, 9),
+    st.lists(st.integers(1, 100), min_size=1, max_size=4, unique=True),
+)
+def test_length_concentration_equals_brute_force(spark, rows, parts, percents):
+    from casebook.operators.profiling import length_concentration
+
+    docs = spark.createDataFrame(rows, "file_name string, text_length_chars string").repartition(parts)
+    got = {
+        r["top_percent"]: (r["documents"], r["characters"], r["character_share"], r["shortest_length"])
+        for r in length_concentration(docs, tuple(percents)).collect()
+    }
+    want = _brute_concentration(rows, percents)
+    assert got.keys() == want.keys()
+    for p, (k, chars, share, shortest) in want.items():
+        assert got[p][0] == k and got[p][1] == chars and got[p][3] == shortest
+        assert (got[p][2] is None) == (share is None)
+        if share is not None:
+            assert abs(got[p][2] - share) < 1e-12
