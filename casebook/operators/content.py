@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from casebook.operators import features as feat
 from casebook.operators.profiling import DEFAULT_TOP_K
@@ -72,3 +73,51 @@ def file_signals(docs: DataFrame, terms: Sequence[tuple[str, str]]) -> DataFrame
     """Greatest redaction signal per exact file name (one row per file)."""
     scored = feat.with_redaction_signal(docs.select("file_name", "extracted_text"), terms)
     return scored.groupBy("file_name").agg(F.max("redaction_signal").alias("computed_signal"))
+
+
+def role_redaction_contrast(docs: DataFrame, role_rules, terms) -> DataFrame:
+    """Per role: the redaction signal of its rows against all other rows, with Welch's t statistic.
+
+    One pass over the text: every row adds to its role and to a corpus marker
+    (null role), each group keeping its count, mean and population variance
+    (Spark's mergeable, numerically stable moments).  A role's "rest" is the
+    corpus with that role's group removed, using the exact inverse of the
+    formula that combines two groups' moments, so no row is read twice and
+    no table is joined to itself.  Standard deviations are sample ones;
+    ``welch_t`` is null when either side has fewer than two rows or no spread.
+    """
+    scored = feat.with_redaction_signal(feat.with_role(docs.select("document_category", "extracted_text"), role_rules), terms)
+    marked = F.array(F.col("doc_role"), F.lit(None).cast("string"))
+    moments = (
+        scored.select(F.explode(marked).alias("doc_role"), F.col("redaction_signal").cast("double").alias("sig"))
+        .groupBy("doc_role")
+        .agg(F.count(F.lit(1)).alias("n"), F.avg("sig").alias("mean"), F.var_pop("sig").alias("var_pop"))
+        .withColumn("m2", F.col("var_pop") * F.col("n"))
+    )
+    # Roles come from the size-checked rules, so one window over this small result spreads the corpus figures.
+    corpus = Window.partitionBy()
+    with_corpus = moments.withColumns(
+        {
+            "_n": F.max(F.when(F.col("doc_role").isNull(), F.col("n"))).over(corpus),
+            "_mean": F.max(F.when(F.col("doc_role").isNull(), F.col("mean"))).over(corpus),
+            "_m2": F.max(F.when(F.col("doc_role").isNull(), F.col("m2"))).over(corpus),
+        }
+    ).where(F.col("doc_role").isNotNull())
+    rest_n = F.col("_n") - F.col("n")
+    rest_mean = F.when(rest_n > 0, (F.col("_n") * F.col("_mean") - F.col("n") * F.col("mean")) / rest_n)
+    rest = with_corpus.withColumns({"rest_n": rest_n, "rest_mean": rest_mean})
+    rest_m2 = F.col("_m2") - F.col("m2") - F.col("n") * F.col("rest_n") / F.col("_n") * F.pow(F.col("mean") - F.col("rest_mean"), 2)
+    var = F.when(F.col("n") > 1, F.col("m2") / (F.col("n") - 1))
+    rest_var = F.when(F.col("rest_n") > 1, F.greatest(rest_m2, F.lit(0.0)) / (F.col("rest_n") - 1))
+    stats = rest.withColumns({"_var": var, "_rest_var": rest_var})
+    spread = F.col("_var") / F.col("n") + F.col("_rest_var") / F.col("rest_n")
+    return stats.select(
+        "doc_role",
+        F.col("n").alias("doc_count"),
+        F.col("mean").alias("avg_signal"),
+        F.sqrt("_var").alias("stddev_signal"),
+        F.col("rest_n").cast("long").alias("rest_count"),
+        F.col("rest_mean").alias("rest_avg_signal"),
+        F.sqrt("_rest_var").alias("rest_stddev_signal"),
+        F.when(spread > 0, (F.col("mean") - F.col("rest_mean")) / F.sqrt(spread)).alias("welch_t"),
+    )

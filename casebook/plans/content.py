@@ -240,6 +240,30 @@ GROUP BY a.doc_role, a.entity, b.entity
 """
 
 
+def role_redaction_contrast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per role: redaction signal of its rows against all other rows, with Welch's t statistic."""
+    return C.role_redaction_contrast(
+        read_documents(spark, tables_dir), tb.role_rules(spark, tables_dir), tb.redaction_terms(spark, tables_dir)
+    )
+
+
+ROLE_REDACTION_CONTRAST_SQL = f"""
+WITH s AS MATERIALIZED (SELECT {S.role()} AS doc_role, CAST({S.signal()} AS DOUBLE) AS sig FROM extracted_docs d),
+g AS (SELECT r.doc_role,
+             (SELECT count(*) FROM s WHERE s.doc_role = r.doc_role) AS n,
+             (SELECT avg(sig) FROM s WHERE s.doc_role = r.doc_role) AS mean,
+             (SELECT var_samp(sig) FROM s WHERE s.doc_role = r.doc_role) AS var,
+             (SELECT count(*) FROM s WHERE s.doc_role <> r.doc_role) AS rest_n,
+             (SELECT avg(sig) FROM s WHERE s.doc_role <> r.doc_role) AS rest_mean,
+             (SELECT var_samp(sig) FROM s WHERE s.doc_role <> r.doc_role) AS rest_var
+      FROM (SELECT DISTINCT doc_role FROM s) r)
+SELECT doc_role, n AS doc_count, mean AS avg_signal, sqrt(var) AS stddev_signal, rest_n AS rest_count,
+       rest_mean AS rest_avg_signal, sqrt(rest_var) AS rest_stddev_signal,
+       CASE WHEN var / n + rest_var / rest_n > 0 THEN (mean - rest_mean) / sqrt(var / n + rest_var / rest_n) END AS welch_t
+FROM g
+"""
+
+
 def role_category_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per (assigned role, stored category), to audit the role rules."""
     return C.role_category_matrix(read_documents(spark, tables_dir), tb.role_rules(spark, tables_dir))

@@ -37,6 +37,7 @@ TERMS = [("■", "glyph"), ("redacted", "word"), ("privileged", "word"), ("confi
         "entity_redaction_profile",
         "entity_pairs_by_role",
         "role_category_matrix",
+        "role_redaction_contrast",
         "redaction_by_category",
         "score_override_audit",
     ],
@@ -189,3 +190,22 @@ def test_graph_paths_with_a_proven_bound_match_the_checked_paths(spark):
         got = {r["node"]: r["rank"] for r in G.pagerank(nodes, edges.where("dst IS NOT NULL"), undirected=undirected, max_nodes=7).collect()}
         assert got.keys() == want.keys()
         assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
+
+
+def test_role_redaction_contrast_edges(spark):
+    import math
+
+    from casebook.operators import content as CO
+
+    # Made-up rows: prosecution texts with 2, 4 and 6 markers, investigation texts with 1 and 1, one other text.
+    rows = [("prosecution memo", "■" * k) for k in (2, 4, 6)] + [("investigation", "■"), ("investigation", "■"), (None, "")]
+    docs = spark.createDataFrame(rows, "document_category string, extracted_text string")
+    rules = [(1, "investigation", "internal_investigation"), (2, "prosecution", "criminal_prosecution")]
+    got = {r["doc_role"]: r for r in CO.role_redaction_contrast(docs, rules, [("■", "glyph")]).collect()}
+    p = got["criminal_prosecution"]
+    assert (p["doc_count"], p["avg_signal"], p["rest_count"]) == (3, 4.0, 3)
+    assert abs(p["stddev_signal"] - 2.0) < 1e-12
+    assert abs(p["rest_avg_signal"] - 2 / 3) < 1e-12 and abs(p["rest_stddev_signal"] - math.sqrt(1 / 3)) < 1e-12
+    assert abs(p["welch_t"] - (4 - 2 / 3) / math.sqrt(4 / 3 + (1 / 3) / 3)) < 1e-12
+    assert got["other"]["stddev_signal"] is None and got["other"]["welch_t"] is None
+    assert got["internal_investigation"]["stddev_signal"] == 0.0
