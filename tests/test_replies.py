@@ -485,3 +485,13 @@ def test_summary_organizations_vs_dictionary_matches_brute_force(spark, scale):
     want = brute_people_vs_dictionary(list(docs.itertuples(index=False)), names, patterns, kind="organization")
     assert want
     assert _comparison(J.summary_organizations_vs_dictionary(spark, tables_dir(scale))) == want
+
+
+def test_names_vs_dictionary_without_entities_of_the_kind(spark):
+    from casebook.operators import replies as R
+
+    docs = spark.createDataFrame([("a.pdf", "quint")], "file_name string, extracted_text string")
+    latest = spark.createDataFrame([("a.pdf", ["Quint"])], "file_name string, main_organizations array<string>")
+    out = R.organizations_vs_dictionary(latest, docs, [("quint", "quint", "person")])
+    assert out.columns == ["entity", "docs_compared", "both_count", "dictionary_only_count", "model_only_count", "agreement"]
+    assert out.collect() == []
