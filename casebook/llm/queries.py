@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.llm import contamination, language, near_duplicates, secret_scan, subwords
+from casebook.llm import contamination, language, language_model, near_duplicates, neighbours, secret_scan, subwords
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -55,3 +55,16 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _read(spark, tables_dir, "documents")
     model = language.fit(docs.where(_remainder(4) != 2))
     return language.identify_languages(docs, model).select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is under a language model of six of seven folds; ``held_out`` marks the seventh."""
+    docs = _read(spark, tables_dir, "documents")
+    return language_model.score_texts(docs, _remainder(7) != 2).select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors nearest to every vector whose id is divisible by 20."""
+    return neighbours.nearest(_read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
