@@ -197,7 +197,7 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_i
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
     dealt = queries.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).agg(
         F.collect_list(F.struct("id", "vector")).alias("q")
-    ).select(F.col("q.id").alias("query_ids"), F.col("q.vector").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).cast("long").alias("shard"))
+    ).select(F.col("q.id").alias("query_ids"), F.col("q.vector").alias("queries"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"))
     found = dealt.join(spark.read.parquet(f"{folder}/index"), "shard").mapInArrow(_search(longest or 0.0, k), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

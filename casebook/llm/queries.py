@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.llm import contamination, language, language_model, near_duplicates, neighbours, secret_scan, subwords
+from casebook.llm import (
+    contamination, language, language_model, licence_scan, near_duplicates, neighbours, repeats, resampling, secret_scan, subwords,
+)
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -68,3 +70,23 @@ def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 vectors nearest to every vector whose id is divisible by 20."""
     return neighbours.nearest(_read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document lies in strings of 200 bytes that occur more than once, and a digest of the rest."""
+    return repeats.remove_repeats(_read(spark, tables_dir, "documents")).drop("kept")
+
+
+def licences_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are, or hold on a line or paragraph of its own, a known licence text or notice."""
+    return licence_scan.find_licences(_read(spark, tables_dir, "documents"), licence_scan.known_licences(spark))
+
+
+def documents_like_good_ones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents drawn by their likeness to those labelled good and not toxic, as many as that label's share."""
+    labels = _read(spark, tables_dir, "labels")
+    good = F.coalesce((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0), F.lit(False))
+    share = labels.agg(F.avg(good.cast("double"))).first()[0] or 0.0
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    marked = docs.join(labels.where(good).select("doc_id", F.lit(True).alias("is_target")).distinct(), "doc_id", "left")
+    return resampling.resample(docs, resampling.log_ratios(marked), share)
