@@ -31,7 +31,7 @@ from casebook.session import run_dir
 
 LENGTH, GRAM = 200, 150
 # Text bytes in a block; texts are hashed in parts of about PART_BYTES.
-BLOCK_BYTES, PART_BYTES = 6_000_000, 1_500_000
+BLOCK_BYTES, PART_BYTES = 6_000_000, 128_000
 # The longest run, in string starts; text that repeats itself would have endless ones.
 RUN = 64
 # Hashes that one task compares, about.
@@ -53,7 +53,12 @@ class Hashes:
         return mix((self.sums[end] - self.sums[start]) * self.down[start])
 
     def every(self, length: int) -> np.ndarray:
-        return mix((self.sums[length:] - self.sums[:-length]) * self.down[: len(self.sums) - length])
+        """A hash of every substring of ``length`` bytes; other than those of ``of``, and cheaper."""
+        found = self.sums[length:] - self.sums[:-length]
+        found *= self.down[: len(found)]
+        found ^= found >> np.uint64(32)
+        found *= np.uint64(0xD6E8FEB86659FD93)
+        return found
 
 
 def _least_ahead(x: np.ndarray, width: int) -> np.ndarray:

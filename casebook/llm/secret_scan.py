@@ -81,8 +81,8 @@ def labelled_samples(docs: DataFrame, text_col: str = "text", documents: int = S
 def train(samples: DataFrame) -> list[float]:
     """The log-likelihood ratio of each pair of characters, random over ordinary, from ``value`` and ``random``.
 
-    Each model gives the chance of a character after another, with half a count
-    added to each.  Without samples of both labels every ratio is 0, and no run counts as random.
+    Each model gives the chance of a character after another, leaning on how common
+    the character is where the first was seldom seen.  Without samples of both labels every ratio is 0, and no run counts as random.
     """
     pairs = samples.where("value is not null and length(value) > 1").select(
         "random", "value", F.explode(F.sequence(F.lit(1), F.length("value") - 1)).alias("i")
@@ -93,8 +93,10 @@ def train(samples: DataFrame) -> list[float]:
         counts[r["random"]][r["pair"]] = r["count"]
     if not counts[True] or not counts[False]:
         return [0.0] * len(ALPHABET) ** 2
+    n = len(ALPHABET)
     firsts = {k: {a: sum(c.get(a + b, 0) for b in ALPHABET) for a in ALPHABET} for k, c in counts.items()}
-    chance = lambda k, a, b: (counts[k].get(a + b, 0) + 0.5) / (firsts[k][a] + 0.5 * len(ALPHABET))
+    common = {k: {b: (sum(c.get(a + b, 0) for a in ALPHABET) + 0.5) / (sum(c.values()) + 0.5 * n) for b in ALPHABET} for k, c in counts.items()}
+    chance = lambda k, a, b: (counts[k].get(a + b, 0) + 5 * common[k][b]) / (firsts[k][a] + 5)
     return [math.log(chance(True, a, b) / chance(False, a, b)) for a in ALPHABET for b in ALPHABET]
 
 
