@@ -28,7 +28,7 @@ def parse_int(c: Column) -> Column:
     run of digits, or that falls outside the int range, gives null.
     """
     trimmed = F.trim(c)
-    return F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), trimmed.try_cast("int")).cast("int")
+    return F.when(trimmed.rlike(r"^[+-]?[0-9]+\z"), trimmed.try_cast("int")).cast("int")
 
 
 def int_column(df: DataFrame, name: str) -> Column:

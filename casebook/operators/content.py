@@ -98,17 +98,23 @@ def role_redaction_contrast(docs: DataFrame, role_rules, terms) -> DataFrame:
     corpus = Window.partitionBy()
     with_corpus = moments.withColumns(
         {
-            "_n": F.max(F.when(F.col("doc_role").isNull(), F.col("n"))).over(corpus),
-            "_mean": F.max(F.when(F.col("doc_role").isNull(), F.col("mean"))).over(corpus),
-            "_m2": F.max(F.when(F.col("doc_role").isNull(), F.col("m2"))).over(corpus),
         }
     ).where(F.col("doc_role").isNotNull())
-    rest_n = F.col("_n") - F.col("n")
-    rest_mean = F.when(rest_n > 0, (F.col("_n") * F.col("_mean") - F.col("n") * F.col("mean")) / rest_n)
+    # The rest is put together from the other roles' moments; taking a role's from the corpus's would leave rounding as spread.
+    everyone = F.collect_list(F.struct("doc_role", "n", "mean", "m2")).over(corpus)
+    with_corpus = with_corpus.withColumn("_everyone", everyone)
+    others = F.filter("_everyone", lambda r: r["doc_role"] != F.col("doc_role"))
+    with_corpus = with_corpus.withColumn("_others", others)
+    total = lambda f: F.aggregate("_others", F.lit(0.0), lambda done, r: done + f(r))
+    rest_n = total(lambda r: r["n"])
+    means = F.transform("_others", lambda r: r["mean"])
+    rest_mean = F.when(F.array_min(means) == F.array_max(means), F.array_max(means)).when(
+        rest_n > 0, total(lambda r: r["n"] * r["mean"]) / rest_n
+    )
     rest = with_corpus.withColumns({"rest_n": rest_n, "rest_mean": rest_mean})
-    rest_m2 = F.col("_m2") - F.col("m2") - F.col("n") * F.col("rest_n") / F.col("_n") * F.pow(F.col("mean") - F.col("rest_mean"), 2)
+    rest_m2 = total(lambda r: r["m2"] + r["n"] * F.pow(r["mean"] - F.col("rest_mean"), 2))
     var = F.when(F.col("n") > 1, F.col("m2") / (F.col("n") - 1))
-    rest_var = F.when(F.col("rest_n") > 1, F.greatest(rest_m2, F.lit(0.0)) / (F.col("rest_n") - 1))
+    rest_var = F.when(F.col("rest_n") > 1, rest_m2 / (F.col("rest_n") - 1))
     stats = rest.withColumns({"_var": var, "_rest_var": rest_var})
     spread = F.col("_var") / F.col("n") + F.col("_rest_var") / F.col("rest_n")
     return stats.select(

@@ -34,36 +34,21 @@ ClientFactory = Callable[[], Client]
 MAX_CHARS = 2000
 
 SYSTEM_PROMPT = (
-    "You read one legal or investigative document at a time. "
-    "Rely only on the text you are given, stay cautious, and say when something is redacted or unclear. "
-    "Answer with one JSON object and nothing else."
+    "You catalogue case files. Base every field on the pages shown, leave out what they do not say, "
+    "and note where black bars or poor scans hide words. Your reply is parsed by a program: send JSON only."
 )
 
-# What each task asks for; the wanted JSON keys are appended from TASK_SHAPES.
+# What each task's fields are for; the fields themselves come from TASK_SHAPES.
 TASK_INSTRUCTIONS = {
-    "summary": "Summarise the document: its type, a three-sentence summary, the main people and organisations, and the key findings.",
-    "brief": (
-        "Describe the document: its type, the central people and organisations, what it tries to prove or explain, "
-        "its strongest findings (each marked as allegation, finding, legal theory or commentary) and its role in the wider corpus."
-    ),
+    "summary": "Write the catalogue entry of this file, short enough to read in a list.",
+    "brief": "Introduce this file to a colleague who will decide whether to read it. Label each finding by how firmly the file claims it.",
     "relationships": (
-        "Map the entities (people, organisations, places, legal entities, roles) and the relationships between them. "
-        "Give each edge an evidence strength, keep direct evidence apart from inference, name redacted people "
-        "REDACTED_PERSON_1, REDACTED_PERSON_2 and so on, and list the three most important relationships."
-    ),
-    "findings": (
-        "List the core factual claims, their legal significance, whether the document is investigative, prosecutorial, "
-        "defensive or oversight-oriented, the assumptions it relies on, and its strongest and weakest evidence."
-    ),
-    "redaction": (
-        "Assess the redactions: how heavily the document is redacted, which kinds of information are withheld, what the "
-        "redactions mostly hide, and whether they materially limit interpretation."
-    ),
-    "synthesis": (
-        "You are given structured summaries of several documents. Identify the narrative clusters, how the roles of the "
-        "people and organisations differ, findings repeated across documents, which documents face the public and which "
-        "are prosecutorial, what the redaction patterns suggest, and three insights beyond simple summary."
+        "Draw this file as a network: its parties and places, and who is tied to whom. Grade each tie by how directly "
+        "the file supports it. Number people whose names are blacked out, as REDACTED_PERSON_1 and on."
     ),
+    "findings": "Weigh this file's case: what it claims, what follows in law, what it takes for granted, and which proof carries or fails it.",
+    "redaction": "Judge what the black bars in this file take from a reader.",
+    "synthesis": "Below are catalogue entries or earlier overviews. Write one overview that accounts for all of them.",
 }
 
 
@@ -81,25 +66,26 @@ def _shape_text(kind: object) -> object:
 
 def wanted_shape(task: str) -> str:
     """The JSON shape asked for, written out from the task's keys and types."""
-    return "Return JSON with exactly these keys:\n" + json.dumps(_shape_text(TASK_SHAPES[task]), indent=2)
+    return "Fill in this object and send it back alone:\n" + json.dumps(_shape_text(TASK_SHAPES[task]), indent=2)
 
 
-def clip_documents(docs: DataFrame, max_chars: int = MAX_CHARS) -> DataFrame:
-    """Successfully extracted rows with the first ``max_chars`` code points of their text."""
+def clip_documents(docs: DataFrame, max_chars: int | None = MAX_CHARS) -> DataFrame:
+    """Successfully extracted rows with the first ``max_chars`` code points of their text, or all of it for None."""
     chosen = docs.where(flag_is_one(docs, "extraction_success"))
-    return chosen.select("file_name", "document_category", clip(F.col("extracted_text"), max_chars).alias("clipped_text"))
+    text = F.col("extracted_text")
+    return chosen.select("file_name", "document_category", (text if max_chars is None else clip(text, max_chars)).alias("clipped_text"))
 
 
 def render_prompts(clipped: DataFrame, task: str) -> DataFrame:
     """Adds ``task``, ``system_prompt`` and ``user_prompt`` (file name, category, quoted text, wanted shape)."""
     user = F.concat(
-        F.lit("FILE NAME: "),
+        F.lit("<document name='"),
         F.coalesce(F.col("file_name"), F.lit("")),
-        F.lit("\nCATEGORY: "),
+        F.lit("' filed-as='"),
         F.coalesce(F.col("document_category"), F.lit("")),
-        F.lit('\n\nTEXT:\n"""\n'),
+        F.lit("'>\n"),
         F.coalesce(F.col("clipped_text"), F.lit("")),
-        F.lit('\n"""\n\n'),
+        F.lit("\n</document>\n\n"),
         F.lit(TASK_INSTRUCTIONS[task] + "\n" + wanted_shape(task)),
     )
     return clipped.withColumns(
@@ -136,7 +122,7 @@ def _call_model(client_factory: ClientFactory, model: str):
                     if not isinstance(text, str):
                         raise TypeError("the client returned no text")
                 except Exception as exc:
-                    text, error = None, f"{type(exc).__name__}: {exc}"[:500]
+                    text, error = None, f"{type(exc).__name__}: {exc}"
                 out["file_name"].append(row.file_name)
                 out["document_category"].append(row.document_category)
                 out["task"].append(row.task)
@@ -211,5 +197,10 @@ def synthesize(
         stored = spark.read.parquet(target)
         if stored.limit(2).count() <= 1:
             return stored
-        current = stored.select(F.col("file_name").alias("key"), F.coalesce(F.col("response_text"), F.lit("")).alias("text"))
+        # The items of a failed group go on to the next level as they are.
+        failed = stored.where("response_text is null").select(F.col("file_name").cast("long").alias("group"))
+        again = numbered.withColumn("group", (F.col("rank") / F.lit(fan_in)).cast("long")).join(failed, "group", "left_semi")
+        current = stored.where("response_text is not null").select(F.col("file_name").alias("key"), F.col("response_text").alias("text")).union(
+            again.select("key", "text")
+        )
     raise RuntimeError(f"synthesis did not reduce to one reply in {max_levels} levels")

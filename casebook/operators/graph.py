@@ -4,9 +4,8 @@
 pointer jumping: every round is a join and a grouped minimum, and the label
 table is checkpointed to the session's checkpoint folder each round, so the
 lineage stays short and a lost executor never forces a replay of earlier
-rounds.  Graphs whose node and edge counts are checked to be within small
-bounds (a dictionary's co-occurrence network always is) are solved in one
-task instead.  ``pagerank`` likewise solves graphs up to a node bound exactly in
+rounds.  Graphs whose caller proves a small bound (a dictionary's
+co-occurrence network) are solved in one task instead.  ``pagerank`` likewise solves graphs up to a node bound exactly in
 a single task and uses a distributed power iteration above it.
 """
 
@@ -46,8 +45,7 @@ def connected_components(
     ``nodes`` (optional) has a ``node`` column; ``edges`` has ``src`` and
     ``dst``.  Direction is ignored; endpoints missing from ``nodes`` are
     added, and a self-loop only adds its node.  The edge list is materialised
-    once; a graph whose node and edge counts are within the small bounds is
-    solved in one task, any larger graph by distributed rounds.
+    once and solved by distributed rounds, whatever its size.
 
     ``max_nodes`` and ``max_edges`` are bounds the caller has proven (for
     example from a size-checked dictionary); when both are within the small
@@ -66,11 +64,6 @@ def connected_components(
     if nodes is not None:
         endpoints = nodes.select("node").union(endpoints)
     all_nodes = _checkpoint(endpoints.where(F.col("node").isNotNull()).distinct())
-    small = (
-        all_nodes.limit(small_nodes + 1).count() <= small_nodes and links.limit(small_edges + 1).count() <= small_edges
-    )
-    if small:
-        return _components_in_one_task(all_nodes, links)
     return _components_by_rounds(all_nodes, links, max_rounds)
 
 
@@ -257,6 +250,6 @@ def _pagerank_iterative(
         previous = ranks.select("node", F.col("rank").alias("_old"))
         delta = updated.join(previous, "node").agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
         ranks = updated
-        if delta is not None and delta < tol:
-            break
-    return ranks
+        if delta is None or delta < tol:
+            return ranks
+    raise RuntimeError(f"pagerank did not converge in {max_rounds} rounds")

@@ -42,9 +42,13 @@ def ask_model(
     model: str,
     replies_dir: str | None = None,
     max_parallel: int | None = None,
+    max_chars: int | None = None,
 ) -> DataFrame:
-    """Requests for every clipped document, stored once and read back with reply ids."""
-    prompts = E.render_prompts(E.clip_documents(docs), task)
+    """One request for every document, stored once and read back with reply ids.
+
+    The model sees the whole text, or its first ``max_chars`` characters.
+    """
+    prompts = E.render_prompts(E.clip_documents(docs, max_chars), task)
     replies = E.with_reply_ids(E.model_inference(prompts, client_factory, model, max_parallel))
     target = replies_dir or run_dir(spark, f"replies_{task}")
     replies.write.mode("overwrite").parquet(target)
@@ -53,7 +57,7 @@ def ask_model(
 
 def model_inference(spark: SparkSession, tables_dir: str, client_factory: E.ClientFactory, model: str, task: str = "summary") -> DataFrame:
     """Raw replies (text or per-row error) for every successfully extracted document."""
-    return ask_model(spark, tb.read_documents(spark, tables_dir), task, client_factory, model)
+    return ask_model(spark, tb.read_documents(spark, tables_dir), task, client_factory, model, max_chars=E.MAX_CHARS)
 
 
 def summarize_documents(

@@ -87,9 +87,18 @@ def single_csv_sink(df: DataFrame, path: str) -> None:
 
 
 def register_catalog_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Register stored Parquet as a catalog table (external, no copy) and read it by name."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    """Register stored Parquet as a catalog table (external, no copy) and read it by name.
+
+    A table of that name stays as it is: it is read if it lies at ``path``, and an error otherwise.
+    """
+    if spark.catalog.tableExists(name):
+        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+        to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        held = to_path(rows[0]["data_type"]).toUri().getPath() if rows else None
+        if held != to_path(path).toUri().getPath():
+            raise ValueError(f"table {name} already exists at {held}")
+    else:
+        spark.catalog.createTable(name, path=path, source="parquet")
     return spark.table(name)
 
 

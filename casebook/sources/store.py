@@ -27,6 +27,7 @@ class _Fs:
     def __init__(self, spark: SparkSession, root: str):
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
+        self._gateway = spark.sparkContext._gateway
         self._path_cls = jvm.org.apache.hadoop.fs.Path
         self.fs = self._path_cls(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -42,17 +43,28 @@ class _Fs:
         return [s.getPath().getName() for s in self.fs.listStatus(self.path(p))]
 
     def create_exclusive(self, p: str, text: str) -> bool:
-        """Create ``p`` holding ``text``; False when it already exists."""
+        """Create ``p`` holding ``text``; False when it already exists.
+
+        The text is written beside it first and then renamed, so a stop leaves no half-written file under ``p``.
+        """
+        if self.exists(p):
+            return False
+        folder, _, name = p.rpartition("/")
+        draft = self.path(f"{folder}/_draft-{name}-{uuid.uuid4().hex}")
+        out = self.fs.create(draft, False)
         try:
-            out = self.fs.create(self.path(p), False)
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        hadoop = self._jvm.org.apache.hadoop.fs
+        files = hadoop.FileContext.getFileContext(self.fs.getUri(), self.fs.getConf())
+        try:
+            files.rename(draft, self.path(p), self._gateway.new_array(getattr(hadoop, "Options$Rename"), 0))
         except Exception as exc:
+            self.fs.delete(draft, False)
             if "exist" in str(exc).lower():
                 return False
             raise
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
         return True
 
     def read_text(self, p: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casebook.functions import rules as R
 from casebook.plans import content as J
-from conftest import assert_same_rows, tables_dir
+from table_checks import assert_same_rows, tables_dir
 
 SCALES = ["sf0.01", "odd"]
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from casebook.operators import enrich as E
 from casebook.plans import enrich as J
-from conftest import assert_same_rows, tables_dir
+from table_checks import assert_same_rows, tables_dir
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -29,8 +29,8 @@ def test_prompts_quote_the_text_and_ask_for_the_shape(spark):
     docs = spark.createDataFrame([("a.pdf", "memo", "body")], "file_name string, document_category string, clipped_text string")
     row = E.render_prompts(docs, "redaction").first()
     assert row["system_prompt"] == E.SYSTEM_PROMPT
-    assert 'FILE NAME: a.pdf\nCATEGORY: memo\n\nTEXT:\n"""\nbody\n"""' in row["user_prompt"]
-    wanted = json.loads(row["user_prompt"].rsplit("these keys:\n", 1)[1])
+    assert "name='a.pdf' filed-as='memo'>\nbody\n</document>" in row["user_prompt"]
+    wanted = json.loads(row["user_prompt"].rsplit("send it back alone:\n", 1)[1])
     assert set(wanted) == {"level", "information_types", "mostly_hides", "limits_interpretation"}
 
 

@@ -12,7 +12,7 @@ from casebook.plans import content, ingest
 from casebook.plans import replies as R
 from casebook.sources import files as io
 from casebook.sources.tables import UNTYPED_DOCUMENT_SCHEMA, read_documents
-from conftest import assert_same_rows, spark_rows, tables_dir
+from table_checks import assert_same_rows, spark_rows, tables_dir
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

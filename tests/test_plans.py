@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from casebook.plans import content, profile, replies
-from conftest import tables_dir
+from table_checks import tables_dir
 
 
 def physical(df) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from casebook.functions.text import parse_int
 from casebook.operators import profiling as P
 from casebook.plans import profile as J
-from conftest import assert_same_rows, tables_dir
+from table_checks import assert_same_rows, tables_dir
 
 SQL_JOBS = [
     "document_count",
@@ -30,16 +30,14 @@ SQL_JOBS = [
     "profile_documents",
 ]
 
-# Eight recorded metadata rows of a profiling run (names replaced, same sort order).
+# Invented rows; the expected figures below are worked out by hand.
 GOLDEN = [
-    ("G1.pdf", "investigation_memo", "50778"),
-    ("G2.pdf", "senate_letter", "14385"),
-    ("G3.pdf", "prosecution_memo", "38741"),
-    ("G4.pdf", "corporate_analysis", "7765"),
-    ("G5.pdf", "investigation_memo", "190432"),
-    ("G6.pdf", "prosecution_memo", "43262"),
-    ("G7.pdf", "assistant_analysis", "30454"),
-    ("G8.pdf", "superseding_prosecution", "51165"),
+    ("P1.pdf", "field_notes", "1000"),
+    ("P2.pdf", "field_notes", "3000"),
+    ("P3.pdf", "exhibit", "500"),
+    ("P4.pdf", "exhibit", "1500"),
+    ("P5.pdf", "order", "8000"),
+    ("P6.pdf", "letter", "2800"),
 ]
 
 
@@ -70,17 +68,17 @@ def _golden(spark):
 
 def test_golden_profile(spark):
     docs = _golden(spark)
-    assert P.document_count(docs).first()[0] == 8
-    assert tuple(P.length_stats(docs).first()) == (7765, 190432, 53372.75)
+    assert P.document_count(docs).first()[0] == 6
+    assert tuple(P.length_stats(docs).first()) == (500, 8000, 2800.0)
     longest = [r["file_name"] for r in P.longest_documents(docs).collect()]
-    assert longest == ["G5.pdf", "G8.pdf", "G1.pdf", "G6.pdf", "G3.pdf", "G7.pdf", "G2.pdf", "G4.pdf"]
+    assert longest == ["P5.pdf", "P2.pdf", "P6.pdf", "P4.pdf", "P1.pdf", "P3.pdf"]
     assert [r["file_name"] for r in P.shortest_documents(docs).collect()] == longest[::-1]
     stats = {r["document_category"]: tuple(r)[1:] for r in P.category_length_stats(docs).collect()}
-    assert stats["investigation_memo"] == (2, 50778, 190432, 120605.0)
-    assert stats["prosecution_memo"] == (2, 38741, 43262, 41001.5)
-    assert stats["corporate_analysis"] == (1, 7765, 7765, 7765.0)
+    assert stats["field_notes"] == (2, 1000, 3000, 2000.0)
+    assert stats["exhibit"] == (2, 500, 1500, 1000.0)
+    assert stats["order"] == (1, 8000, 8000, 8000.0)
     counts = {r[0]: r[1] for r in P.value_counts(docs, "extraction_method").collect()}
-    assert counts == {"pdftotext": 8}
+    assert counts == {"pdftotext": 6}
 
 
 def test_length_parsing_and_half_up_rounding(spark):

@@ -12,7 +12,7 @@ from casebook.functions import rules as R
 from casebook.functions.text import normalise_line_ends, normalise_name, parse_int, strip_unicode
 from casebook.operators import content as C
 from casebook.operators import features as feat
-from conftest import spark_rows, tables_dir
+from table_checks import spark_rows, tables_dir
 
 TERMS = [("■", "glyph"), ("redacted", "word"), ("privileged", "word"), ("confidential", "word")]
 PIECES = ["■", "█", "REDACTED", "redacted", "Privileged", "confidential", "unredacted", "x", " ", "\n", "é", "\x0c"]

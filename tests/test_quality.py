@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from casebook.plans import quality as J
-from conftest import assert_same_rows, spark_rows, tables_dir
+from table_checks import assert_same_rows, spark_rows, tables_dir
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -28,7 +28,7 @@ def test_matches_reference_sql(spark, scale, name):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_distinct_file_estimate_within_five_percent(spark, scale):
-    from conftest import duck_rows
+    from table_checks import duck_rows
 
     exact = dict(
         (d, (r, n))
@@ -46,7 +46,7 @@ def test_distinct_file_estimate_within_five_percent(spark, scale):
 def test_length_quantiles_within_rank_tolerance(spark, scale):
     import math
 
-    from conftest import duck_rows
+    from table_checks import duck_rows
     from casebook.plans import sqlparts as S
 
     values = {}

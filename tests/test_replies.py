@@ -12,7 +12,7 @@ import pytest
 
 from casebook.functions.replies import check_reply
 from casebook.plans import replies as J
-from conftest import duck_rows, spark_rows, tables_dir
+from table_checks import duck_rows, spark_rows, tables_dir
 
 # Wanted keys and value kinds per task, restated independently for the brute force.
 KINDS = {

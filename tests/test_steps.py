@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from casebook.plans import content, steps
-from conftest import assert_same_rows, duck_rows, spark_rows, tables_dir
+from table_checks import assert_same_rows, duck_rows, spark_rows, tables_dir
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
