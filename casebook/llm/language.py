@@ -23,7 +23,7 @@ EPOCHS = 3
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.02
 UNKNOWN = "und"
 # Characters hashed at a time.
-_SPAN = 1_000_000
+_SPAN = 250_000
 _letters: list[np.ndarray] = []
 
 

@@ -18,6 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -27,7 +28,7 @@ MARK = "▁"
 _OWN_MARK = "\ud800"
 _WORD = re.compile(f"{MARK}+[^{MARK}]*")
 # Texts are encoded in pieces of about this many characters.
-PIECE_CHARS = 4_000_000
+PIECE_CHARS = 3_000_000
 # Byte pieces are used only where nothing else covers a character.
 _BYTE_SCORE = -1e12
 
@@ -47,9 +48,10 @@ class Vocabulary:
         #: Every ending of a piece, with the id and score of the piece that it is, if it is one.
         self.endings: dict[str, tuple[int, float] | None] = {self.pieces[i][k:]: None for i in plain for k in range(len(self.pieces[i]))}
         self.endings |= {self.pieces[i]: (i, model.get_score(i)) for i in plain}
-        self.as_bytes = [p.replace(MARK, " ").encode() for p in self.pieces]
+        as_bytes = [p.replace(MARK, " ").encode() for p in self.pieces]
         for value, i in self.bytes.items():
-            self.as_bytes[i] = bytes([value])
+            as_bytes[i] = bytes([value])
+        self.as_bytes = pa.array(as_bytes, pa.binary())
 
     def segment(self, words: list[str]) -> list[list[int]]:
         """The ids of the best segmentation of each word; ``words`` are sorted and distinct."""
@@ -98,10 +100,17 @@ class Vocabulary:
         at = np.repeat((np.cumsum(sizes) - sizes)[words] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
         return ids[at], np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum([len(s) for s in split], dtype=np.int64)])]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of a list of ids: pieces joined, marks turned to spaces, the leading one dropped."""
-        as_bytes = self.as_bytes
-        return b"".join([as_bytes[i] for i in ids]).decode("utf-8", "replace")[1:]
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each list of ids: pieces joined, marks turned to spaces, the leading one dropped."""
+        joined = self.as_bytes.take(lists.flatten())
+        ends = np.frombuffer(joined.buffers()[1], np.int32)[joined.offset : joined.offset + len(joined) + 1]
+        cuts = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]).astype(np.int64)
+        # The pieces already lie in a row; a text is a longer slice of the same bytes.
+        texts = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends[cuts].tobytes()), joined.buffers()[2]])
+        try:
+            return pc.utf8_slice_codeunits(texts.cast(pa.string()), 1)
+        except pa.ArrowInvalid:  # ids that no text has may break a character
+            return pa.array([t.decode("utf-8", "replace")[1:] for t in texts.to_pylist()], pa.string())
 
 
 @cache
@@ -131,8 +140,7 @@ def _decoder(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(model.value)
         for batch in batches:
-            texts = [vocabulary.decode(x.as_py() or []) for x in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["id", "token_ids", "decoded"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, vocabulary.decode(batch.column(1))], ["id", "token_ids", "decoded"])
 
     return run
 

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are hashed in pieces of about this many bytes, which bounds the working arrays.
-PIECE_BYTES = 2_000_000
+PIECE_BYTES = 400_000
 _BASE = 0x9E3779B97F4A7C15 | 5
 _powers: dict[str, np.ndarray] = {}
 
