@@ -296,7 +296,8 @@ def score_override_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     pre-aggregated side), so a file listed many times never multiplies rows.
     """
     scores = read_table(spark, tables_dir, "redaction_scores").select("file_name", "redaction_signal")
-    signals = C.file_signals(read_documents(spark, tables_dir), tb.redaction_terms(spark, tables_dir))
+    scored = read_documents(spark, tables_dir).join(scores.select("file_name"), "file_name", "left_semi")
+    signals = C.file_signals(scored, tb.redaction_terms(spark, tables_dir))
     joined = scores.join(signals, "file_name", "left")
     return joined.select(
         "file_name",

@@ -9,6 +9,7 @@ again when the caller runs further actions.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from casebook.operators import extract as X
 from casebook.operators import ingest as I
 from casebook.operators import profiling as P
+from casebook.operators.quality import MANIFEST_KEY
 from casebook.session import run_dir
 from casebook.sources import files as io
 from casebook.sources.store import BatchCommits, KeyedTable
@@ -45,29 +47,16 @@ def ingest_documents(
     return spark.read.schema(DOCUMENT_SCHEMA).parquet(out)
 
 
-def batch_of(manifest: DataFrame, batches: int) -> DataFrame:
-    """Assigns each manifest row a batch by hashing the whole row (identical rows share a batch)."""
-    return manifest.withColumn(
-        "_batch", F.pmod(F.xxhash64("dataset_id", "file_id", "document_category"), F.lit(batches)).cast("int")
-    )
-
-
-# A batch naming at most this many files filters the raw scan by exact path.
-PATH_FILTER_LIMIT = 10_000
-
+# File names that a batch of the incremental ingest takes, about.
+BATCH_FILES = 50_000
 
-def batch_files(rows: DataFrame, files: DataFrame, raw_folder: str, limit: int = PATH_FILTER_LIMIT) -> DataFrame:
-    """The raw files a batch of manifest rows can name, filtered in the scan when the batch is small.
 
-    A path filter reaches the file source (the binary file source then opens
-    only those files; a stored listing skips row groups by path statistics),
-    so each batch reads its own files rather than the whole folder.
-    """
-    names = [r[0] for r in I.manifest_names(rows).limit(limit + 1).collect()]
-    if len(names) > limit:
-        return files
-    prefix = raw_folder if raw_folder.endswith("/") else raw_folder + "/"
-    return files.where(F.col("path").isin([prefix + name for name in names]))
+def pending_rows(manifest: DataFrame, stored: DataFrame) -> DataFrame:
+    """Distinct manifest rows with ``_copies``: how many of them the stored table does not hold yet."""
+    done = I.counted(stored).select(*[F.col(c).alias(f"_{c}") for c in MANIFEST_KEY], F.col("_copies").alias("_done"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in MANIFEST_KEY]
+    left = F.col("_copies") - F.coalesce("_done", F.lit(0))
+    return I.counted(manifest).join(done, same, "left").select(*MANIFEST_KEY, left.alias("_copies")).where(F.col("_copies") > 0)
 
 
 def incremental_ingest(
@@ -76,40 +65,56 @@ def incremental_ingest(
     files: DataFrame,
     extractor: X.Extractor,
     table_root: str,
-    batches: int = 8,
+    batch_files: int = BATCH_FILES,
     stop_after: int | None = None,
     raw_folder: str = RAW_FOLDER,
     local_prefix: str = LOCAL_PREFIX,
     archive_prefix: str = ARCHIVE_PREFIX,
+    read_files: Callable[[list[str]], DataFrame] | None = None,
 ) -> DataFrame:
-    """Ingest the manifest in hash batches into ``table_root``, resuming after any stop.
+    """Ingest the manifest into ``table_root`` in batches of about ``batch_files`` file names, resuming after any stop.
+
+    Each batch is committed atomically.  The stored rows themselves record which
+    manifest rows are done, so a rerun takes up exactly the others, also when the
+    manifest has grown or the batch size has changed; a batch interrupted while
+    writing leaves only an ignored staging folder.  All rows of a file are in one
+    batch, so a run extracts it once.  ``stop_after`` ends the run after that many commits (to stop a
+    long ingest on purpose).  Returns every committed row.
 
-    Each batch is committed atomically through the batch log; a rerun skips
-    committed batches, and a batch interrupted while writing leaves only an
-    ignored staging folder.  ``stop_after`` ends the run after that many new
-    commits (to stop a long ingest on purpose).  Returns every committed row.
+    ``read_files`` reads the files at a batch's exact paths, such as ``sources.files.raw_files_at``;
+    without it every batch scans ``files`` for its own.
     """
     store = BatchCommits(spark, table_root, DOCUMENT_SCHEMA)
-    assigned = batch_of(manifest, batches)
-    done = store.committed()
-    new_commits = 0
-    for batch_id in range(batches):
-        if batch_id in done:
-            continue
-        if stop_after is not None and new_commits >= stop_after:
-            break
-        rows = assigned.where(F.col("_batch") == F.lit(batch_id)).drop("_batch")
-        staging = f"{table_root}/_staging/extracted-{batch_id}-{uuid.uuid4().hex}"
-        docs = I.build_documents(
-            rows, batch_files(rows, files, raw_folder), extractor, raw_folder, local_prefix, archive_prefix, staging
-        )
-        if store.commit(batch_id, docs, batches=batches):
-            new_commits += 1
+    pending = pending_rows(manifest, store.read())
+    batches = -(-pending.select("file_id").distinct().count() // batch_files)
+    if not batches:
+        return store.read()
+    listing = I.present_files(files, raw_folder).select("file_name", F.col("path").alias("_path"))
+    batch = F.pmod(F.xxhash64("file_id"), F.lit(batches)).cast("int")
+    todo = f"{table_root}/_staging/pending-{uuid.uuid4().hex}"
+    # Sorted by batch, so that each batch reads only its own row groups.
+    named = pending.withColumns({"_batch": batch, "file_name": F.concat("file_id", F.lit(".pdf"))}).join(listing, "file_name", "left")
+    named.drop("file_name").orderBy("_batch").write.parquet(todo)
+    first = max(store.committed(), default=-1) + 1
+    for i in range(batches if stop_after is None else min(batches, stop_after)):
+        rows = spark.read.parquet(todo).where(F.col("_batch") == i)
+        chosen = files
+        if read_files is not None:
+            paths = [r[0] for r in rows.where(F.col("_path").isNotNull()).select("_path").distinct().collect()]  # a batch's files
+            chosen = read_files(paths) if paths else files.limit(0)
+        staging = f"{table_root}/_staging/extracted-{uuid.uuid4().hex}"
+        rows = rows.drop("_batch", "_path")
+        gated = I.extract_listed(rows, chosen, extractor, raw_folder, staging)
+        if not store.commit(first + i, I.assemble(rows, gated, local_prefix, archive_prefix)):
+            raise RuntimeError(f"another run is ingesting into {table_root}")
     return store.read()
 
 
 def documents_store(spark: SparkSession, root: str, buckets: int = 16, files_per_bucket: int = 1) -> KeyedTable:
-    """The stored document table, bucketed by file name so merges rewrite only the buckets they touch."""
+    """The stored document table, bucketed by file name so merges rewrite only the buckets they touch.
+
+    Fill it with ``load``, which makes the more buckets the more rows there are.
+    """
     return KeyedTable(spark, root, DOCUMENT_SCHEMA, "file_name", buckets, files_per_bucket)
 
 

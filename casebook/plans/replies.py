@@ -148,9 +148,11 @@ def approx_reply_latency_quantiles(spark: SparkSession, tables_dir: str) -> Data
 
 def redaction_signal_vs_assessment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model redaction level per document against the signal counted in its text."""
-    best = R.latest_valid(tb.read_replies(spark, tables_dir), "redaction")
-    levels = best.select("file_name", R.normalised_level(F.col("fields.level")).alias("level"))
-    signals = C.file_signals(tb.read_documents(spark, tables_dir), tb.redaction_terms(spark, tables_dir))
+    replies = tb.read_replies(spark, tables_dir)
+    levels = R.latest_valid(replies, "redaction").select("file_name", R.normalised_level(F.col("fields.level")).alias("level"))
+    asked = replies.where(F.col("task") == F.lit("redaction")).select("file_name").distinct()
+    docs = tb.read_documents(spark, tables_dir).join(asked, "file_name", "left_semi")
+    signals = C.file_signals(docs, tb.redaction_terms(spark, tables_dir))
     joined = levels.join(signals, "file_name")
     return joined.groupBy("level").agg(
         F.count(F.lit(1)).alias("doc_count"), F.avg("computed_signal").alias("avg_signal")

@@ -8,6 +8,7 @@ backslash and trim values, which would split or change such records).
 
 from __future__ import annotations
 
+import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -51,6 +52,11 @@ def raw_file_scan(spark: SparkSession, folder: str, glob: str = "*.pdf") -> Data
     return spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
 
 
+def raw_files_at(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The raw files at exactly these paths; no other file is listed or opened."""
+    return spark.read.format("binaryFile").load([re.sub(r"([\\*?\[\]{}])", r"\\\1", p) for p in paths])
+
+
 def manifest_csv_scan(spark: SparkSession, path: str) -> DataFrame:
     """A manifest kept as headed CSV, read with the fixed three-string schema."""
     from casebook.sources.tables import MANIFEST_SCHEMA

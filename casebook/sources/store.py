@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Rows that a bucket of a newly filled keyed table holds, about.
+ROWS_PER_BUCKET = 10_000
+
 
 class _Fs:
     """The Hadoop file system behind a path (shared storage on a cluster)."""
@@ -168,7 +171,8 @@ class KeyedTable:
     An upsert (one row per key) or a bucket replacement rewrites only the
     buckets it touches and publishes the new bucket folders in one commit-log
     entry, so a merge is atomic and its cost follows the size of the touched
-    buckets, not the whole table.
+    buckets, not the whole table.  The number of buckets is fixed by the first
+    commit and kept in the log; ``buckets`` only matters for a new table.
     """
 
     LOG = "_commits"
@@ -186,18 +190,35 @@ class KeyedTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self.key = key
-        self.buckets = buckets
         self.files_per_bucket = files_per_bucket
         self._fs = _Fs(spark, self.root)
+        self.buckets = self._record().get("count", buckets)
 
     def _entries(self) -> list[int]:
         return sorted(int(n) for n in self._fs.list_names(f"{self.root}/{self.LOG}") if n.isdigit())
 
-    def _current(self) -> dict[str, str]:
+    def _record(self) -> dict:
         entries = self._entries()
-        if not entries:
-            return {}
-        return json.loads(self._fs.read_text(f"{self.root}/{self.LOG}/{entries[-1]:010d}"))["buckets"]
+        return json.loads(self._fs.read_text(f"{self.root}/{self.LOG}/{entries[-1]:010d}")) if entries else {}
+
+    def _current(self) -> dict[str, str]:
+        return self._record().get("buckets", {})
+
+    def _publish(self, changed: dict[str, str]) -> None:
+        record, entries = self._record(), self._entries()
+        if record.get("count", self.buckets) != self.buckets:
+            raise RuntimeError(f"another writer created {self.root} with {record['count']} buckets; open it again")
+        text = json.dumps({"count": self.buckets, "buckets": record.get("buckets", {}) | changed})
+        seq = (entries[-1] + 1) if entries else 1
+        if not self._fs.create_exclusive(f"{self.root}/{self.LOG}/{seq:010d}", text):
+            raise RuntimeError(f"another writer committed version {seq} of {self.root} first")
+
+    def load(self, rows: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
+        """Fill a new table, with at least one bucket for each ``rows_per_bucket`` rows, so that later merges stay small."""
+        if self._entries():
+            raise ValueError(f"{self.root} already holds rows; merge into it instead")
+        self.buckets = max(self.buckets, -(-rows.count() // rows_per_bucket))
+        self.replace_buckets(rows, list(range(self.buckets)))
 
     def bucket_expr(self, key: F.Column | None = None) -> F.Column:
         """The bucket of a key value (the table's key column by default)."""
@@ -222,21 +243,15 @@ class KeyedTable:
         if not touched:
             return
         folder = f"v-{uuid.uuid4().hex}"
-        # No regrouping by bucket: a bucket may hold many copies of a hot key,
-        # so each task writes the rows it has into their bucket folders.
-        tagged = self.bucket_of(rows.select(*self.schema.fieldNames()))
+        # Grouped by bucket to keep files few; Spark splits a group that a hot key makes too large for one task.
+        tagged = self.bucket_of(rows.select(*self.schema.fieldNames())).hint("rebalance", F.col("_bucket"))
         tagged.write.mode("errorifexists").partitionBy("_bucket").parquet(f"{self.root}/{folder}")
-        current = dict(self._current())
-        empty = [b for b in touched if not self._fs.exists(f"{self.root}/{folder}/_bucket={b}")]
+        written = set(self._fs.list_names(f"{self.root}/{folder}"))
+        empty = {b for b in touched if f"_bucket={b}" not in written}
         if empty:
             # A bucket with no rows left gets an empty folder of its own.
             self.spark.createDataFrame([], self.schema).write.mode("errorifexists").parquet(f"{self.root}/{folder}-empty")
-        for b in touched:
-            current[str(b)] = f"{folder}-empty" if b in empty else f"{folder}/_bucket={b}"
-        entries = self._entries()
-        seq = (entries[-1] + 1) if entries else 1
-        if not self._fs.create_exclusive(f"{self.root}/{self.LOG}/{seq:010d}", json.dumps({"buckets": current})):
-            raise RuntimeError(f"another writer committed version {seq} of {self.root} first")
+        self._publish({str(b): f"{folder}-empty" if b in empty else f"{folder}/_bucket={b}" for b in touched})
 
     def upsert(self, updates: DataFrame, reduce) -> None:
         """Merge ``updates`` into the table; ``reduce`` turns old + new rows into one row per key."""
@@ -263,10 +278,4 @@ class KeyedTable:
         tagged_rows.repartition("_bucket", piece).write.mode("errorifexists").partitionBy("_bucket").parquet(
             f"{self.root}/{folder}"
         )
-        current = dict(self._current())
-        for b in touched:
-            current[str(b)] = f"{folder}/_bucket={b}"
-        entries = self._entries()
-        seq = (entries[-1] + 1) if entries else 1
-        if not self._fs.create_exclusive(f"{self.root}/{self.LOG}/{seq:010d}", json.dumps({"buckets": current})):
-            raise RuntimeError(f"another writer committed version {seq} of {self.root} first")
+        self._publish({str(b): f"{folder}/_bucket={b}" for b in touched})

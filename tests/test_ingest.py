@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,20 +51,12 @@ CASES = {
 }
 
 
-def build(spark, manifest_rows, chunk=None):
+def build(spark, manifest_rows, **options):
     files = [(FOLDER + name + ".pdf", T0, len(body), body) for name, body in CASES.items()]
     files.append(("file:/elsewhere/exact.pdf", T0, 300, b"o" * 300))
     manifest = spark.createDataFrame(manifest_rows, MANIFEST_SCHEMA)
     raw = spark.createDataFrame(files, RAW_FILES_SCHEMA)
-    if chunk is not None:
-        original = I.EXPAND_CHUNK
-        I.EXPAND_CHUNK = chunk
-    try:
-        docs = I.build_documents(manifest, raw, make_fake_extractor(), FOLDER, "/local/", "/archive/", tempfile.mkdtemp())
-        return docs.collect()
-    finally:
-        if chunk is not None:
-            I.EXPAND_CHUNK = original
+    return I.build_documents(manifest, raw, make_fake_extractor(), FOLDER, "/local/", "/archive/", tempfile.mkdtemp(), **options).collect()
 
 
 def test_every_outcome(spark):
@@ -95,10 +88,12 @@ def test_every_outcome(spark):
     assert long_row["local_raw_path"] == "/local/long.pdf" and long_row["hdfs_raw_path"] == "/archive/long.pdf"
 
 
-def test_hot_repeated_row_is_expanded_in_chunks(spark):
-    rows = build(spark, [("01", "exact", "memo")] * 25 + [("02", "long", None)], chunk=10)
-    assert sum(1 for r in rows if r["file_id"] == "exact") == 25
-    assert sum(1 for r in rows if r["file_id"] == "long") == 1
+def test_rows_of_a_hot_file_are_split_and_all_come_back(spark):
+    listed = [("01", "exact", "memo")] * 25 + [(str(i), "exact", None) for i in range(30)] + [("02", "long", None)] + [("03", None, "x")] * 12 + [("04", "gone", "x")] * 11
+    rows = build(spark, listed, part_rows=10)
+    assert Counter((r["dataset_id"], r["file_id"], r["document_category"]) for r in rows) == Counter(listed)
+    assert {r["extracted_text"] for r in rows if r["file_id"] == "exact"} == {"y" * 200}
+    assert {r["extracted_text"] for r in rows if r["file_id"] in (None, "gone")} == {"FILE_NOT_FOUND"}
 
 
 def test_versioned_table_is_unchanged_when_a_write_fails(spark):
@@ -128,12 +123,57 @@ def test_incremental_ingest_resumes_without_doubling(spark):
     files = [(FOLDER + name + ".pdf", T0, len(body), body) for name, body in CASES.items()]
     raw = spark.createDataFrame(files, RAW_FILES_SCHEMA)
     root = tempfile.mkdtemp(prefix="incremental-")
-    partial = J.incremental_ingest(spark, manifest, raw, make_fake_extractor(), root, batches=4, stop_after=1).count()
-    assert partial < 8
-    full = J.incremental_ingest(spark, manifest, raw, make_fake_extractor(), root, batches=4)
-    assert full.count() == 8
-    again = J.incremental_ingest(spark, manifest, raw, make_fake_extractor(), root, batches=4)
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, full.collect()))
+    run = lambda rows, **options: J.incremental_ingest(spark, rows, raw, make_fake_extractor(), root, **options)
+    keys = lambda df: Counter((r["dataset_id"], r["file_id"], r["document_category"]) for r in df.collect())
+    assert run(manifest, batch_files=1, stop_after=1).count() < 8
+    # Another batch size takes up the rest, and a finished table stays as it is.
+    assert keys(run(manifest, batch_files=3)) == keys(manifest)
+    assert keys(run(manifest, batch_files=1)) == keys(manifest)
+    grown = manifest.union(spark.createDataFrame([("01", "exact", "memo"), ("02", "blank", None), ("02", None, None)], MANIFEST_SCHEMA))
+    assert keys(run(grown)) == keys(grown)
+
+
+def test_incremental_ingest_extracts_each_listed_file_once(spark):
+    import os
+
+    from casebook.sources import files as io
+
+    folder, calls = tempfile.mkdtemp(prefix="raw-pdfs-"), tempfile.mkdtemp(prefix="calls-")
+    for i in range(20):
+        with open(os.path.join(folder, f"f[{i}] {{a}}*.pdf"), "wb") as handle:
+            handle.write(f"{i:03d}".encode() * 100)
+
+    def make():
+        def noting(content: bytes) -> bytes:
+            tempfile.mkstemp(prefix=content[:3].decode() + "-", dir=calls)
+            return content
+
+        return noting
+
+    manifest = spark.createDataFrame([(d, f"f[{i}] {{a}}*", "memo") for i in range(0, 20, 2) for d in ("01", "02")], MANIFEST_SCHEMA)
+    raw = io.raw_file_scan(spark, folder)
+    docs = J.incremental_ingest(
+        spark, manifest, raw, make(), tempfile.mkdtemp(), batch_files=3, raw_folder="file:" + folder, read_files=lambda paths: io.raw_files_at(spark, paths)
+    )
+    assert docs.where("extraction_success = 1").count() == 20
+    assert sorted(n[:3] for n in os.listdir(calls)) == [f"{i:03d}" for i in range(0, 20, 2)]
+
+
+def test_keyed_table_keeps_its_bucket_count_and_merges_touch_few_buckets(spark):
+    import glob
+    import os
+
+    def rows(ids, text):
+        return spark.createDataFrame([("01", f"{i}", f"{i}.pdf", "/l", "/h", "memo", "pdftotext", 0, 1, 1, text, text) for i in ids], DOCUMENT_SCHEMA)
+
+    root = tempfile.mkdtemp(prefix="store-")
+    J.documents_store(spark, root, buckets=2).load(rows(range(400), "old"), rows_per_bucket=10)
+    table = J.documents_store(spark, root, buckets=8)
+    assert table.buckets == 40 and table.read().count() == 400
+    merged = J.upsert_documents(spark, table, rows([7], "new"))
+    assert Counter(r["extracted_text"] for r in merged.collect()) == {"old": 399, "new": 1}
+    newest = max(glob.glob(os.path.join(root, "v-*")), key=os.path.getmtime)
+    assert spark.read.parquet(newest).count() < 40
 
 
 def test_ingest_from_a_real_folder_with_the_binary_file_source(spark):
