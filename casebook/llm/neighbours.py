@@ -64,7 +64,9 @@ def _spread(own: np.ndarray, near: np.ndarray, product: np.ndarray, vectors: np.
         chosen[:, k] = (near[:, k] >= 0) & (near[:, k] != own) & ~hidden & (chosen.sum(1) < LINKS)
     rank = np.where(chosen, 0, 1) + np.where((near < 0) | (near == own[:, None].ravel()[:, None]), 2, 0)
     order = np.argsort(rank, axis=1, kind="stable")[:, :LINKS]
-    return np.where(np.take_along_axis(rank, order, 1) < 2, np.take_along_axis(near, order, 1), -1)
+    links = np.full((len(near), LINKS), -1)  # also where there are fewer candidates than links
+    links[:, : order.shape[1]] = np.where(np.take_along_axis(rank, order, 1) < 2, np.take_along_axis(near, order, 1), -1)
+    return links
 
 
 def build_level(vectors: np.ndarray) -> np.ndarray:

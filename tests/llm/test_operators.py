@@ -184,3 +184,11 @@ def test_resampling_prefers_texts_like_the_target(spark):
     docs = table(spark, texts).withColumn("is_target", F.col("doc_id").between(len(ODD), len(ODD) + 19))
     chosen = resampling.resample(docs, resampling.log_ratios(docs), 20 / len(texts))
     assert {r["doc_id"] for r in chosen.collect()} == set(range(len(ODD), len(ODD) + 20))
+
+
+def test_graphs_of_every_small_size_find_the_nearest():
+    for size in (1, 2, 5, 23, 24, 65, 70, 600):
+        vectors = np.random.default_rng(size).normal(size=(size, 8)).astype(np.float32)
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        found = neighbours.search_graph(vectors, vectors, neighbours.build_graph(vectors))
+        assert (found[:, 0] == np.arange(size)).mean() >= 0.98
