@@ -359,7 +359,7 @@ def export_chart_data(
     spark: SparkSession,
     tables_dir: str,
     out_dir: str | None = None,
-    catalog_name: str = "casebook_documents",
+    catalog_name: str | None = None,
 ) -> DataFrame:
     """Chart table of file, category, integer length and redaction signal, exported as one headed CSV.
 
@@ -369,9 +369,10 @@ def export_chart_data(
     override table is joined as the small side (Spark broadcasts it from its
     file-size statistics when it is small, and sort-merges otherwise).
     """
-    from casebook.sources.files import register_catalog_table, single_csv_sink
+    from casebook.sources.files import documents_table_name, register_catalog_table, single_csv_sink
 
-    docs = register_catalog_table(spark, catalog_name, tb.table_path(tables_dir, "extracted_docs"))
+    path = tb.table_path(tables_dir, "extracted_docs")
+    docs = register_catalog_table(spark, catalog_name or documents_table_name(path), path)
     scores = read_table(spark, tables_dir, "redaction_scores").select("file_name", F.col("redaction_signal").alias("_score"))
     chart = (
         feat.with_length(docs.select("file_name", "document_category", "text_length_chars"))

@@ -41,6 +41,18 @@ def parse_relationship_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def parse_relationship_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per typed entity of every valid relationship-map reply, also those that no edge names."""
+    entities = R.explode_valid(tb.read_replies(spark, tables_dir), "relationships", "entities", "entity_index", None, ["reply_id", "file_name"])
+    return entities.select(
+        "reply_id",
+        "file_name",
+        F.col("entity_index").cast("int").alias("entity_index"),
+        F.col("_item.name").alias("name"),
+        F.col("_item.type").alias("type"),
+    )
+
+
 def parse_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per core claim of every valid findings reply, with orientation and significance."""
     claims = R.explode_valid(tb.read_replies(spark, tables_dir), "findings", "claims", "claim_index", "claim", ["reply_id", "file_name"])

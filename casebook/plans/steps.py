@@ -135,9 +135,11 @@ def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 PARQUET_SCAN_SQL = "SELECT * FROM extracted_docs"
 
 
-def catalog_table_scan(spark: SparkSession, tables_dir: str, name: str = "casebook_documents") -> DataFrame:
+def catalog_table_scan(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
     """The document table registered in the catalog over its Parquet files (no copy) and read by name."""
-    io.register_catalog_table(spark, name, tb.table_path(tables_dir, "extracted_docs"))
+    path = tb.table_path(tables_dir, "extracted_docs")
+    name = name or io.documents_table_name(path)
+    io.register_catalog_table(spark, name, path)
     return io.catalog_table_scan(spark, name)
 
 

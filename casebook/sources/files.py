@@ -8,6 +8,7 @@ backslash and trim values, which would split or change such records).
 
 from __future__ import annotations
 
+import hashlib
 import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -92,6 +93,11 @@ def single_csv_sink(df: DataFrame, path: str) -> None:
     df.repartition(1).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
+def documents_table_name(path: str) -> str:
+    """The catalog name of the document table stored at ``path``; each path has its own."""
+    return f"casebook_documents_{hashlib.sha256(path.encode()).hexdigest()[:12]}"
+
+
 def register_catalog_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Register stored Parquet as a catalog table (external, no copy) and read it by name.
 

@@ -51,6 +51,15 @@ def test_reply_reports_shuffle_no_reply_text(spark):
     assert all("response_text" not in block for block in exchanges)
 
 
+def test_audits_of_a_few_files_count_no_other_text(spark):
+    for job in (content.score_override_audit, replies.redaction_signal_vs_assessment):
+        plan = job(spark, tables_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+        lines = plan.splitlines()
+        semi = next(i for i, line in enumerate(lines) if "Join LeftSemi" in line)
+        # The plan lists parents first: the texts are filtered below the counting.
+        assert any("computed_signal" in line for line in lines[:semi]) and not any("computed_signal" in line for line in lines[semi:]), job.__name__
+
+
 def test_dictionary_presence_avoids_regular_expressions_for_literals(spark):
     plan = physical(content.entity_cooccurrence(spark, tables_dir("sf0.01")))
     assert "Contains" in plan

@@ -495,3 +495,21 @@ def test_names_vs_dictionary_without_entities_of_the_kind(spark):
     out = R.organizations_vs_dictionary(latest, docs, [("quint", "quint", "person")])
     assert out.columns == ["entity", "docs_compared", "both_count", "dictionary_only_count", "model_only_count", "agreement"]
     assert out.collect() == []
+
+
+def test_typed_entities_of_valid_maps_only(spark):
+    import datetime as dt
+    import json
+    import tempfile
+
+    from casebook.streaming.replies import REPLY_SCHEMA
+
+    # Made-up replies: a valid one delivered twice, one without entities, one with a wrong key and one that failed.
+    t = dt.datetime(2025, 1, 1)
+    full = {"entities": [{"name": " Ann ", "type": "person"}, {"name": " Ann ", "type": "person"}, {"name": "Firm", "type": ""}], "edges": [], "key_relationships": []}
+    texts = [(1, full, None), (1, full, None), (2, full | {"entities": []}, None), (3, full | {"more": 1}, None), (4, full, "timeout")]
+    rows = [(i, None, "memo", "relationships", "m", t, t, json.dumps(x), e) for i, x, e in texts]
+    folder = tempfile.mkdtemp(prefix="maps-")
+    spark.createDataFrame(rows, REPLY_SCHEMA).write.parquet(f"{folder}/model_replies.parquet")
+    got = sorted(map(tuple, J.parse_relationship_entities(spark, folder).collect()))
+    assert got == [(1, None, 0, " Ann ", "person"), (1, None, 1, " Ann ", "person"), (1, None, 2, "Firm", "")]
