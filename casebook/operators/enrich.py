@@ -9,6 +9,8 @@
   credentials are read on the executor, never carried in a column), and a
   failure becomes the row's ``error``.  Calls are side effects in a lazy
   plan: jobs write the replies out once and parse the stored copy.
+* :func:`ask_about_whole_texts` sends long texts in pieces that a request can
+  hold and has the model merge its answers, so no part of a text is left out.
 * :func:`synthesize` reduces many summaries to one synthesis in levels of
   bounded, deterministically ordered groups.
 """
@@ -18,13 +20,14 @@ from __future__ import annotations
 import datetime as dt
 import json
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from casebook.functions.replies import TASK_SHAPES
+from casebook.functions.replies import TASK_SHAPES, VALID, reply_error, reply_state
 from casebook.functions.text import clip, flag_is_one
 from casebook.operators.graph import dense_ids
 
@@ -32,6 +35,9 @@ Client = Callable[[str, str], str]
 ClientFactory = Callable[[], Client]
 
 MAX_CHARS = 2000
+# The most characters of a text in one request, and the most answers merged by one.
+PIECE_CHARS = 12_000
+MERGED_ANSWERS = 10
 
 SYSTEM_PROMPT = (
     "You catalogue case files. Base every field on the pages shown, leave out what they do not say, "
@@ -93,6 +99,22 @@ def render_prompts(clipped: DataFrame, task: str) -> DataFrame:
     )
 
 
+def split_documents(docs: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFrame:
+    """The text of every successfully extracted row in pieces of at most ``piece_chars`` code points.
+
+    Returns ``document`` (a number for the row), ``piece`` (from 0), ``pieces``,
+    ``file_name``, ``document_category`` and ``clipped_text``.  The pieces joined are
+    the text; cuts are made before white space where there is any.  An empty or null text is one empty piece.
+    """
+    whole = clip_documents(docs, None).withColumn("document", F.monotonically_increasing_id())
+    cut = F.lit(rf"(?s).{{1,{piece_chars}}}(?=\s|\z)|.{{1,{piece_chars}}}")
+    found = F.when(F.length("clipped_text") > 0, F.regexp_extract_all("clipped_text", cut, F.lit(0))).otherwise(F.array(F.lit("")))
+    parts = whole.select("document", "file_name", "document_category", found.alias("_found"))
+    return parts.select(
+        "document", "file_name", "document_category", F.size("_found").alias("pieces"), F.posexplode("_found").alias("piece", "clipped_text")
+    )
+
+
 INFERENCE_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -107,7 +129,7 @@ INFERENCE_SCHEMA = T.StructType(
 )
 
 
-def _call_model(client_factory: ClientFactory, model: str):
+def _call_model(client_factory: ClientFactory, model: str, keep: tuple[str, ...]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = None
         for batch in batches:
@@ -131,20 +153,83 @@ def _call_model(client_factory: ClientFactory, model: str):
                 out["received_at"].append(dt.datetime.now(dt.timezone.utc))
                 out["response_text"].append(text)
                 out["error"].append(error)
-            yield pd.DataFrame(out)
+            yield pd.DataFrame(out | {name: batch[name].to_numpy() for name in keep})
 
     return run
 
 
-def model_inference(prompts: DataFrame, client_factory: ClientFactory, model: str, max_parallel: int | None = None) -> DataFrame:
+def model_inference(
+    prompts: DataFrame, client_factory: ClientFactory, model: str, max_parallel: int | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """One request per row, sent from the executors; failures become per-row errors.
 
     ``max_parallel`` bounds concurrent requests by the number of partitions.
+    The columns in ``keep`` follow the reply's own.
     """
-    chosen = prompts.select("file_name", "document_category", "task", "system_prompt", "user_prompt")
+    chosen = prompts.select("file_name", "document_category", "task", "system_prompt", "user_prompt", *keep)
     if max_parallel:
         chosen = chosen.repartition(max_parallel)
-    return chosen.mapInPandas(_call_model(client_factory, model), INFERENCE_SCHEMA)
+    schema = T.StructType(INFERENCE_SCHEMA.fields + [prompts.schema[name] for name in keep])
+    return chosen.mapInPandas(_call_model(client_factory, model, keep), schema)
+
+
+def _merge_prompts(answers: DataFrame, task: str) -> DataFrame:
+    """One request for each group of a document's consecutive answers."""
+    groups = answers.groupBy("document", F.floor(F.col("piece") / MERGED_ANSWERS).cast("int").alias("piece")).agg(
+        F.first("file_name").alias("file_name"),
+        F.first("document_category").alias("document_category"),
+        F.ceil(F.first("pieces") / MERGED_ANSWERS).cast("int").alias("pieces"),
+        F.sort_array(F.collect_list(F.struct("piece", "response_text"))).alias("_answers"),
+    )
+    user = F.concat(
+        F.lit("These answers describe consecutive parts of one file.\n<answers>\n["),
+        F.array_join("_answers.response_text", ",\n"),
+        F.lit("]\n</answers>\n\nMerge them into one answer for the whole file that leaves out nothing of weight.\n"),
+        F.lit(TASK_INSTRUCTIONS[task] + "\n" + wanted_shape(task)),
+    )
+    return groups.withColumns({"task": F.lit(task), "system_prompt": F.lit(SYSTEM_PROMPT), "user_prompt": user}).drop("_answers")
+
+
+def ask_about_whole_texts(
+    docs: DataFrame,
+    task: str,
+    client_factory: ClientFactory,
+    model: str,
+    work_root: str,
+    max_parallel: int | None = None,
+    piece_chars: int = PIECE_CHARS,
+) -> DataFrame:
+    """One reply for every successfully extracted row, drawn from its whole text.
+
+    Each piece of a text is one request.  The answers for a text of several
+    pieces are merged by further requests, level by level, until one is left.
+    Where one of them fails or is not of the wanted shape, the row gets an error that
+    names it instead of an answer that lacks a part.  Replies are stored once per level below ``work_root``.
+    """
+    spark, keep = docs.sparkSession, ("document", "piece", "pieces")
+    part = F.format_string("This is part %d of %d of the file.\n", F.col("piece") + 1, F.col("pieces"))
+    asked = render_prompts(split_documents(docs, piece_chars), task)
+    asked = asked.withColumn("user_prompt", F.when(F.col("pieces") > 1, F.concat(part, "user_prompt")).otherwise(F.col("user_prompt")))
+    if not max_parallel:
+        asked = asked.repartition("document", "piece")  # the pieces of a long text are asked about side by side
+    columns, done, level = INFERENCE_SCHEMA.fieldNames(), [], 0
+    while True:
+        target = f"{work_root}/level-{level:02d}"
+        model_inference(asked, client_factory, model, max_parallel, keep).write.parquet(target)
+        stored = spark.read.parquet(target)
+        done.append(stored.where("pieces = 1").select(columns))
+        state = reply_state(F.col("task"), F.col("response_text"), F.col("error"))
+        answers = stored.where("pieces > 1").withColumn("_state", state)
+        if answers.isEmpty():
+            return reduce(DataFrame.unionByName, done)
+        problem = F.concat(
+            F.format_string("answer %d of %d: ", F.col("piece") + 1, F.col("pieces")), reply_error(F.col("_state"), F.col("error"))
+        )
+        failed = answers.where(F.col("_state") != VALID).withColumns({"response_text": F.lit(None).cast("string"), "error": problem})
+        first = failed.groupBy("document").agg(F.min_by(F.struct(*columns), "piece").alias("_first"))
+        done.append(first.select("_first.*"))
+        asked = _merge_prompts(answers.join(first.select("document"), "document", "left_anti"), task)
+        level += 1
 
 
 def with_reply_ids(replies: DataFrame) -> DataFrame:
@@ -193,14 +278,15 @@ def synthesize(
             prompts.select("file_name", "inputs"), "file_name"
         )
         target = f"{work_root}/level-{level:02d}"
-        replies.withColumn("level", F.lit(level)).write.mode("overwrite").parquet(target)
+        replies.withColumn("level", F.lit(level)).write.parquet(target)
         stored = spark.read.parquet(target)
         if stored.limit(2).count() <= 1:
             return stored
-        # The items of a failed group go on to the next level as they are.
-        failed = stored.where("response_text is null").select(F.col("file_name").cast("long").alias("group"))
+        # The items of a group without a valid reply go on to the next level as they are.
+        valid = reply_state(F.col("task"), F.col("response_text"), F.col("error")) == VALID
+        failed = stored.where(~valid).select(F.col("file_name").cast("long").alias("group"))
         again = numbered.withColumn("group", (F.col("rank") / F.lit(fan_in)).cast("long")).join(failed, "group", "left_semi")
-        current = stored.where("response_text is not null").select(F.col("file_name").alias("key"), F.col("response_text").alias("text")).union(
+        current = stored.where(valid).select(F.col("file_name").alias("key"), F.col("response_text").alias("text")).union(
             again.select("key", "text")
         )
     raise RuntimeError(f"synthesis did not reduce to one reply in {max_levels} levels")

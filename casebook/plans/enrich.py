@@ -1,6 +1,6 @@
 """Enrichment jobs: ask a language model about every successfully extracted document.
 
-Each job clips the texts, renders prompts, calls the model from the
+Each job renders prompts, long texts in several pieces, calls the model from the
 executors, stores the raw replies once (calls are never repeated by later
 actions) and parses the stored copy with the same strict checks as the
 stored-reply jobs.  The client factory and model name are parameters.
@@ -44,14 +44,17 @@ def ask_model(
     max_parallel: int | None = None,
     max_chars: int | None = None,
 ) -> DataFrame:
-    """One request for every document, stored once and read back with reply ids.
+    """One reply for every document, stored once and read back with reply ids.
 
-    The model sees the whole text, or its first ``max_chars`` characters.
+    The model sees the whole text, in pieces if it is long, or in one request
+    its first ``max_chars`` characters.  ``replies_dir`` must not exist yet.
     """
-    prompts = E.render_prompts(E.clip_documents(docs, max_chars), task)
-    replies = E.with_reply_ids(E.model_inference(prompts, client_factory, model, max_parallel))
+    if max_chars is None:
+        replies = E.ask_about_whole_texts(docs, task, client_factory, model, run_dir(spark, f"pieces_{task}"), max_parallel)
+    else:
+        replies = E.model_inference(E.render_prompts(E.clip_documents(docs, max_chars), task), client_factory, model, max_parallel)
     target = replies_dir or run_dir(spark, f"replies_{task}")
-    replies.write.mode("overwrite").parquet(target)
+    E.with_reply_ids(replies).write.parquet(target)
     return spark.read.parquet(target)
 
 

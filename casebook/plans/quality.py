@@ -30,7 +30,7 @@ def validate_manifest(
     """Manifest rows with problems; the flagged rows are also written to a quarantine table."""
     problems = Q.manifest_problems(tb.read_manifest(spark, tables_dir), tb.read_raw_files(spark, tables_dir), raw_folder)
     target = quarantine_dir or run_dir(spark, "manifest_quarantine")
-    problems.write.mode("overwrite").parquet(target)
+    problems.write.parquet(target)
     return spark.read.parquet(target)
 
 
@@ -53,7 +53,7 @@ def document_table_checks(spark: SparkSession, tables_dir: str, quarantine_dir:
     """
     flagged = Q.document_problems(tb.read_documents(spark, tables_dir)).where(F.size("problems") > 0)
     target = quarantine_dir or run_dir(spark, "document_quarantine")
-    flagged.write.mode("overwrite").parquet(target)
+    flagged.write.parquet(target)
     return Q.document_problem_counts(spark.read.parquet(target))
 
 

@@ -67,7 +67,7 @@ def manifest_csv_scan(spark: SparkSession, path: str) -> DataFrame:
 
 def documents_csv_sink(docs: DataFrame, path: str) -> None:
     """Write the document table as headed UTF-8 CSV with doubled quotes; replaces the folder."""
-    docs.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    docs.write.options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def documents_csv_scan(spark: SparkSession, path: str, schema: T.StructType = UNTYPED_DOCUMENT_SCHEMA) -> DataFrame:
@@ -77,7 +77,7 @@ def documents_csv_scan(spark: SparkSession, path: str, schema: T.StructType = UN
 
 def parquet_sink(df: DataFrame, path: str) -> None:
     """Replace the Parquet copy at ``path``."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
 
 
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
@@ -90,7 +90,7 @@ def single_csv_sink(df: DataFrame, path: str) -> None:
     ``repartition(1)`` keeps the upstream stage parallel and funnels only the
     final rows into the one writing task.
     """
-    df.repartition(1).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    df.repartition(1).write.options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def documents_table_name(path: str) -> str:
@@ -120,7 +120,7 @@ def catalog_table_scan(spark: SparkSession, name: str) -> DataFrame:
 
 def write_summaries_jsonl(records: DataFrame, path: str) -> None:
     """JSON Lines of ``file_name, document_category, summary``; null fields are written, not dropped."""
-    records.write.mode("overwrite").option("ignoreNullFields", "false").option("encoding", "UTF-8").json(path)
+    records.write.option("ignoreNullFields", "false").option("encoding", "UTF-8").json(path)
 
 
 def read_summaries_jsonl(spark: SparkSession, path: str) -> DataFrame:
@@ -137,7 +137,7 @@ def write_tables(tables: dict[str, DataFrame], target: str, max_parallel: int =
 
     def write(item: tuple[str, DataFrame]) -> None:
         name, df = item
-        df.write.mode("overwrite").parquet(f"{target}/{name}")
+        df.write.parquet(f"{target}/{name}")
 
     with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(tables)))) as pool:
         list(pool.map(write, tables.items()))

@@ -42,7 +42,7 @@ def test_csv_round_trip_of_awkward_values(spark):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_chart_export_is_one_headed_csv(spark, scale):
-    out = tempfile.mkdtemp(prefix="chart-")
+    out = tempfile.mkdtemp(prefix="chart-") + "/out"
     chart = content.export_chart_data(spark, tables_dir(scale), out_dir=out)
     assert_same_rows(chart, content.EXPORT_CHART_DATA_SQL, scale)
     parts = glob.glob(os.path.join(out, "*.csv"))
@@ -54,7 +54,7 @@ def test_chart_export_is_one_headed_csv(spark, scale):
 
 
 def test_jsonl_keeps_null_fields(spark):
-    out = tempfile.mkdtemp(prefix="jsonl-")
+    out = tempfile.mkdtemp(prefix="jsonl-") + "/out"
     records = R.write_summaries_jsonl_job(spark, tables_dir("odd"), out_dir=out)
     assert records.count() > 0
     with open(sorted(glob.glob(os.path.join(out, "*.json")))[0], encoding="utf-8") as handle:
