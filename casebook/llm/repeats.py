@@ -213,7 +213,8 @@ def _run_answers(row: dict, keys, buckets: int) -> np.ndarray:
     marks, _, index, named, many = keys
     answers = np.zeros(len(marks), np.uint8)
     answers[named] = _answers(row["runs"], marks[named], buckets)
-    answers[many] = SOME
+    # What is known to be repeated stays so; an offer must stand, as the other blocks rely on it.
+    answers[many & (answers == 0)] = SOME
     return answers[index]
 
 

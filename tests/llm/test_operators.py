@@ -85,6 +85,17 @@ def test_repeated_strings_are_removed_as_by_brute_force(spark):
     assert repeats.remove_repeats(table(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("turned", [False, True])
+def test_repeats_are_found_between_blocks_that_share_a_heading(spark, turned):
+    plain = lambda i: prose(i).replace("ä", "")
+    texts = [[plain(1)[:180] + plain(i)[:30] for i in own] for own in ([10, 11, 12, 13], [10], [11], [12], [13], [14])]
+    # Each partition has blocks of its own.
+    parts = spark.sparkContext.parallelize(texts[::-1] if turned else texts, len(texts))
+    rows = parts.flatMap(lambda own: [(t, t) for t in own]).toDF("doc_id string, text string")
+    kept = {(r["doc_id"], bytes(r["kept"]).decode()) for r in repeats.remove_repeats(rows).collect()}
+    assert kept == {(t, "") for t in texts[0]} | {(texts[5][0], texts[5][0])}
+
+
 def test_token_ids_give_every_text_back(spark):
     texts = ODD + [prose(1), " a  b\n\nc ", "the the theatre"]
     got = {r["doc_id"]: r for r in subwords.decode(subwords.encode(table(spark, texts))).collect()}
