@@ -7,6 +7,10 @@ minimum of its two tiles' signatures, and a class's tiles are the minima of the
 tiles of the class below, so every shingle is hashed once for all classes.
 Windows that agree with an item in some coordinates name a candidate, which is
 then confirmed on the exact share of the item's shingles that the document holds.
+
+An item of few shingles is too small a part of any window for that.  It is looked
+up by some of its shingles themselves: so many that no document can lack them all
+and still hold the item.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from casebook.llm.minhash import _slices, places, signature
 from casebook.llm.words import pieces, shingles
 
 COORDINATES = 64
-# Shingles in a tile of the smallest class.
+# Shingles in a tile of the smallest class; items with no more are looked up by their shingles.
 TILE = 16
 # Coordinates in which a window and an item must agree.  A window holding 80 % of an item agrees in 12 on average.
 AGREE = 2
@@ -32,9 +36,9 @@ _FLAGS = 1 << 22
 
 
 class _Items:
-    """The items of one block with their signatures by size class."""
+    """The items of one block: the short ones by their rarest shingles, the others with their signatures by size class."""
 
-    def __init__(self, ids: list, texts: list[str | None], words: int):
+    def __init__(self, ids: list, texts: list[str | None], words: int, percent: int):
         self.ids, self.sets = [], []
         for piece in pieces(pa.array(texts, pa.string())):
             hashes, offsets = shingles(piece, words)
@@ -44,15 +48,43 @@ class _Items:
                     self.ids.append(ids[piece.first + i])
                     self.sets.append(np.unique(hashes[offsets[i] : offsets[i + 1]]))
         sizes = np.array([len(s) for s in self.sets], np.int64)
+        self.short = self._rarest(np.flatnonzero(sizes <= TILE), percent)
         classes = np.ceil(np.log2(np.maximum(sizes, TILE) / TILE)).astype(np.int64)
         self.classes = {}
-        for c in np.unique(classes):
+        for c in np.unique(classes[classes > 0]):
             own = np.flatnonzero(classes == c)
             keys = coordinate_keys(np.array([signature(self.sets[i], COORDINATES) for i in own])).ravel()
-            order = np.argsort(keys, kind="stable")
-            flags = np.zeros(_FLAGS, bool)
-            flags[keys % _FLAGS] = True
-            self.classes[int(c)] = keys[order], np.repeat(own, COORDINATES)[order], flags
+            self.classes[int(c)] = _index(keys, np.repeat(own, COORDINATES))
+
+    def _rarest(self, own: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An index of the shingles that fewest of the items ``own`` have, one more of each item than a document may lack."""
+        values, at, counts = np.unique(
+            np.concatenate([np.zeros(0, np.uint64), *(self.sets[i] for i in own)]), return_inverse=True, return_counts=True
+        )
+        keys, owners, begin = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+        for i in own:
+            size = len(self.sets[i])
+            mine = at[begin : begin + size]
+            begin += size
+            chosen = mine[np.argsort(counts[mine], kind="stable")[: size * (100 - percent) // 100 + 1]]
+            keys.append(values[chosen])
+            owners.append(np.full(len(chosen), i))
+        return _index(np.concatenate(keys), np.concatenate(owners))
+
+
+def _index(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys in order, their owners, and flags that tell most other keys at once."""
+    order = np.argsort(keys, kind="stable")
+    flags = np.zeros(_FLAGS, bool)
+    flags[keys % _FLAGS] = True
+    return keys[order], owners[order], flags
+
+
+def _owners(asked: np.ndarray, keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many owners each asked key has, and those of all in a row."""
+    low, high = np.searchsorted(keys, asked, "left"), np.searchsorted(keys, asked, "right")
+    n = high - low
+    return n, owners[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
 
 
 def coordinate_keys(signatures: np.ndarray) -> np.ndarray:
@@ -90,18 +122,19 @@ def find_items(texts: pa.Array, items: _Items, words: int, percent: int) -> Iter
         hashes, offsets = shingles(piece, words)
         counts = np.diff(offsets)
         tiles, many = _tiles(hashes, counts)
-        found = set()
+        keys, owners, flags = items.short
+        likely = np.flatnonzero(flags[hashes % _FLAGS])
+        n, item = _owners(hashes[likely], keys, owners)
+        text = np.repeat(np.searchsorted(offsets, likely, "right") - 1, n)
+        found = {divmod(int(p), len(items.ids)) for p in np.unique(text * len(items.ids) + item)}
         for level in range(max(items.classes, default=-1) + 1):
             if level in items.classes:
                 keys, owners, flags = items.classes[level]
                 windows, text, _ = _pairs(tiles, many, 1)
                 seen = coordinate_keys(windows)
                 likely = np.flatnonzero(np.count_nonzero(flags[seen % _FLAGS], axis=1) >= AGREE)
-                asked = seen[likely].ravel()
-                low, high = np.searchsorted(keys, asked, "left"), np.searchsorted(keys, asked, "right")
-                n = high - low
+                n, item = _owners(seen[likely].ravel(), keys, owners)
                 window = np.repeat(np.repeat(likely, COORDINATES), n)
-                item = owners[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
                 pairs, agree = np.unique(window * len(items.ids) + item, return_counts=True)
                 for p in pairs[agree >= AGREE]:
                     found.add((int(text[p // len(items.ids)]), int(p % len(items.ids))))
@@ -163,7 +196,7 @@ def _item_blocks(known: DataFrame) -> Iterator:
 
 def _clean(shared_items, words: int, percent: int, text_col: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = _Items(*shared_items.value, words)
+        items = _Items(*shared_items.value, words, percent)
         for batch in batches:
             keep = np.ones(batch.num_rows, bool)
             keep[[row for row, _, _ in find_items(batch.column(batch.schema.get_field_index(text_col)), items, words, percent)]] = False
@@ -174,7 +207,7 @@ def _clean(shared_items, words: int, percent: int, text_col: str):
 
 def _search(shared_items, words: int, percent: int, id_col: str, item_id_col: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = _Items(*shared_items.value, words)
+        items = _Items(*shared_items.value, words, percent)
         item_type = pa.array(shared_items.value[0]).type if shared_items.value[0] else pa.null()
         for batch in batches:
             hits = list(find_items(batch.column(1), items, words, percent))

@@ -11,6 +11,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +86,15 @@ def test_repeated_strings_are_removed_as_by_brute_force(spark):
     assert repeats.remove_repeats(table(spark, [])).count() == 0
 
 
+def test_no_short_item_is_missed():
+    items = [prose(1000 + i, 5 + i % 16, 5000) for i in range(400)]
+    # Nine words make five shingles, of which four are left without the last word.
+    asked = [i.rsplit(" ", 1)[0] if i.count(" ") == 8 else i for i in items]
+    docs = [f"{prose(i, 60, 5000)} {item} {prose(i + 500, 60, 5000)}" for i, item in enumerate(asked)]
+    known = contamination._Items(list(range(400)), items, 5, 80)
+    assert {(row, item) for row, item, _ in contamination.find_items(pa.array(docs), known, 5, 80)} == {(i, i) for i in range(400)}
+
+
 @pytest.mark.parametrize("turned", [False, True])
 def test_repeats_are_found_between_blocks_that_share_a_heading(spark, turned):
     plain = lambda i: prose(i).replace("ä", "")
