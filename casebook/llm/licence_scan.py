@@ -12,14 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Spellings that count as the same.
-SPELLINGS = {"licence": "license", "licenced": "licensed", "sub-license": "sublicense", "non-infringement": "noninfringement", "whilst": "while", "favour": "favor", "organisation": "organization", "and/or": "and or"}
+SPELLINGS = {"licence": "license", "licenced": "licensed", "sub-license": "sublicense", "non-infringement": "noninfringement", "whilst": "while", "favour": "favor", "organisation": "organization", "and/or": "and or", "https": "http"}
+# Lines that name the owner; in a broken line of the licence itself, the word goes on as one of these.
+_OWNER = (
+    r"(?m)^[^\p{L}\n]*(copyright(?!s|[,.;]|\s+(notices?|holders?|owners?|licen[cs]es?|laws?|interests?|and|or|in|to)\b)|\(c\)|©)[^\n]*$|\ball rights reserved\b"
+)
 # Words one of which stands in every licence; other texts are not digested.
 _HINT = r"(?i)licen[cs]|permission|redistribution"
 
 
 def canonical(text: Column) -> Column:
     """Lower case, without copyright lines and punctuation, in one spelling, with single spaces."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(copyright|\(c\)|©)[^\n]*$", " ")
+    text = F.regexp_replace(F.lower(text), _OWNER, " ")
     for other, usual in SPELLINGS.items():
         text = F.regexp_replace(text, rf"\b{other}\b", usual)
     return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
@@ -31,7 +35,7 @@ def digest(text: Column) -> Column:
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """``licence, text`` of the texts that come with the library."""
-    rows = json.loads(files("casebook.llm").joinpath("licences.json").read_text())
+    rows = json.loads(files("casebook.llm").joinpath("licences.json").read_text("utf-8"))
     return spark.createDataFrame([(r["licence"], r["text"]) for r in rows], "licence string, text string")
 
 

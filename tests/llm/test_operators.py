@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -200,6 +201,25 @@ def test_licences_whole_and_on_a_line(spark):
     assert {(r["doc_id"], r["licence"], r["whole"]) for r in found} == {(len(ODD), "MIT", True), (len(ODD) + 1, "MIT", False)}
 
 
+def test_every_common_licence_is_found_whole(spark):
+    known = licence_scan.known_licences(spark)
+    starts = {
+        "Apache-2.0": "Apache License Version 2.0, January 2004", "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2,", "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3,",
+        "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1,", "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3,",
+        "MPL-2.0": "Mozilla Public License Version 2.0", "CC0-1.0": "Creative Commons Legal Code CC0 1.0", "BSD-3-Clause": "BSD 3-Clause License Copyright",
+        "BSD-2-Clause": "BSD 2-Clause License Copyright", "MIT": "MIT License Copyright", "ISC": "ISC License Copyright",
+    }
+    rows = [(r["licence"], r["text"]) for r in known.collect()]
+    texts = [next(t for name, t in rows if name == licence and " ".join(t.split()).startswith(start)) for licence, start in starts.items()]
+    # Short licences come with lines of any length below that of the owner.
+    texts += ["\n\n".join(p if p.startswith("Copyright") else textwrap.fill(p, width) for p in t.split("\n\n")) for t in texts[-4:] for width in (50, 66, 79)]
+    found = {(r["doc_id"], r["licence"]) for r in licence_scan.find_licences(table(spark, texts), known).where("whole").collect()}
+    names = list(starts)
+    assert found == set(enumerate(names + [n for n in names[-4:] for _ in range(3)]))
+    digests = known.select("licence", licence_scan.digest(F.col("text")).alias("digest"))
+    assert digests.groupBy("digest").agg(F.count_distinct("licence").alias("n")).where("n > 1").count() == 0
+
+
 def test_resampling_prefers_texts_like_the_target(spark):
     texts = ODD + ["good fine words here " * 90] * 20 + ["bad poor junk there " * 90] * 20
     docs = table(spark, texts).withColumn("is_target", F.col("doc_id").between(len(ODD), len(ODD) + 19))
