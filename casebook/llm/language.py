@@ -124,7 +124,8 @@ def fit(labelled: DataFrame) -> dict | None:
     It learns as many languages as ``lang`` has values; the weights and counts, of a fixed size for each, pass the driver.
     """
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    # Copies of a text are drawn together and learned once, so they count once.
+    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not sizes:
         return None
     languages = sorted(sizes)

@@ -177,6 +177,14 @@ def test_languages_are_learned(spark):
     assert {r["lang_pred"] for r in language.identify_languages(docs, None).collect()} == {"und"}
 
 
+def test_a_language_with_many_copies_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "PER_LANGUAGE", 30)
+    rows = [(" ".join(random.Random(i).choices("der die und nicht".split(), k=30)), "aa") for i in range(20)] * 300
+    rows += [(" ".join(random.Random(i).choices("the of and with".split(), k=30)), "bb") for i in range(20)]
+    model = language.fit(spark.createDataFrame(rows, "text string, lang string"))
+    assert language.predict(pa.array(["und nicht der", "with the and"]), model)[0] == ["aa", "bb"]
+
+
 def test_neighbours_against_brute_force(spark):
     draw = np.random.default_rng(4)
     vectors = [list(map(float, x)) for x in draw.normal(size=(600, 12)) * draw.uniform(0.5, 2, (600, 1))]
