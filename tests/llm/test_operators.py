@@ -16,6 +16,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from casebook.llm import contamination, language, language_model, licence_scan, near_duplicates, neighbours, repeats, resampling, secret_scan, subwords
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -62,6 +63,13 @@ def test_near_duplicates_of_an_empty_table_and_without_ids(spark):
     assert {(r["doc_id"], r["component_id"], r["kept"]) for r in near_duplicates.near_duplicates(rows).collect()} == {(None, None, True), (1, 1, True)}
 
 
+def test_a_row_loaded_twice_is_kept_once(spark):
+    texts = [prose(1), prose(2), None]
+    rows = table(spark, texts)
+    left = corpus_pipeline.one_of_each(spark, rows.union(rows).union(table(spark, [prose(1)], 3)), "")
+    assert sorted(r["doc_id"] for r in left.collect()) == [0, 1, 2] and left.columns == rows.columns
+
+
 def test_items_are_found_inside_long_documents(spark):
     items = [prose(100 + i, n) for i, n in enumerate((5, 17, 40, 90))]
     docs = ODD + [f"{prose(i, 3000)} {item} {prose(i + 50, 2000)}" for i, item in enumerate(items)] + [prose(7, 5000), changed(items[3], 60, "c")]
