@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.llm import (
-    contamination, language, language_model, licence_scan, near_duplicates, neighbours, repeats, resampling, secret_scan, subwords,
+    contamination, language, language_model, lexical_search, licence_scan, near_duplicates, neighbours, repeats, resampling, secret_scan,
+    simhash, subwords, target_sampling,
 )
 
 
@@ -90,3 +91,18 @@ def documents_like_good_ones(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
     marked = docs.join(labels.where(good).select("doc_id", F.lit(True).alias("is_target")).distinct(), "doc_id", "left")
     return resampling.resample(docs, resampling.log_ratios(marked), share)
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents of 20 words or more, drawn by how much their words resemble those of the benchmark."""
+    return target_sampling.draw_like(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"), percent=10, longest=1)
+
+
+def documents_for_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best by their words."""
+    return lexical_search.search(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
+
+
+def documents_with_near_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents have nearly the same fingerprint of three-word runs."""
+    return simhash.near_duplicates(_read(spark, tables_dir, "documents"), words=3)
