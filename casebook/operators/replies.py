@@ -84,6 +84,18 @@ def latest_valid(replies: DataFrame, task: str, key: str = "file_name") -> DataF
     )
 
 
+def latest_of_tasks(replies: DataFrame, tasks: list[str]) -> DataFrame:
+    """``file_name`` and, for each task, the parsed fields of its latest valid reply about the file, null without one.
+
+    All tasks are settled in one aggregate, so the replies are shuffled once.
+    """
+    asked = replies.where(F.col("task").isin(tasks) & F.col("file_name").isNotNull() & F.col("error").isNull())
+    valid = with_state(asked).where(F.col("state") == F.lit(RF.VALID))
+    newest = lambda task: F.max_by("response_text", F.when(F.col("task") == task, F.struct("received_at", "reply_id")))
+    best = valid.groupBy("file_name").agg(*[newest(task).alias(task) for task in tasks])
+    return best.select("file_name", *[RF.parse_reply(F.col(task), task).alias(task) for task in tasks])
+
+
 def latest_summaries(replies: DataFrame) -> DataFrame:
     """Each document's current summary, flattened."""
     best = latest_valid(replies, "summary")
