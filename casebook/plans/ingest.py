@@ -9,9 +9,7 @@ again when the caller runs further actions.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ from casebook.operators import profiling as P
 from casebook.operators.quality import MANIFEST_KEY
 from casebook.session import run_dir
 from casebook.sources import files as io
-from casebook.sources.store import BatchCommits, KeyedTable
+from casebook.sources import loads
 from casebook.sources.tables import DOCUMENT_SCHEMA, UNTYPED_DOCUMENT_SCHEMA
 
 RAW_FOLDER = "file:/archive/raw_pdfs/"
@@ -38,17 +36,19 @@ def ingest_documents(
     raw_folder: str = RAW_FOLDER,
     local_prefix: str = LOCAL_PREFIX,
     archive_prefix: str = ARCHIVE_PREFIX,
+    read_files: I.ReadFiles | None = None,
 ) -> DataFrame:
-    """Build the document table, replace the Parquet copy at ``target`` and return it read back."""
+    """Build the document table, write it as the newest Parquet copy at ``target`` and return it read back."""
     out = target or run_dir(spark, "documents")
     staging = run_dir(spark, "extracted")
-    docs = I.build_documents(manifest, files, extractor, raw_folder, local_prefix, archive_prefix, staging)
-    io.parquet_sink(docs, out)
-    return spark.read.schema(DOCUMENT_SCHEMA).parquet(out)
+    docs = I.build_documents(manifest, files, extractor, raw_folder, local_prefix, archive_prefix, staging, read_files=read_files)
+    return spark.read.schema(DOCUMENT_SCHEMA).parquet(io.parquet_sink(docs, out))
 
 
-# File names that a batch of the incremental ingest takes, about.
-BATCH_FILES = 50_000
+def ingest_folder(spark: SparkSession, manifest: DataFrame, folder: str, extractor: X.Extractor, target: str | None = None) -> DataFrame:
+    """:func:`ingest_documents` for the PDF files of a real folder; only files that the manifest lists are opened."""
+    listing = io.raw_file_scan(spark, folder)
+    return ingest_documents(spark, manifest, listing, extractor, target, raw_folder=folder, read_files=lambda paths: io.raw_files_at(spark, paths))
 
 
 def pending_rows(manifest: DataFrame, stored: DataFrame) -> DataFrame:
@@ -65,78 +65,60 @@ def incremental_ingest(
     files: DataFrame,
     extractor: X.Extractor,
     table_root: str,
-    batch_files: int = BATCH_FILES,
+    batch_files: int = I.BATCH_FILES,
     stop_after: int | None = None,
     raw_folder: str = RAW_FOLDER,
     local_prefix: str = LOCAL_PREFIX,
     archive_prefix: str = ARCHIVE_PREFIX,
-    read_files: Callable[[list[str]], DataFrame] | None = None,
+    read_files: I.ReadFiles | None = None,
 ) -> DataFrame:
     """Ingest the manifest into ``table_root`` in batches of about ``batch_files`` file names, resuming after any stop.
 
-    Each batch is committed atomically.  The stored rows themselves record which
-    manifest rows are done, so a rerun takes up exactly the others, also when the
-    manifest has grown or the batch size has changed; a batch interrupted while
-    writing leaves only an ignored staging folder.  All rows of a file are in one
-    batch, so a run extracts it once.  ``stop_after`` ends the run after that many commits (to stop a
-    long ingest on purpose).  Returns every committed row.
+    Each batch is a load of its own, which counts once all of it is written.  The
+    stored rows themselves record which manifest rows are done, so a rerun takes up exactly the others, also when the
+    manifest has grown or the batch size has changed.  All rows of a file are in one
+    batch, so a run extracts it once.  ``stop_after`` ends the run after that many batches (to stop a
+    long ingest on purpose).  Returns every stored row.
 
-    ``read_files`` reads the files at a batch's exact paths, such as ``sources.files.raw_files_at``;
-    without it every batch scans ``files`` for its own.
+    ``read_files`` reads the files of a real folder at a batch's exact paths, such as
+    ``sources.files.raw_files_at``; without it they are rows of ``files``.
     """
-    store = BatchCommits(spark, table_root, DOCUMENT_SCHEMA)
-    pending = pending_rows(manifest, store.read())
+    stored = lambda: loads.read_all(spark, table_root, DOCUMENT_SCHEMA).drop("load")
+    pending = pending_rows(manifest, stored())
     batches = -(-pending.select("file_id").distinct().count() // batch_files)
     if not batches:
-        return store.read()
+        return stored()
     listing = I.present_files(files, raw_folder).select("file_name", F.col("path").alias("_path"))
     batch = F.pmod(F.xxhash64("file_id"), F.lit(batches)).cast("int")
     todo = f"{table_root}/_staging/pending-{uuid.uuid4().hex}"
+    extract = lambda found: X.gate(X.extract_text(I.folder_files(found, raw_folder), extractor))
     # Sorted by batch, so that each batch reads only its own row groups.
     named = pending.withColumns({"_batch": batch, "file_name": F.concat("file_id", F.lit(".pdf"))}).join(listing, "file_name", "left")
     named.drop("file_name").orderBy("_batch").write.parquet(todo)
-    first = max(store.committed(), default=-1) + 1
     for i in range(batches if stop_after is None else min(batches, stop_after)):
         rows = spark.read.parquet(todo).where(F.col("_batch") == i)
-        chosen = files
-        if read_files is not None:
-            paths = [r[0] for r in rows.where(F.col("_path").isNotNull()).select("_path").distinct().collect()]  # a batch's files
-            chosen = read_files(paths) if paths else files.limit(0)
+        paths = [r[0] for r in rows.where(F.col("_path").isNotNull()).select("_path").distinct().orderBy("_path").collect()]  # a batch's files
         staging = f"{table_root}/_staging/extracted-{uuid.uuid4().hex}"
-        rows = rows.drop("_batch", "_path")
-        gated = I.extract_listed(rows, chosen, extractor, raw_folder, staging)
-        if not store.commit(first + i, I.assemble(rows, gated, local_prefix, archive_prefix)):
-            raise RuntimeError(f"another run is ingesting into {table_root}")
-    return store.read()
+        if paths:
+            loads.append(extract(read_files(paths) if read_files else I.files_at(files, paths)), staging)
+        gated = loads.read_newest(spark, staging, X.GATED_SCHEMA)
+        loads.append(I.assemble(rows.drop("_batch", "_path"), gated, local_prefix, archive_prefix), table_root)
+    return stored()
 
 
-def documents_store(spark: SparkSession, root: str, buckets: int = 16, files_per_bucket: int = 1) -> KeyedTable:
-    """The stored document table, bucketed by file name so merges rewrite only the buckets they touch.
-
-    Fill it with ``load``, which makes the more buckets the more rows there are.
-    """
-    return KeyedTable(spark, root, DOCUMENT_SCHEMA, "file_name", buckets, files_per_bucket)
+def stored_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The current rows of the document table at ``root``: for each file name those of the newest load that holds it."""
+    return loads.read_by_key(spark, root, DOCUMENT_SCHEMA, "file_name")
 
 
-def upsert_documents(spark: SparkSession, table: KeyedTable, fresh: DataFrame) -> DataFrame:
-    """Merge freshly ingested rows into the stored table, keyed by exact file name.
+def upsert_documents(spark: SparkSession, root: str, fresh: DataFrame) -> DataFrame:
+    """Merge freshly ingested rows into the document table at ``root``, keyed by exact file name; returns its current rows.
 
-    Stored rows whose file name occurs among the fresh rows are replaced by
-    them; every other stored row is kept as it is.  Only the buckets holding
-    the fresh file names are rewritten, and the rewrite is published in one
-    commit, so a failed merge leaves the table unchanged.
+    The fresh rows are stored as a load of their own and take the place of all earlier rows of
+    their files.  Stored rows are not written again, and a merge that fails leaves the table as it was.
     """
-    staged = fresh.select(*DOCUMENT_SCHEMA.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        names = staged.select("file_name").distinct()
-        # At most ``table.buckets`` small integers reach the driver.
-        touched = sorted(r[0] for r in names.select(table.bucket_expr()).distinct().collect())
-        existing = I.typed_documents(table.read(touched))
-        kept = existing.join(names, "file_name", "left_anti")
-        table.replace_buckets(kept.unionByName(staged), touched)
-    finally:
-        staged.unpersist()
-    return table.read()
+    loads.append(fresh.select(*DOCUMENT_SCHEMA.fieldNames()), root)
+    return stored_documents(spark, root)
 
 
 def convert_documents_csv(
@@ -147,7 +129,7 @@ def convert_documents_csv(
     reports_dir: str | None = None,
     single_file: bool = False,
 ) -> DataFrame:
-    """Write the extractor's multi-line CSV, read it back and replace the Parquet copy.
+    """Write the extractor's multi-line CSV, read it back and store it as the newest Parquet copy.
 
     The CSV is one headed dataset written as parts, each with the header, so
     that writing and reading stay parallel (a multi-line CSV file cannot be
@@ -162,8 +144,7 @@ def convert_documents_csv(
     else:
         io.documents_csv_sink(as_text, csv_dir)
     loaded = io.documents_csv_scan(spark, csv_dir)
-    io.parquet_sink(loaded, parquet_dir)
-    stored = spark.read.schema(UNTYPED_DOCUMENT_SCHEMA).parquet(parquet_dir)
+    stored = spark.read.schema(UNTYPED_DOCUMENT_SCHEMA).parquet(io.parquet_sink(loaded, parquet_dir))
     if reports_dir is not None:
         checks = {
             "document_count": P.document_count(stored),

@@ -80,16 +80,16 @@ def parse_synthesis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_summary_per_document(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
-    """Each document's current summary, upserted into the summaries table keyed by file name.
+    """Each document's current summary, merged into the summaries table keyed by file name.
 
     Newer valid replies replace older ones; invalid and errored replies never
-    replace a valid one.  Returns the table after the upsert.
+    replace a valid one.  Returns the table after the merge.
     """
-    from casebook.streaming.replies import summaries_table, upsert_summaries
+    from casebook.streaming.replies import current_summaries, merge_summaries
 
-    table = summaries_table(spark, table_root or run_dir(spark, "summaries"))
-    upsert_summaries(table, tb.read_replies(spark, tables_dir))
-    return table.read()
+    root = table_root or run_dir(spark, "summaries")
+    merge_summaries(tb.read_replies(spark, tables_dir), root)
+    return current_summaries(spark, root)
 
 
 def write_summaries_jsonl_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

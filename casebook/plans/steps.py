@@ -191,7 +191,7 @@ def single_csv_sink(spark: SparkSession, tables_dir: str, out_dir: str | None =
     target = out_dir or run_dir(spark, "single_csv")
     io.single_csv_sink(chart_dataset(spark, tables_dir), target)
     schema = "file_name string, document_category string, text_length_int int, redaction_signal int"
-    return spark.read.schema(schema).options(**io.CSV_READ_OPTIONS).csv(target)
+    return io.documents_csv_scan(spark, target, schema)
 
 
 SINGLE_CSV_SINK_SQL = CHART_DATASET_SQL

@@ -4,6 +4,10 @@ The CSV options are chosen so a write followed by a read gives back every
 value exactly, including commas, doubled quotes, embedded newlines, form
 feeds, outer spaces and a trailing backslash (Spark's defaults escape with a
 backslash and trim values, which would split or change such records).
+
+A sink writes a new copy below the folder that it is given and returns the
+copy's own folder.  The scans read the newest complete copy, so writing again
+replaces what they return, while no earlier file is touched.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from casebook.functions.replies import task_schema
+from casebook.sources.loads import newest_folder, next_folder
 from casebook.sources.tables import UNTYPED_DOCUMENT_SCHEMA
 
 CSV_WRITE_OPTIONS = {
@@ -65,32 +70,39 @@ def manifest_csv_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MANIFEST_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
 
 
-def documents_csv_sink(docs: DataFrame, path: str) -> None:
-    """Write the document table as headed UTF-8 CSV with doubled quotes; replaces the folder."""
-    docs.write.options(**CSV_WRITE_OPTIONS).csv(path)
+def documents_csv_sink(docs: DataFrame, path: str) -> str:
+    """Write a new copy of the document table as headed UTF-8 CSV with doubled quotes."""
+    copy = next_folder(docs.sparkSession, path)
+    docs.write.options(**CSV_WRITE_OPTIONS).csv(copy)
+    return copy
 
 
 def documents_csv_scan(spark: SparkSession, path: str, schema: T.StructType = UNTYPED_DOCUMENT_SCHEMA) -> DataFrame:
-    """Read the extractor's CSV back; records may span lines. Every column is text."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    """Read the newest copy of a headed CSV back; records may span lines."""
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(newest_folder(spark, path))
 
 
-def parquet_sink(df: DataFrame, path: str) -> None:
-    """Replace the Parquet copy at ``path``."""
-    df.write.parquet(path)
+def parquet_sink(df: DataFrame, path: str) -> str:
+    """Write a new Parquet copy."""
+    copy = next_folder(df.sparkSession, path)
+    df.write.parquet(copy)
+    return copy
 
 
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """Read the newest Parquet copy."""
+    return spark.read.parquet(newest_folder(spark, path))
 
 
-def single_csv_sink(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with exactly one headed CSV part file.
+def single_csv_sink(df: DataFrame, path: str) -> str:
+    """Write a new copy as exactly one headed CSV part file.
 
     ``repartition(1)`` keeps the upstream stage parallel and funnels only the
     final rows into the one writing task.
     """
-    df.repartition(1).write.options(**CSV_WRITE_OPTIONS).csv(path)
+    copy = next_folder(df.sparkSession, path)
+    df.repartition(1).write.options(**CSV_WRITE_OPTIONS).csv(copy)
+    return copy
 
 
 def documents_table_name(path: str) -> str:
@@ -118,13 +130,15 @@ def catalog_table_scan(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def write_summaries_jsonl(records: DataFrame, path: str) -> None:
-    """JSON Lines of ``file_name, document_category, summary``; null fields are written, not dropped."""
-    records.write.option("ignoreNullFields", "false").option("encoding", "UTF-8").json(path)
+def write_summaries_jsonl(records: DataFrame, path: str) -> str:
+    """Write a new copy as JSON Lines of ``file_name, document_category, summary``; null fields are written, not dropped."""
+    copy = next_folder(records.sparkSession, path)
+    records.write.option("ignoreNullFields", "false").option("encoding", "UTF-8").json(copy)
+    return copy
 
 
 def read_summaries_jsonl(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SUMMARY_RECORD_SCHEMA).option("mode", "FAILFAST").json(path)
+    return spark.read.schema(SUMMARY_RECORD_SCHEMA).option("mode", "FAILFAST").json(newest_folder(spark, path))
 
 
 def write_tables(tables: dict[str, DataFrame], target: str, max_parallel: int = 8) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from casebook.operators import extract as X
 from casebook.operators import ingest as I
 from casebook.plans import ingest as J
-from casebook.sources.store import BatchCommits, VersionedTable
+from casebook.sources import loads
 from casebook.sources.tables import DOCUMENT_SCHEMA, MANIFEST_SCHEMA
 from casebook.streaming.ingest import RAW_FILES_SCHEMA
 
@@ -96,26 +96,20 @@ def test_rows_of_a_hot_file_are_split_and_all_come_back(spark):
     assert {r["extracted_text"] for r in rows if r["file_id"] in (None, "gone")} == {"FILE_NOT_FOUND"}
 
 
-def test_versioned_table_is_unchanged_when_a_write_fails(spark):
-    table = VersionedTable(spark, tempfile.mkdtemp(prefix="versioned-"), DOCUMENT_SCHEMA)
-    first = spark.createDataFrame([("01", "a", "a.pdf", "/l", "/h", "memo", "none", 1, 0, 0, "x", "x")], DOCUMENT_SCHEMA)
-    table.commit(first)
-    broken = first.withColumn("text_length_chars", F.raise_error("disk full").cast("int"))
-    with pytest.raises(Exception):
-        table.commit(broken)
-    assert [r["file_name"] for r in table.read().collect()] == ["a.pdf"]
-
-
-def test_batch_commits_ignore_half_written_batches(spark):
-    root = tempfile.mkdtemp(prefix="batches-")
-    store = BatchCommits(spark, root, DOCUMENT_SCHEMA)
+def test_half_written_loads_are_not_read(spark):
+    root = tempfile.mkdtemp(prefix="loads-")
+    assert loads.read_newest(spark, root, DOCUMENT_SCHEMA).count() == 0
     good = spark.createDataFrame([("01", "a", "a.pdf", "/l", "/h", "memo", "none", 1, 0, 0, "x", "x")], DOCUMENT_SCHEMA)
-    assert store.commit(0, good)
+    loads.append(good, root)
     with pytest.raises(Exception):
-        store.commit(1, good.withColumn("dataset_id", F.raise_error("stopped")))
-    assert sorted(store.committed()) == [0]
-    assert store.read().count() == 1
-    assert not store.commit(0, good)
+        loads.append(good.withColumn("text_length_chars", F.raise_error("disk full").cast("int")), root)
+    assert loads.complete(spark, root) == [1]
+    for read in (loads.read_newest, loads.read_all, lambda *args: loads.read_by_key(*args, "file_name")):
+        assert [r["file_name"] for r in read(spark, root, DOCUMENT_SCHEMA).collect()] == ["a.pdf"]
+    loads.append(good.withColumn("file_name", F.lit("b.pdf")), root)
+    assert loads.complete(spark, root) == [1, 3]
+    assert [r["file_name"] for r in loads.read_newest(spark, root, DOCUMENT_SCHEMA).collect()] == ["b.pdf"]
+    assert loads.read_all(spark, root, DOCUMENT_SCHEMA).count() == 2
 
 
 def test_incremental_ingest_resumes_without_doubling(spark):
@@ -159,21 +153,27 @@ def test_incremental_ingest_extracts_each_listed_file_once(spark):
     assert sorted(n[:3] for n in os.listdir(calls)) == [f"{i:03d}" for i in range(0, 20, 2)]
 
 
-def test_keyed_table_keeps_its_bucket_count_and_merges_touch_few_buckets(spark):
-    import glob
-    import os
+def test_only_listed_files_are_opened_and_no_content_is_shuffled(spark, tmp_path):
+    raw = spark.createDataFrame([(FOLDER + name + ".pdf", T0, len(body), body) for name, body in CASES.items()], RAW_FILES_SCHEMA)
+    manifest = spark.createDataFrame([("01", n, None) for n in ("exact", "long", "short", "empty", "missing", None)], MANIFEST_SCHEMA)
+    opened = []
 
-    def rows(ids, text):
-        return spark.createDataFrame([("01", f"{i}", f"{i}.pdf", "/l", "/h", "memo", "pdftotext", 0, 1, 1, text, text) for i in ids], DOCUMENT_SCHEMA)
+    def read(paths):
+        opened.append([p.removeprefix(FOLDER) for p in paths])
+        return I.files_at(raw, paths)
 
-    root = tempfile.mkdtemp(prefix="store-")
-    J.documents_store(spark, root, buckets=2).load(rows(range(400), "old"), rows_per_bucket=10)
-    table = J.documents_store(spark, root, buckets=8)
-    assert table.buckets == 40 and table.read().count() == 400
-    merged = J.upsert_documents(spark, table, rows([7], "new"))
-    assert Counter(r["extracted_text"] for r in merged.collect()) == {"old": 399, "new": 1}
-    newest = max(glob.glob(os.path.join(root, "v-*")), key=os.path.getmtime)
-    assert spark.read.parquet(newest).count() < 40
+    found = I.for_listed_files(manifest, raw, FOLDER, lambda files: files.select("file_name", "content"), tempfile.mkdtemp(), read, batch_files=2)
+    assert opened == [["exact.pdf", "long.pdf"], ["short.pdf"]]
+    assert {r["file_name"]: bytes(r["content"]) for r in found.collect()} == {f"{n}.pdf": CASES[n] for n in ("exact", "long", "short")}
+    raw.write.parquet(f"{tmp_path}/files")
+    stored, previous = spark.read.parquet(f"{tmp_path}/files"), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in (I.files_at(stored, [FOLDER + "a", FOLDER + "z"]), I.listed_paths(manifest, stored, FOLDER))]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "Exchange hashpartitioning" not in plans[0] and "GreaterThanOrEqual(path" in plans[0]
+    assert "Exchange hashpartitioning" in plans[1] and "content" not in plans[1]
 
 
 def test_ingest_from_a_real_folder_with_the_binary_file_source(spark):
@@ -193,6 +193,8 @@ def test_ingest_from_a_real_folder_with_the_binary_file_source(spark):
     manifest = io.manifest_csv_scan(spark, manifest_csv)
     raw = io.raw_file_scan(spark, folder).withColumnRenamed("modificationTime", "modification_time")
     docs = I.build_documents(manifest, raw, make_fake_extractor(), "file:" + folder, "/l/", "/a/", tempfile.mkdtemp())
+    direct = J.ingest_folder(spark, manifest, "file:" + folder, make_fake_extractor(), tempfile.mkdtemp())
+    assert sorted(direct.select("file_id", "extracted_text").collect()) == sorted(docs.select("file_id", "extracted_text").collect())
     got = {r["file_id"]: (r["extracted_text"][:4], r["extraction_method"], r["text_length_chars"]) for r in docs.collect()}
     assert got == {"good": ("tttt", "pdftotext", 260), "bad": ("OCR_", "pdftotext", 0), "gone": ("FILE", "none", 0)}
     assert manifest.first()["dataset_id"] == "07"
@@ -212,34 +214,33 @@ def test_streamed_ingest_over_several_batches_and_a_restart(spark):
         spark.createDataFrame(chunk, RAW_FILES_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"drop{i}"))
     stream = spark.readStream.schema(RAW_FILES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(os.path.join(landing, "drop*"))
     root = tempfile.mkdtemp(prefix="stream-ingest-")
-    S.stream_ingest_files(spark, manifest, stream, make_fake_extractor(), root, raw_folder=FOLDER, buckets=4).awaitTermination()
+    S.stream_ingest_files(spark, manifest, stream, make_fake_extractor(), root, raw_folder=FOLDER).awaitTermination()
     raw = spark.createDataFrame(files, RAW_FILES_SCHEMA)
     staging = tempfile.mkdtemp()
     want = sorted(map(tuple, I.build_documents(manifest, raw, make_fake_extractor(), FOLDER, S.LOCAL_PREFIX, S.ARCHIVE_PREFIX, staging).collect()))
-    got = sorted(map(tuple, S.documents_table(spark, root, 4).read().collect()))
+    got = sorted(map(tuple, S.documents_table(spark, root).collect()))
     assert got == want
     # A restart from the same checkpoint reads nothing twice and keeps the rows.
     stream = spark.readStream.schema(RAW_FILES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(os.path.join(landing, "drop*"))
-    S.stream_ingest_files(spark, manifest, stream, make_fake_extractor(), root, raw_folder=FOLDER, buckets=4).awaitTermination()
-    assert sorted(map(tuple, S.documents_table(spark, root, 4).read().collect())) == want
+    S.stream_ingest_files(spark, manifest, stream, make_fake_extractor(), root, raw_folder=FOLDER).awaitTermination()
+    assert sorted(map(tuple, S.documents_table(spark, root).collect())) == want
 
 
 def test_upsert_replaces_whole_files_and_fails_atomically(spark):
     def row(name, text):
         return ("01", name[:-4], name, "/l", "/h", "memo", "pdftotext", 0, 1, len(text), text, text)
 
-    table = J.documents_store(spark, tempfile.mkdtemp(prefix="store-"), buckets=4)
-    table.replace_buckets(
-        spark.createDataFrame([row("a.pdf", "old a"), row("a.pdf", "old a"), row("b.pdf", "old b")], DOCUMENT_SCHEMA),
-        list(range(4)),
-    )
+    table = tempfile.mkdtemp(prefix="documents-")
+    J.upsert_documents(spark, table, spark.createDataFrame([row("a.pdf", "old a"), row("a.pdf", "old a"), row("b.pdf", "old b")], DOCUMENT_SCHEMA))
     fresh = spark.createDataFrame([row("a.pdf", "new a"), row("c.pdf", "new c")], DOCUMENT_SCHEMA)
     merged = sorted((r["file_name"], r["extracted_text"]) for r in J.upsert_documents(spark, table, fresh).collect())
     assert merged == [("a.pdf", "new a"), ("b.pdf", "old b"), ("c.pdf", "new c")]
     broken = fresh.withColumn("extracted_text", F.raise_error("merge failed").cast("string"))
     with pytest.raises(Exception):
         J.upsert_documents(spark, table, broken)
-    assert sorted((r["file_name"], r["extracted_text"]) for r in table.read().collect()) == merged
+    assert sorted((r["file_name"], r["extracted_text"]) for r in J.stored_documents(spark, table).collect()) == merged
+    again = J.upsert_documents(spark, table, spark.createDataFrame([row("a.pdf", "newest a")] * 2, DOCUMENT_SCHEMA))
+    assert sorted(r["extracted_text"] for r in again.collect()) == ["new c", "newest a", "newest a", "old b"]
 
 
 def test_manifest_matching_keeps_every_row(spark):

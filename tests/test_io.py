@@ -35,7 +35,7 @@ def test_csv_round_trip_of_awkward_values(spark):
     base = tempfile.mkdtemp(prefix="csv-")
     back = ingest.convert_documents_csv(spark, docs, f"{base}/csv", f"{base}/parquet", single_file=True)
     assert sorted(r[0] for r in back.collect()) == sorted(awkward)
-    assert len(glob.glob(f"{base}/csv/*.csv")) == 1
+    assert len(glob.glob(f"{base}/csv/*/*.csv")) == 1
     parts = ingest.convert_documents_csv(spark, docs.repartition(3), f"{base}/csv2", f"{base}/parquet2")
     assert sorted(r[0] for r in parts.collect()) == sorted(awkward)
 
@@ -45,11 +45,11 @@ def test_chart_export_is_one_headed_csv(spark, scale):
     out = tempfile.mkdtemp(prefix="chart-") + "/out"
     chart = content.export_chart_data(spark, tables_dir(scale), out_dir=out)
     assert_same_rows(chart, content.EXPORT_CHART_DATA_SQL, scale)
-    parts = glob.glob(os.path.join(out, "*.csv"))
+    parts = glob.glob(os.path.join(out, "*", "*.csv"))
     assert len(parts) == 1
     with open(parts[0], encoding="utf-8") as handle:
         assert handle.readline().strip() == '"file_name","document_category","text_length_int","redaction_signal"'
-    back = spark.read.options(**io.CSV_READ_OPTIONS).schema(chart.schema).csv(out)
+    back = io.documents_csv_scan(spark, out, chart.schema)
     assert back.count() == chart.count()
 
 
@@ -57,6 +57,18 @@ def test_jsonl_keeps_null_fields(spark):
     out = tempfile.mkdtemp(prefix="jsonl-") + "/out"
     records = R.write_summaries_jsonl_job(spark, tables_dir("odd"), out_dir=out)
     assert records.count() > 0
-    with open(sorted(glob.glob(os.path.join(out, "*.json")))[0], encoding="utf-8") as handle:
+    with open(sorted(glob.glob(os.path.join(out, "*", "*.json")))[0], encoding="utf-8") as handle:
         line = handle.readline()
     assert '"summary"' in line and '"document_category"' in line
+
+
+def test_a_second_run_replaces_what_is_read(spark, tmp_path):
+    schema = UNTYPED_DOCUMENT_SCHEMA
+    table = lambda *values: spark.createDataFrame([(v,) * len(schema.fields) for v in values], schema)
+    for rows in (table("a", "b"), table("c")):
+        ingest.convert_documents_csv(spark, rows, f"{tmp_path}/csv", f"{tmp_path}/parquet")
+        io.single_csv_sink(rows, f"{tmp_path}/single")
+    for read, name in ((io.documents_csv_scan, "csv"), (io.parquet_scan, "parquet"), (io.documents_csv_scan, "single")):
+        assert [r[0] for r in read(spark, f"{tmp_path}/{name}").collect()] == ["c"]
+    records = R.write_summaries_jsonl_job(spark, tables_dir("odd"), out_dir=f"{tmp_path}/jsonl")
+    assert R.write_summaries_jsonl_job(spark, tables_dir("odd"), out_dir=f"{tmp_path}/jsonl").count() == records.count() > 0
