@@ -89,8 +89,7 @@ def documents_like_good_ones(spark: SparkSession, tables_dir: str) -> DataFrame:
     good = F.coalesce((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0), F.lit(False))
     share = labels.agg(F.avg(good.cast("double"))).first()[0] or 0.0
     docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
-    marked = docs.join(labels.where(good).select("doc_id", F.lit(True).alias("is_target")).distinct(), "doc_id", "left")
-    return resampling.resample(docs, resampling.log_ratios(marked), share)
+    return resampling.resample(docs, resampling.log_ratios(resampling.target_texts(docs, labels.where(good)), docs), share)
 
 
 def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:

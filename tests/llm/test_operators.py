@@ -63,6 +63,17 @@ def test_near_duplicates_of_an_empty_table_and_without_ids(spark):
     assert {(r["doc_id"], r["component_id"], r["kept"]) for r in near_duplicates.near_duplicates(rows).collect()} == {(None, None, True), (1, 1, True)}
 
 
+def test_an_id_with_two_texts_is_two_documents(spark):
+    alike = lambda i: changed(prose(i, 200), 60, "c")
+    rows = [(1, prose(1, 200)), (2, prose(2, 200)), (2, prose(3, 200)), (5, alike(3)), (5, prose(4, 200)), (7, alike(1)), (7, alike(4)), (7, alike(4)), (None, prose(2, 200))]
+    docs = spark.createDataFrame([(i, t, "d", "h") for i, t in rows], "doc_id long, text string, _digest string, _hash string")
+    got = near_duplicates.near_duplicates(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in got) == [(0, 0), (1, 1), (2, 2), (2, 2), (5, 2), (5, 5), (7, 1), (7, 5), (7, 5)]
+    left = corpus_pipeline.one_of_each(spark, docs, "")
+    assert left.columns == docs.columns and {tuple(r)[2:] for r in left.collect()} == {("d", "h")}
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in left.collect()) == sorted((i or 0, t) for i, t in [*rows[:3], rows[4], rows[8]])
+
+
 def test_a_row_loaded_twice_is_kept_once(spark):
     texts = [prose(1), prose(2), None]
     rows = table(spark, texts)
@@ -238,11 +249,33 @@ def test_every_common_licence_is_found_whole(spark):
 
 def test_resampling_prefers_texts_like_the_target(spark):
     texts = ODD + ["good fine words here " * 90] * 20 + ["bad poor junk there " * 90] * 20
-    docs = table(spark, texts).withColumn("is_target", F.col("doc_id").between(len(ODD), len(ODD) + 19))
-    chosen = resampling.resample(docs, resampling.log_ratios(docs), 20 / len(texts))
+    docs = table(spark, texts)
+    target = resampling.target_texts(docs, docs.where(F.col("doc_id").between(len(ODD), len(ODD) + 19)))
+    chosen = resampling.resample(docs, resampling.log_ratios(target, docs), 20 / len(texts))
     assert {r["doc_id"] for r in chosen.collect()} == set(range(len(ODD), len(ODD) + 20))
 
 
+def test_resampling_weights_and_draws_against_brute_force(spark):
+    texts = ODD + [prose(i, 30 + i, 12) for i in range(60)]
+    docs, good = table(spark, texts), set(range(20, 45))
+
+    def features(text):
+        words = WORD.findall((text or "").lower())
+        return Counter(words) + Counter(zip(words, words[1:]) if len(words) > 1 else [tuple(words)] * len(words))
+
+    own = [features(t) for t in texts]
+    everything, target = sum(own, Counter()), sum((own[i] for i in good), Counter())
+    chance = lambda counts, f: (counts[f] + 1) / (counts.total() + resampling.BUCKETS)
+    weight = [sum(n * math.log(chance(target, f) / chance(everything, f)) for f, n in o.items()) for o in own]
+    labels = spark.createDataFrame([(i,) for i in good] * 2 + [(None,), (999,)], "doc_id long")
+    ratios = resampling.log_ratios(resampling.target_texts(docs, labels), docs)
+    rows = {r["doc_id"]: r for r in resampling.resample(docs, ratios, 1.0).collect()}
+    assert len(rows) == len(texts) and all(rows[i]["log_weight"] == pytest.approx(w, abs=1e-9) for i, w in enumerate(weight))
+    drawn = [r["doc_id"] for r in resampling.resample(docs, ratios, 0.25).collect()]
+    assert sorted(drawn) == sorted(sorted(rows, key=lambda i: (-rows[i]["draw"], i))[: round(0.25 * len(texts))])
+    assert resampling.target_texts(docs, labels, most=7).count() == 7
+
+
 def test_graphs_of_every_small_size_find_the_nearest():
     for size in (1, 2, 5, 23, 24, 65, 70, 600):
         vectors = np.random.default_rng(size).normal(size=(size, 8)).astype(np.float32)
