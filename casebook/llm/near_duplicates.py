@@ -1,8 +1,8 @@
 """Near-duplicate documents by circulant MinHash, with every link confirmed on full shingle sets.
 
 1. Each text becomes a set of word runs, known by a digest of the set, and a
-   MinHash signature cut into bands.  Texts with equal sets share one
-   representative from here on.
+   MinHash signature cut into bands.  Texts with equal sets count as one
+   from here on.
 2. Representatives that share a band are tied to the least of them.  The tied
    groups hold, but for a chance below 1e-4 a pair, all links.
 3. Within a group the links are settled on the full sets: from each text, those
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casebook.llm.broadcasts import limited_broadcast
 from casebook.llm.components import components
 from casebook.llm.minhash import band_keys, signature
 from casebook.llm.words import mix, pieces, shingles
@@ -46,7 +47,7 @@ def _sketches(words: int):
             n = batch.num_rows
             sizes, digests = np.zeros(n, np.int64), np.zeros((2, n), np.uint64)
             signatures = np.zeros((n, BANDS * BAND_ROWS), np.uint32)
-            for i, own in enumerate(shingle_sets(batch.column(1), words)):
+            for i, own in enumerate(shingle_sets(batch.column("text"), words)):
                 sizes[i] = len(own)
                 if len(own):
                     digests[0, i], digests[1, i] = mix(own).sum(), mix(own ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum()
@@ -54,8 +55,8 @@ def _sketches(words: int):
             keys = band_keys(signatures, BAND_ROWS)
             bands = pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, BANDS, dtype=np.int32)), pa.array(keys.ravel()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes), *map(pa.array, digests.view(np.int64)), bands],
-                ["id", "n_shingles", "set_a", "set_b", "bands"],
+                [batch.column("id"), batch.column("text_hash"), pa.array(sizes), *map(pa.array, digests.view(np.int64)), bands],
+                ["id", "text_hash", "n_shingles", "set_a", "set_b", "bands"],
             )
 
     return run
@@ -65,7 +66,7 @@ def _sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = pa.array([own.tobytes() for own in shingle_sets(batch.column("text"), words)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(c) for c in ("group", "pair", "id")] + [sets], ["group", "pair", "id", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column(c) for c in ("group", "pair", "set")] + [sets], ["group", "pair", "set", "shingles"])
 
     return run
 
@@ -101,7 +102,7 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 def _confirm(percent: int):
     def run(table: pa.Table) -> pa.Table:
-        ids = table.column("id").to_numpy()
+        ids = table.column("set").to_numpy()
         sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
         return pa.table({"a": ids, "b": linked(ids, sets, percent)})
 
@@ -111,46 +112,71 @@ def _confirm(percent: int):
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
-    """``id_col, n_shingles, component_id, kept`` for every document.
+    """``id_col, n_shingles, component_id, kept, text_hash`` for every document.
 
     Two documents are linked if their sets of ``words``-word shingles have a
     Jaccard similarity of ``percent`` / 100 or more (meant for 80 and above).  ``component_id`` is the
     least id reachable over links, and ``kept`` marks the document that has it.
     A text with fewer words is one shingle; a null or blank text has none and is
-    linked with nothing.  Rows that repeat an id give one row each; other
+    linked with nothing.  Rows that repeat an id are documents of their own, told
+    apart by ``text_hash``, Spark's ``xxhash64`` of the text; other
     columns are ignored.  An empty table gives no rows.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    text = F.col(text_col)
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
     sketches = texts.mapInArrow(
-        _sketches(words), "id long, n_shingles long, set_a long, set_b long, bands array<long>"
+        _sketches(words), "id long, text_hash long, n_shingles long, set_a long, set_b long, bands array<long>"
     ).checkpoint()
     # An empty set, or a document without an id, is linked with nothing.
     taking_part = F.col("id").isNotNull() & (F.col("n_shingles") > 0)
-    sets = sketches.where(taking_part).groupBy("set_a", "set_b").agg(F.min("id").alias("first"))
-    firsts = sketches.join(sets.select(F.col("first").alias("id")), "id", "left_semi").where("n_shingles > 0").dropDuplicates(["id"])
-    buckets = firsts.select("id", F.explode("bands").alias("band"))
-    leads = buckets.groupBy("band").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead != last")
-    ties = buckets.join(leads, "band").where("id != lead").select(F.col("id").alias("a"), F.col("lead").alias("b"))
-    groups = components(ties).withColumnRenamed("component", "group")
-
-    sized = groups.join(firsts.select(F.col("id").alias("node"), "n_shingles"), "node")
+    # Equal sets are one from here on: numbered, with the least of their documents to stand for them.
+    sets = sketches.where(taking_part).groupBy("set_a", "set_b").agg(F.min(F.struct("id", "text_hash")).alias("first"))
+    sets = sets.select("set_a", "set_b", "first.*", F.monotonically_increasing_id().alias("set")).checkpoint()
+    firsts = sketches.join(sets, ["set_a", "set_b", "id", "text_hash"]).select("set", "n_shingles", "bands")
+    buckets = firsts.select("set", F.explode("bands").alias("band"))
+    leads = buckets.groupBy("band").agg(F.min("set").alias("lead"), F.max("set").alias("last")).where("lead != last")
+    ties = buckets.join(leads, "band").where("set != lead").select(F.col("set").alias("a"), F.col("lead").alias("b"))
+    groups = components(ties).select(F.col("node").alias("set"), F.col("component").alias("group"))
+
+    sized = groups.join(firsts.select("set", "n_shingles").distinct(), "set")
     blocks = sized.groupBy("group").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     # A block meets itself in its pairs with the others.
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: (x != own) | (F.col("blocks") == 1))
     pairs = F.transform(others, lambda x: F.least(x, own) * F.col("blocks") + F.greatest(x, own))
-    dealt = groups.join(blocks, "group").select("group", F.col("node").alias("id"), F.explode(pairs).alias("pair"))
+    dealt = groups.join(blocks, "group").join(sets.select("set", "id", "text_hash"), "set")
+    dealt = dealt.select("group", "set", "id", "text_hash", pairs.alias("pairs")).checkpoint()
+    wanted = texts.join(limited_broadcast(dealt.select("id", "text_hash")), ["id", "text_hash"], "left_semi")
     confirmed = (
-        texts.join(dealt, "id").select("group", "pair", "id", "text")
-        .mapInArrow(_sets(words), "group long, pair int, id long, shingles binary")
+        wanted.join(dealt, ["id", "text_hash"]).select("group", F.explode("pairs").alias("pair"), "set", "text")
+        .mapInArrow(_sets(words), "group long, pair int, set long, shingles binary")
         .groupBy("group", "pair").applyInArrow(_confirm(percent), "a long, b long")
     )
-    final = components(confirmed.where("a != b"))
-    least = sets.join(final, sets["first"] == final["node"], "left").select(
-        "set_a", "set_b", F.coalesce("component", "first").alias("component_id")
-    )
-    found = sketches.where(taking_part).join(least, ["set_a", "set_b"]).select("id", "n_shingles", "component_id")
-    alone = sketches.where(~taking_part | F.col("id").isNull()).select("id", "n_shingles", "id")
+    final = components(confirmed.where("a != b")).select(F.col("node").alias("set"), "component")
+    joined = sets.join(final, "set", "left").withColumn("component", F.coalesce("component", "set"))
+    least = joined.groupBy("component").agg(F.min("id").alias("component_id"))
+    named = joined.join(least, "component").select("set_a", "set_b", "component_id")
+    found = sketches.where(taking_part).join(named, ["set_a", "set_b"]).select("id", "n_shingles", "component_id", "text_hash")
+    alone = sketches.where(~taking_part | F.col("id").isNull()).select("id", "n_shingles", "id", "text_hash")
     kept = F.coalesce(F.col("id") == F.col("component_id"), F.lit(True))
-    return found.union(alone).select(F.col("id").alias(id_col), "n_shingles", "component_id", kept.alias("kept"))
+    return found.union(alone).select(F.col("id").alias(id_col), "n_shingles", "component_id", kept.alias("kept"), "text_hash")
+
+
+def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each group of copies and near copies, as :func:`near_duplicates` links them.
+
+    Rows that repeat both id and text count as copies; an id's other texts stay.  All columns
+    stay as they are.  Rows are chosen by id and hash, so whole texts are only shuffled
+    where very many rows go.
+    """
+    marked = near_duplicates(docs, id_col, text_col, words, percent).withColumnRenamed(id_col, "other_id")
+    counted = marked.groupBy("other_id", "text_hash").agg(F.count("*").alias("n"), F.bool_and("kept").alias("kept"))
+    rows = counted.where("n > 1 or not kept").checkpoint()
+    # The table's own columns travel as one, so that none of them can clash with these.
+    keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
+    same = F.col("id").eqNullSafe(F.col("other_id")) & (F.col("hash") == F.col("text_hash"))
+    single = keyed.join(limited_broadcast(rows.select("other_id", "text_hash")), same, "left_anti")
+    repeated = keyed.join(limited_broadcast(rows.where("kept").select("other_id", "text_hash")), same, "left_semi")
+    first = repeated.groupBy("id", "hash").agg(F.first("row").alias("row"))
+    return single.select("row.*").union(first.select("row.*"))
