@@ -21,9 +21,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of copies and near copies (five-word shingles, similarity 0.8), and one of rows that repeat id and text."""
-    copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").withColumn("_digest", F.sha2(F.col("text").cast("binary"), 256))
-    return kept.dropDuplicates(["doc_id", "_digest"]).select(docs.columns)
+    return near_duplicates.one_of_each(docs)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
