@@ -27,8 +27,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as SentencePiece ids, with the text that they decode to."""
-    encoded = subwords.encode(_read(spark, tables_dir, "documents"))
-    return subwords.decode(encoded).withColumn("n_tokens", F.size("token_ids"))
+    return subwords.encode(_read(spark, tables_dir, "documents"), with_text=True).withColumn("n_tokens", F.size("token_ids"))
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -118,7 +118,7 @@ def _vocabulary(serialised: bytes) -> Vocabulary:
     return Vocabulary(serialised)
 
 
-def _encoder(model):
+def _encoder(model, with_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(model.value)
         for batch in batches:
@@ -130,7 +130,8 @@ def _encoder(model):
                     end += 1
                 ids, offsets = vocabulary.encode([t or "" for t in texts[begin:end]])
                 lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(begin, end - begin), lists], ["id", "token_ids"])
+                columns = {"id": batch.column(0).slice(begin, end - begin), "token_ids": lists}
+                yield pa.RecordBatch.from_pydict(columns | {"decoded": vocabulary.decode(lists)} if with_text else columns)
                 begin = end
 
     return run
@@ -151,15 +152,19 @@ def _broadcast_model(df: DataFrame, path: str | None):
         return df.sparkSession.sparkContext.broadcast(file.read())
 
 
-def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path: str | None = None) -> DataFrame:
+def encode(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path: str | None = None, with_text: bool = False
+) -> DataFrame:
     """``id_col, token_ids`` for every row: the ids of the segmentation with the largest sum of piece scores.
 
     ``path`` names a SentencePiece model with byte pieces (by default the one in
-    ``TOKENIZER_DIR``).  A null or empty text has no ids.  Repeated rows are encoded one by one.
+    ``TOKENIZER_DIR``).  A null or empty text has no ids.  Repeated rows are encoded one by one, and an empty table gives no rows.
+    ``with_text`` adds ``decoded``, the text that the ids stand for, as :func:`decode` gives it, without another pass.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(_encoder(_broadcast_model(docs, path)), f"id {kind}, token_ids array<int>").withColumnRenamed("id", id_col)
+    schema = f"id {kind}, token_ids array<int>" + (", decoded string" if with_text else "")
+    return texts.mapInArrow(_encoder(_broadcast_model(docs, path), with_text), schema).withColumnRenamed("id", id_col)
 
 
 def decode(encoded: DataFrame, id_col: str = "doc_id", ids_col: str = "token_ids", path: str | None = None) -> DataFrame:

@@ -131,6 +131,8 @@ def test_token_ids_give_every_text_back(spark):
     got = {r["doc_id"]: r for r in subwords.decode(subwords.encode(table(spark, texts))).collect()}
     assert [got[i]["decoded"] for i in range(len(texts))] == [t or "" for t in texts]
     assert got[0]["token_ids"] == []
+    both = subwords.encode(table(spark, texts), with_text=True).collect()
+    assert {r["doc_id"]: r for r in both} == got
 
 
 def test_shared_prefixes_do_not_change_a_segmentation():
