@@ -39,7 +39,7 @@ def masked_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``doc_id, token_ids, decoded``: every text as SentencePiece ids, and the text that they stand for."""
-    return subwords.decode(subwords.encode(docs))
+    return subwords.encode(docs, with_text=True)
 
 
 STAGES = [
