@@ -158,8 +158,9 @@ def _search(longest: float, k: int):
                     for query, own, near in zip(asked[i : i + _BATCH], queries[i : i + _BATCH], search_graph(part, flat, levels)):
                         near = near[near >= 0]
                         scores = (vectors[near] * own).sum(1)
-                        pairs = [(-s, v) for s, p in zip(scores, near) for v in row["ids"][p] if v != query]
-                        out.extend((query, v, -s) for s, v in sorted(pairs)[:k])
+                        # An id that has several vectors counts once, by the nearest.
+                        best = {v: s for s, v in sorted(((s, v) for s, p in zip(scores, near) for v in row["ids"][p] if v != query))}
+                        out.extend((query, v, s) for v, s in sorted(best.items(), key=lambda x: (-x[1], x[0]))[:k])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([x[0] for x in out], pa.int64()), pa.array([x[1] for x in out], pa.int64()), pa.array([x[2] for x in out], pa.float64())],
                     ["query_id", "vec_id", "score"],
@@ -174,7 +175,8 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_i
     ``score`` is the inner product of the stored vectors in double precision;
     ties go to the smaller id.  Vectors that are null, zero, or hold a null or
     non-finite number take no part, nor do rows without an id; the others are of one length.  All of
-    them are indexed.  An empty table gives no rows.
+    them are indexed.  Rows that repeat an id count once: as a result by their nearest vector, as a query with the best
+    results of all their vectors.  Other columns are ignored, and an empty table gives no rows.
     """
     spark = rows.sparkSession
     vector = F.col("vector")
@@ -184,8 +186,8 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_i
     )
     folder = run_dir(spark, "neighbours")
     # Of equal vectors only the k + 1 smallest ids can be among a query's k nearest.
-    first = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    distinct = usable.withColumn("copy", first).where(F.col("copy") <= k + 1).groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    first = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
+    distinct = usable.withColumn("copy", first).where(F.col("copy") <= k + 1).groupBy("vector").agg(F.sort_array(F.collect_set("id")).alias("ids"))
     distinct.write.parquet(f"{folder}/vectors")
     distinct = spark.read.parquet(f"{folder}/vectors")
     size = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
@@ -195,11 +197,12 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_i
     distinct.withColumns({"place": place, "shard": F.pmod(place, F.lit(shards))}).groupBy("shard").applyInArrow(
         _index(longest or 0.0), "shard long, vectors binary, ids array<array<long>>, levels array<binary>"
     ).write.parquet(f"{folder}/index")
-    queries = usable.where("asks").select("id", "vector")
+    queries = usable.where("asks").select("id", "vector").distinct()
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
     dealt = queries.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).agg(
         F.collect_list(F.struct("id", "vector")).alias("q")
     ).select(F.col("q.id").alias("query_ids"), F.col("q.vector").alias("queries"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"))
     found = dealt.join(spark.read.parquet(f"{folder}/index"), "shard").mapInArrow(_search(longest or 0.0, k), "query_id long, vec_id long, score double")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

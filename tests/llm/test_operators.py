@@ -222,6 +222,16 @@ def test_neighbours_against_brute_force(spark):
     assert neighbours.nearest(rows.where("false"), F.lit(True)).count() == 0
 
 
+def test_vectors_loaded_twice_are_found_once(spark):
+    draw = np.random.default_rng(6)
+    vectors = {i: list(map(float, x)) for i, x in enumerate(draw.normal(size=(40, 6)))}
+    rows = [(i, v) for i, v in vectors.items() for _ in range(3 if i < 15 else 1)] + [(39, vectors[1])]
+    got = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, k=10).collect()
+    score = {i: np.dot(v, vectors[0]) for i, v in vectors.items() if i}
+    score[39] = max(score[39], score[1])
+    assert [r["vec_id"] for r in sorted(got, key=lambda r: r["rank"])] == sorted(score, key=lambda i: (-score[i], i))[:10]
+
+
 def test_licences_whole_and_on_a_line(spark):
     known = licence_scan.known_licences(spark)
     mit = next(r["text"] for r in known.collect() if r["text"].startswith("MIT License"))
