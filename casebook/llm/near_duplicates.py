@@ -133,10 +133,11 @@ def near_duplicates(
     # Equal sets are one from here on: numbered, with the least of their documents to stand for them.
     sets = sketches.where(taking_part).groupBy("set_a", "set_b").agg(F.min(F.struct("id", "text_hash")).alias("first"))
     sets = sets.select("set_a", "set_b", "first.*", F.monotonically_increasing_id().alias("set")).checkpoint()
-    firsts = sketches.join(sets, ["set_a", "set_b", "id", "text_hash"]).select("set", "n_shingles", "bands")
-    buckets = firsts.select("set", F.explode("bands").alias("band"))
-    leads = buckets.groupBy("band").agg(F.min("set").alias("lead"), F.max("set").alias("last")).where("lead != last")
-    ties = buckets.join(leads, "band").where("set != lead").select(F.col("set").alias("a"), F.col("lead").alias("b"))
+    firsts = sketches.join(sets, ["set_a", "set_b", "id", "text_hash"]).select("set", "id", "n_shingles", "bands")
+    buckets = firsts.select(F.struct("id", "set").alias("member"), F.explode("bands").alias("band"))
+    # A group's oldest text shares most bands with its copies, so led by it they are tied to one text, not to many.
+    leads = buckets.groupBy("band").agg(F.min("member").alias("lead"), F.max("member").alias("last")).where("lead != last")
+    ties = buckets.join(leads, "band").where("member != lead").select(F.col("member.set").alias("a"), F.col("lead.set").alias("b"))
     groups = components(ties).select(F.col("node").alias("set"), F.col("component").alias("group"))
 
     sized = groups.join(firsts.select("set", "n_shingles").distinct(), "set")
