@@ -31,8 +31,10 @@ from casebook.session import run_dir
 STATES, CLASSES, PASSES = 8, 2048, 6
 # Text bytes in a block, and distinct words that one task counts, about.
 BLOCK_BYTES, BUCKET_WORDS = 6_000_000, 1_000_000
-# Baum-Welch runs over windows of this many tokens; scoring runs over whole texts.
+# Baum-Welch takes texts in windows of this many tokens, side by side, and carries the states' chances over their edges.
 WINDOW = 64
+# Windows worked on at a time.
+WINDOWS = 4096
 _END = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -107,14 +109,13 @@ def _deal_words(buckets: int):
                 words, classes, learned = np.frombuffer(words, np.uint64), np.frombuffer(classes, np.int16), np.frombuffer(learned, np.int32)
                 bucket = (words % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
-                cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                for b in range(buckets):
-                    own = order[cuts[b] : cuts[b + 1]]
-                    if len(own):
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([b]), pa.array([block])] + [pa.array([x[own].tobytes()], pa.binary()) for x in (words, classes, learned)],
-                            ["bucket", "block", "words", "classes", "learned"],
-                        )
+                # Only buckets that get a word take a row, so rows never outnumber words.
+                named, first = np.unique(bucket[order], return_index=True)
+                for b, own in zip(named, np.split(order, first[1:])):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([int(b)]), pa.array([block])] + [pa.array([x[own].tobytes()], pa.binary()) for x in (words, classes, learned)],
+                        ["bucket", "block", "words", "classes", "learned"],
+                    )
 
     return run
 
@@ -134,6 +135,46 @@ def _add_up(table: pa.Table) -> pa.Table:
     })
 
 
+def _seen(classes: np.ndarray, start: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """The classes of each window by place; ``CLASSES`` stands for places after a text's end."""
+    places = np.arange(WINDOW)[:, None]
+    return np.where(places < left, classes[np.minimum(start + places, len(classes) - 1)], CLASSES)
+
+
+def _edges(classes: np.ndarray, start: np.ndarray, left: np.ndarray, step: np.ndarray, model: Model, by_class: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each window the chances of the states just before it, given all tokens up to there, and those of all later tokens by its last state.
+
+    A window's matrix leads from the states at its first token to those at its last.  All are made side by side; only
+    their products with a text's chances go from window to window.  Rows are known but for a factor.
+    """
+    before, after = np.full((len(start), STATES), 1 / STATES), np.ones((len(start), STATES))
+    last = np.append(step[1:] == 0, True)
+    several = np.flatnonzero((step > 0) | ~last)
+    across = np.empty((len(start), STATES, STATES)) if len(several) else None
+    for i in range(0, len(several), WINDOWS):
+        own = several[i : i + WINDOWS]
+        seen = _seen(classes, start[own], left[own])
+        now = np.eye(STATES) * by_class[seen[0]][:, None]
+        for t in range(1, WINDOW):
+            now = (now.reshape(-1, STATES) @ model.move).reshape(now.shape)
+            now *= by_class[seen[t]][:, None]
+            if t % 8 == 0:
+                now /= now.sum((1, 2), keepdims=True)
+        across[own] = now
+    part = lambda x: x / x.sum(1, keepdims=True)
+    # Windows by their number within the text.
+    order = np.argsort(step, kind="stable")
+    cuts = np.searchsorted(step[order], np.arange(step.max(initial=0) + 2))
+    for k in range(1, len(cuts) - 1):
+        own = order[cuts[k] : cuts[k + 1]]
+        enter = np.broadcast_to(model.first, (len(own), STATES)) if k == 1 else before[own - 1] @ model.move
+        before[own] = part(np.einsum("ni,nij->nj", enter, across[own - 1]))
+    for k in range(len(cuts) - 2, 0, -1):
+        own = order[cuts[k] : cuts[k + 1]]
+        after[own - 1] = part(np.einsum("nij,nj->ni", across[own], after[own]) @ model.move.T)
+    return before, after
+
+
 def expected_counts(classes: np.ndarray, lengths: np.ndarray, model: Model) -> np.ndarray:
     """Baum-Welch's expected counts over texts given as classes in a row: first states, moves and emissions, flat."""
     windows = -(-lengths // WINDOW)
@@ -141,25 +182,28 @@ def expected_counts(classes: np.ndarray, lengths: np.ndarray, model: Model) -> n
     step = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)
     start, left = (np.cumsum(lengths) - lengths)[text] + step * WINDOW, lengths[text] - step * WINDOW
     first, move, emit = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((STATES, CLASSES))
-    usual = np.full(STATES, 1 / STATES)
     by_class = np.vstack([model.emit.T, np.ones(STATES)])  # the last row stands for places after a text's end
-    for i in range(0, len(text), 4096):
-        at, many, heads = start[i : i + 4096], left[i : i + 4096], step[i : i + 4096] == 0
-        held = np.arange(WINDOW)[:, None] < many
-        seen = np.where(held, classes[np.minimum(at + np.arange(WINDOW)[:, None], len(classes) - 1)], CLASSES)
+    before, after = _edges(classes, start, left, step, model, by_class)
+    for i in range(0, len(text), WINDOWS):
+        own = slice(i, i + WINDOWS)
+        heads, held = step[own] == 0, np.arange(WINDOW)[:, None] < left[own]
+        seen = _seen(classes, start[own], left[own])
         chance = by_class[seen]
         ahead, scale = np.empty_like(chance), np.empty(seen.shape)
         for t in range(WINDOW):
-            now = (np.where(heads[:, None], model.first, usual) if t == 0 else ahead[t - 1] @ model.move) * chance[t]
+            now = (np.where(heads[:, None], model.first, before[own] @ model.move) if t == 0 else ahead[t - 1] @ model.move) * chance[t]
             scale[t] = now.sum(1)
             ahead[t] = now / scale[t][:, None]
-        back = np.ones_like(chance[0])
+        back = after[own] / (ahead[-1] * after[own]).sum(1, keepdims=True)
         for t in range(WINDOW - 1, -1, -1):
             state = ahead[t] * back * held[t][:, None]
             ahead[t], come = state, chance[t] * back / scale[t][:, None]
+            come *= held[t][:, None]
             if t:
-                move += model.move * (ahead[t - 1].T @ (come * held[t][:, None]))
-                back = come @ model.move.T
+                move += model.move * (ahead[t - 1].T @ come)
+                back = np.where(held[t][:, None], come @ model.move.T, back)
+            else:
+                move += model.move * (before[own][~heads].T @ come[~heads])
         first += ahead[0][heads].sum(0)
         flat = seen.ravel()
         for s in range(STATES):
@@ -209,6 +253,22 @@ def _expect(shared):
     return run
 
 
+def _add_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(2 * CLASSES)
+    for batch in batches:
+        for sizes in batch.column(0).to_pylist():
+            total += np.frombuffer(sizes)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["place", "n"])
+
+
+def _summed(parts: DataFrame, size: int) -> np.ndarray:
+    """The sums of ``n`` by ``place``, for places below ``size``."""
+    found = parts.groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    out = np.zeros(size)
+    out[found["place"]] = found["n"]
+    return out
+
+
 def train(blocks: DataFrame, sizes: np.ndarray, passes: int = PASSES) -> Model:
     """Baum-Welch over every training text; ``sizes``: tokens and distinct words of each class."""
     tokens, words = sizes[:CLASSES], sizes[CLASSES:]
@@ -222,9 +282,8 @@ def train(blocks: DataFrame, sizes: np.ndarray, passes: int = PASSES) -> Model:
     for _ in range(passes if model.tokens else 0):
         found = blocks.select("codes", "lengths", "classes", "learn").mapInArrow(
             _expect(blocks.sparkSession.sparkContext.broadcast(model)), "place long, n double"
-        ).groupBy("place").agg(F.sum("n").alias("n")).toPandas()
-        counts = np.zeros(STATES + STATES**2 + STATES * CLASSES)
-        counts[found["place"]] = found["n"]
+        )
+        counts = _summed(found, STATES + STATES**2 + STATES * CLASSES)
         first, move, emit = np.split(counts, [STATES, STATES + STATES**2])
         part = lambda x: x / x.sum(-1, keepdims=True)
         model.first, model.move = part(first + 0.1), part(move.reshape(STATES, STATES) + 0.1)
@@ -284,9 +343,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         _deal_words(buckets), "bucket long, block long, words binary, classes binary, learned binary"
     ).groupBy("bucket").applyInArrow(_add_up, "bucket long, block long, counts binary, sizes binary").write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
-    sizes = np.zeros(2 * CLASSES)
-    for r in counts.where("sizes is not null").select("sizes").toLocalIterator():
-        sizes += np.frombuffer(r["sizes"])
+    sizes = _summed(counts.where("sizes is not null").select("sizes").mapInArrow(_add_sizes, "place long, n double"), 2 * CLASSES)
     model = spark.sparkContext.broadcast(train(blocks, sizes))
     parts = counts.groupBy("block").agg(F.collect_list(F.struct("bucket", "counts", F.lit(buckets).alias("buckets"))).alias("parts"))
     return blocks.drop("learned", "n_words").join(parts, "block").mapInArrow(

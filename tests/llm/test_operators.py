@@ -186,6 +186,32 @@ def test_forward_recursion_is_the_sum_over_all_paths():
     assert language_model.log_likelihoods(classes, lengths, model) == pytest.approx([math.log10(model.first @ model.emit[:, 5]), math.log10(paths)])
 
 
+def test_expected_counts_are_those_of_whole_texts():
+    draw = np.random.default_rng(3)
+    part = lambda *shape: (x := draw.random(shape) ** 4) / x.sum(-1, keepdims=True)
+    states, kinds = language_model.STATES, language_model.CLASSES
+    model = language_model.Model(part(states), part(states, states), part(states, kinds), None, 1, 1)
+    lengths = np.array([1, 63, 64, 65, 128, 129, 1000, 2, 300])
+    classes = draw.integers(0, kinds, lengths.sum())
+    first, move, emit = np.zeros(states), np.zeros((states, states)), np.zeros((states, kinds))
+    for own in np.split(classes, np.cumsum(lengths)[:-1]):
+        ahead, back = [model.first * model.emit[:, own[0]]], [np.ones(states)]
+        for c in own[1:]:
+            ahead.append((x := ahead[-1] @ model.move * model.emit[:, c]) / x.sum())
+        for c in own[:0:-1]:
+            back.append((x := model.move @ (model.emit[:, c] * back[-1])) / x.sum())
+        for t, (a, b) in enumerate(zip(ahead, back[::-1])):
+            state = a * b / (a @ b)
+            emit[:, own[t]] += state
+            first += state * (t == 0)
+            if t:
+                moved = ahead[t - 1][:, None] * model.move * model.emit[:, own[t]] * b
+                move += moved / moved.sum()
+    found = language_model.expected_counts(classes, lengths, model)
+    assert found == pytest.approx(np.concatenate([first, move.ravel(), emit.ravel()]))
+    assert found[states : states + states**2].sum() == pytest.approx((lengths - 1).sum())
+
+
 def test_languages_are_learned(spark):
     kinds = {"aa": "der die und nicht", "bb": "the of and with"}
     rows = [(" ".join(random.Random(i).choices(words.split(), k=30)), lang) for i in range(40) for lang, words in kinds.items()]
