@@ -10,7 +10,7 @@ then confirmed on the exact share of the item's shingles that the document holds
 
 An item of few shingles is too small a part of any window for that.  It is looked
 up by some of its shingles themselves: so many that no document can lack them all
-and still hold the item.
+and still hold the item.  An item too short for a single shingle is looked up as a run of words.
 """
 
 from __future__ import annotations
@@ -36,19 +36,28 @@ _FLAGS = 1 << 22
 
 
 class _Items:
-    """The items of one block: the short ones by their rarest shingles, the others with their signatures by size class."""
+    """The items of one block: the short ones by their rarest shingles, the others with their signatures by size class.
 
-    def __init__(self, ids: list, texts: list[str | None], words: int, percent: int):
-        self.ids, self.sets = [], []
+    Items with fewer words than a shingle are ``phrases``, by their number of words; they are left out unless asked for.
+    """
+
+    def __init__(self, ids: list, texts: list[str | None], words: int, percent: int, phrases: bool = True):
+        self.ids, self.sets, lengths = [], [], []
         for piece in pieces(pa.array(texts, pa.string())):
             hashes, offsets = shingles(piece, words)
             for i in range(len(piece)):
-                # An item shorter than one shingle can't be told from common phrases.
-                if piece.words[i + 1] - piece.words[i] >= words:
+                length = int(piece.words[i + 1] - piece.words[i])
+                if length >= words or (phrases and length):
                     self.ids.append(ids[piece.first + i])
                     self.sets.append(np.unique(hashes[offsets[i] : offsets[i + 1]]))
+                    lengths.append(min(length, words))
+        lengths = np.array(lengths, np.int64)
+        self.phrases = {}
+        for n in np.unique(lengths[lengths < words]):
+            own = np.flatnonzero(lengths == n)
+            self.phrases[int(n)] = _index(np.concatenate([self.sets[i] for i in own]), own)
         sizes = np.array([len(s) for s in self.sets], np.int64)
-        self.short = self._rarest(np.flatnonzero(sizes <= TILE), percent)
+        self.short = self._rarest(np.flatnonzero((sizes <= TILE) & (lengths == words)), percent)
         classes = np.ceil(np.log2(np.maximum(sizes, TILE) / TILE)).astype(np.int64)
         self.classes = {}
         for c in np.unique(classes[classes > 0]):
@@ -116,17 +125,25 @@ def _pairs(tiles: np.ndarray, counts: np.ndarray, step: int) -> tuple[np.ndarray
     return np.minimum(tiles[at], tiles[after]), text, many
 
 
+def _held(hashes: np.ndarray, offsets: np.ndarray, index: tuple[np.ndarray, np.ndarray, np.ndarray], items: int) -> set[tuple[int, int]]:
+    """Texts, by number, with the owners of any of their hashes."""
+    keys, owners, flags = index
+    likely = np.flatnonzero(flags[hashes % _FLAGS])
+    n, item = _owners(hashes[likely], keys, owners)
+    text = np.repeat(np.searchsorted(offsets, likely, "right") - 1, n)
+    return {divmod(int(p), items) for p in np.unique(text * items + item)}
+
+
 def find_items(texts: pa.Array, items: _Items, words: int, percent: int) -> Iterator[tuple[int, int, int]]:
     """Row of the text, number of the item and shared shingles, for every item held to ``percent`` or more."""
     for piece in pieces(texts):
         hashes, offsets = shingles(piece, words)
         counts = np.diff(offsets)
         tiles, many = _tiles(hashes, counts)
-        keys, owners, flags = items.short
-        likely = np.flatnonzero(flags[hashes % _FLAGS])
-        n, item = _owners(hashes[likely], keys, owners)
-        text = np.repeat(np.searchsorted(offsets, likely, "right") - 1, n)
-        found = {divmod(int(p), len(items.ids)) for p in np.unique(text * len(items.ids) + item)}
+        found = _held(hashes, offsets, items.short, len(items.ids))
+        for length, phrases in items.phrases.items():
+            for row, item in sorted(_held(*shingles(piece, length), phrases, len(items.ids))):
+                yield piece.first + row, item, 1
         for level in range(max(items.classes, default=-1) + 1):
             if level in items.classes:
                 keys, owners, flags = items.classes[level]
@@ -159,8 +176,9 @@ def contaminated(
     """``id_col, item_id_col, shared, item_shingles, containment`` for each document and test item inside it.
 
     A document holds an item if it has ``percent`` / 100 or more of the item's
-    distinct ``words``-word shingles.  Items with fewer words, and null texts,
-    match nothing.  Repeated rows are searched, and reported, one by one; a row
+    distinct ``words``-word shingles.  An item with fewer words counts as one
+    shingle, which a document holds if it has the same words in a row.  Items without
+    words, and null texts, match nothing.  Repeated rows are searched, and reported, one by one; a row
     with a null id is reported with that null.  Either table may be empty.
     Items are held in memory ``ITEM_BLOCK`` at a time.
     """
@@ -180,7 +198,10 @@ def contaminated(
 def decontaminate(
     docs: DataFrame, items: DataFrame, text_col: str = "text", item_text_col: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
-    """``docs``, all columns, without the rows for which :func:`contaminated` reports an item."""
+    """``docs``, all columns, without the rows for which :func:`contaminated` reports an item of ``words`` words or more.
+
+    A shorter item may be a common phrase, for which no document should go.
+    """
     for block in _item_blocks(items.select(F.col(item_text_col).alias("item"), F.col(item_text_col).alias("text"))):
         docs = docs.mapInArrow(_clean(block, words, percent, text_col), docs.schema)
     return docs
@@ -196,7 +217,7 @@ def _item_blocks(known: DataFrame) -> Iterator:
 
 def _clean(shared_items, words: int, percent: int, text_col: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = _Items(*shared_items.value, words, percent)
+        items = _Items(*shared_items.value, words, percent, phrases=False)
         for batch in batches:
             keep = np.ones(batch.num_rows, bool)
             keep[[row for row, _, _ in find_items(batch.column(batch.schema.get_field_index(text_col)), items, words, percent)]] = False

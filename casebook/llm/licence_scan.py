@@ -11,26 +11,35 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Spellings that count as the same.
-SPELLINGS = {"licence": "license", "licenced": "licensed", "sub-license": "sublicense", "non-infringement": "noninfringement", "whilst": "while", "favour": "favor", "organisation": "organization", "and/or": "and or", "https": "http"}
-# Lines that name the owner; in a broken line of the licence itself, the word goes on as one of these.
+# Spellings that count as the same, once punctuation is gone.
+SPELLINGS = {"licence": "license", "licenced": "licensed", "sub license": "sublicense", "non infringement": "noninfringement", "whilst": "while", "favour": "favor", "organisation": "organization", "https": "http"}
+# Lines that name the owner: the word or sign comes first, then a year, a gap to fill in or a name.  A list item (c) is none,
+# nor is a line of the licence itself that happens to break before the word.
 _OWNER = (
-    r"(?m)^[^\p{L}\n]*(copyright(?!s|[,.;]|\s+(notices?|holders?|owners?|licen[cs]es?|laws?|interests?|and|or|in|to)\b)|\(c\)|©)[^\n]*$|\ball rights reserved\b"
+    r"(?m)^[^\p{L}\n]*(?:(?i:copyright)[ \t:]*(?:\([cC]\)|©)|©"
+    r"|(?:(?i:copyright)[ \t:]+|\([cC]\)[ \t]*)(?:(?i:by|copyright)[ \t]+)?[\d<\[{]"
+    r"|(?i:copyright)[ \t]+(?!(?i:notices?|holders?|owners?|statements?|licen[cs]es?|laws?|interests?|and|or|in|on|to|for)\b)\p{Lu})[^\n]*$"
+    r"|(?i:\ball rights reserved\b)"
 )
 # Words one of which stands in every licence; other texts are not digested.
 _HINT = r"(?i)licen[cs]|permission|redistribution"
 
 
-def canonical(text: Column) -> Column:
-    """Lower case, without copyright lines and punctuation, in one spelling, with single spaces."""
-    text = F.regexp_replace(F.lower(text), _OWNER, " ")
+def canonical(text: Column, owner: bool = False) -> Column:
+    """Lower case, without punctuation, in one spelling, with single spaces; without copyright lines unless ``owner`` is set."""
+    text = text if owner else F.regexp_replace(text, _OWNER, " ")
+    text = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
     for other, usual in SPELLINGS.items():
         text = F.regexp_replace(text, rf"\b{other}\b", usual)
-    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    return F.trim(text)
 
 
-def digest(text: Column) -> Column:
-    return F.sha2(canonical(text).cast("binary"), 256)
+def digests(text: Column) -> Column:
+    """Digests of the canonical text without and with its copyright lines.
+
+    The second finds licences whose own copyright line was run together with the next one.
+    """
+    return F.array_distinct(F.array(*(F.sha2(canonical(text, owner).cast("binary"), 256) for owner in (False, True))))
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -51,8 +60,12 @@ def find_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     lines = F.split("text", r"\n")
     paragraphs = F.filter(F.split("text", r"\n\s*\n"), lambda p: F.contains(F.trim(p), F.lit("\n")))
     parts = F.filter(F.concat(F.array("text"), lines, paragraphs), lambda p: p.rlike(_HINT))
-    found = texts.select("id", F.posexplode(parts)).select("id", (F.col("pos") == 0).alias("whole"), digest(F.col("col")).alias("digest"))
-    digests = known.where(F.col("text").rlike(_HINT)).select("licence", digest(F.col("text")).alias("digest")).distinct()
-    return found.join(digests, "digest").groupBy(F.col("id").alias(id_col), "licence").agg(
-        F.max("whole").alias("whole"), F.count_if(~F.col("whole")).alias("places")
+    found = texts.select("id", F.monotonically_increasing_id().alias("row"), F.posexplode(parts)).select(
+        "id", F.struct("row", "pos").alias("place"), F.explode(digests(F.col("col"))).alias("digest")
+    )
+    known = known.where(F.col("text").rlike(_HINT)).select("licence", F.explode(digests(F.col("text"))).alias("digest")).distinct()
+    # Both digests of a part may name the same licence.
+    whole = F.col("place.pos") == 0
+    return found.join(known, "digest").groupBy(F.col("id").alias(id_col), "licence").agg(
+        F.max(whole).alias("whole"), F.count_distinct(F.when(~whole, F.col("place"))).alias("places")
     )

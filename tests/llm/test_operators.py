@@ -115,6 +115,20 @@ def test_no_short_item_is_missed():
     assert {(row, item) for row, item, _ in contamination.find_items(pa.array(docs), known, 5, 80)} == {(i, i) for i in range(400)}
 
 
+def test_items_below_five_words_are_found_as_runs_of_words(spark):
+    draw = random.Random(5)
+    docs = ODD + [" ".join(draw.choice("abcd") for _ in range(draw.randrange(1, 14))) for _ in range(150)]
+    items = [" ".join(draw.choice("abcd") for _ in range(1 + i % 4)) for i in range(40)] + ["one", "two words", "", None, "no such run"]
+    known = table(spark, items).withColumnRenamed("doc_id", "item_id")
+    split = lambda t: WORD.findall((t or "").lower())
+    holds = lambda doc, item: any(doc[i : i + len(item)] == item for i in range(len(doc) - len(item) + 1))
+    expected = {(i, j) for i, d in enumerate(docs) for j, item in enumerate(items) if split(item) and holds(split(d), split(item))}
+    found = contamination.contaminated(table(spark, docs), known).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == expected and len(found) == len(expected)
+    # Such items may be common phrases, so no document goes for them.
+    assert contamination.decontaminate(table(spark, docs), known).count() == len(docs)
+
+
 @pytest.mark.parametrize("turned", [False, True])
 def test_repeats_are_found_between_blocks_that_share_a_heading(spark, turned):
     plain = lambda i: prose(i).replace("ä", "")
@@ -281,10 +295,27 @@ def test_every_common_licence_is_found_whole(spark):
     found = {(r["doc_id"], r["licence"]) for r in licence_scan.find_licences(table(spark, texts), known).where("whole").collect()}
     names = list(starts)
     assert found == set(enumerate(names + [n for n in names[-4:] for _ in range(3)]))
-    digests = known.select("licence", licence_scan.digest(F.col("text")).alias("digest"))
+    digests = known.select("licence", F.explode(licence_scan.digests(F.col("text"))).alias("digest"))
     assert digests.groupBy("digest").agg(F.count_distinct("licence").alias("n")).where("n > 1").count() == 0
 
 
+@pytest.mark.parametrize("width", [45, 60, 71, 100])
+def test_licences_are_found_with_lines_broken_anew(spark, width):
+    known = licence_scan.known_licences(spark)
+    rows = [(r["licence"], r["text"]) for r in known.collect() if len(r["text"]) > 600]
+    paragraphs = ["\n\n".join(textwrap.fill(p, width) for p in re.split(r"\n\s*\n", text)) for _, text in rows]
+    lines = ["\n".join(textwrap.fill(line, width) for line in text.split("\n")) for _, text in rows]
+    found = {(r["doc_id"], r["licence"]) for r in licence_scan.find_licences(table(spark, paragraphs + lines), known).where("whole").collect()}
+    assert found == set(enumerate([licence for licence, _ in rows] * 2))
+
+
+def test_places_of_a_licence_are_counted_once(spark):
+    line = "Released under the MIT License."
+    found = licence_scan.find_licences(table(spark, [f"{line}\na\n{line}\nb", f"(c) 2020 A\n{line}"]), licence_scan.known_licences(spark)).collect()
+    # The second text is a paragraph that is the licence, and has a line that is.
+    assert {(r["doc_id"], r["licence"], r["whole"], r["places"]) for r in found} == {(0, "MIT", False, 2), (1, "MIT", True, 2)}
+
+
 def test_resampling_prefers_texts_like_the_target(spark):
     texts = ODD + ["good fine words here " * 90] * 20 + ["bad poor junk there " * 90] * 20
     docs = table(spark, texts)
