@@ -151,8 +151,9 @@ def _edges(classes: np.ndarray, start: np.ndarray, left: np.ndarray, step: np.nd
     last = np.append(step[1:] == 0, True)
     several = np.flatnonzero((step > 0) | ~last)
     across = np.empty((len(start), STATES, STATES)) if len(several) else None
-    for i in range(0, len(several), WINDOWS):
-        own = several[i : i + WINDOWS]
+    # As many rows at a time as elsewhere; larger products would start threads in every task.
+    for i in range(0, len(several), WINDOWS // STATES):
+        own = several[i : i + WINDOWS // STATES]
         seen = _seen(classes, start[own], left[own])
         now = np.eye(STATES) * by_class[seen[0]][:, None]
         for t in range(1, WINDOW):
