@@ -1,18 +1,21 @@
-"""Broadcasts of tables whose size is checked first."""
+"""Broadcasts that stay small however large the tables are."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a few numbers each that a broadcast may hold: some 100 MB on the driver and every executor.
-MAX_ROWS = 2_000_000
+# Bits of a filter, kept in words of 64: some 10 MB on the driver and every executor, however many keys there are.
+FILTER_BITS = 1 << 24
 
 
-def limited_broadcast(rows: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame:
-    """``rows`` to be broadcast if there are at most ``max_rows``, else as they are, for Spark to shuffle.
+def filtered(rows: DataFrame, keys: DataFrame, columns: list[str], how: str = "left_semi") -> DataFrame:
+    """The ``rows`` whose ``columns`` may be among the ``keys``; with ``left_anti`` the others, which surely are not.
 
-    They are counted here, so they should be stored already; keep them to short columns.
+    Each key sets one bit, and only the bits are broadcast.  So a join of large rows to many keys
+    needs to shuffle little more than the rows that match.  Nulls count as equal.
     """
-    few = rows.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(rows) if few else rows
+    place = F.pmod(F.xxhash64(*columns), F.lit(FILTER_BITS))
+    word, bit = F.shiftright(place, 6), (place % 64).cast("int")
+    marks = keys.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits"))
+    return rows.join(F.broadcast(marks), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), how)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casebook.llm.broadcasts import limited_broadcast
+from casebook.llm.broadcasts import filtered
 from casebook.llm.components import components
 from casebook.llm.minhash import band_keys, signature
 from casebook.llm.words import mix, pieces, shingles
@@ -148,7 +148,7 @@ def near_duplicates(
     pairs = F.transform(others, lambda x: F.least(x, own) * F.col("blocks") + F.greatest(x, own))
     dealt = groups.join(blocks, "group").join(sets.select("set", "id", "text_hash"), "set")
     dealt = dealt.select("group", "set", "id", "text_hash", pairs.alias("pairs")).checkpoint()
-    wanted = texts.join(limited_broadcast(dealt.select("id", "text_hash")), ["id", "text_hash"], "left_semi")
+    wanted = filtered(texts, dealt, ["id", "text_hash"])
     confirmed = (
         wanted.join(dealt, ["id", "text_hash"]).select("group", F.explode("pairs").alias("pair"), "set", "text")
         .mapInArrow(_sets(words), "group long, pair int, set long, shingles binary")
@@ -175,9 +175,11 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     counted = marked.groupBy("other_id", "text_hash").agg(F.count("*").alias("n"), F.bool_and("kept").alias("kept"))
     rows = counted.where("n > 1 or not kept").checkpoint()
     # The table's own columns travel as one, so that none of them can clash with these.
-    keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
+    keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("hash"))
+    keys = rows.select(F.col("other_id").alias("id"), F.col("text_hash").alias("hash"))
+    single = filtered(keyed, keys, ["id", "hash"], "left_anti")
     same = F.col("id").eqNullSafe(F.col("other_id")) & (F.col("hash") == F.col("text_hash"))
-    single = keyed.join(limited_broadcast(rows.select("other_id", "text_hash")), same, "left_anti")
-    repeated = keyed.join(limited_broadcast(rows.where("kept").select("other_id", "text_hash")), same, "left_semi")
-    first = repeated.groupBy("id", "hash").agg(F.first("row").alias("row"))
+    # A row that the filter let through by chance has no other of its id and text.
+    left = filtered(keyed, keys, ["id", "hash"]).join(rows, same, "left").where("kept is null or kept")
+    first = left.groupBy("id", "hash").agg(F.first("row").alias("row"))
     return single.select("row.*").union(first.select("row.*"))

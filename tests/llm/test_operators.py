@@ -17,7 +17,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from casebook.llm import contamination, language, language_model, licence_scan, near_duplicates, neighbours, repeats, resampling, secret_scan, subwords
+from casebook.llm import broadcasts, contamination, language, language_model, licence_scan, near_duplicates, neighbours, repeats, resampling, secret_scan, subwords
+from casebook.llm.components import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, id string, block string, bands int"  # the last three clash with the operators' own names
@@ -81,6 +82,28 @@ def test_a_row_loaded_twice_is_kept_once(spark):
     assert sorted(r["doc_id"] for r in left.collect()) == [0, 1, 2] and left.columns == rows.columns
 
 
+def test_broadcasts_stay_small_however_many_copies_there_are(spark, monkeypatch):
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: sent.append(rows.count()) or broadcast(rows))
+    monkeypatch.setattr(broadcasts, "FILTER_BITS", 128, raising=False)
+    texts = [prose(i) for i in range(30)]
+    left = near_duplicates.one_of_each(table(spark, texts + texts[:20] + [changed(t, 60, "c") for t in texts[10:]]))
+    assert sorted(r["doc_id"] for r in left.collect()) == list(range(30)) and max(sent) <= 2
+
+
+def test_components_are_those_of_a_search(spark):
+    draw = random.Random(5)
+    edges = [(i, i + 1) for i in range(40)] + [(100 + draw.randrange(60), 100 + draw.randrange(60)) for _ in range(45)] + [(300, i) for i in range(200, 230)] + [(7, 7), (500, 500), (None, 3), (4, None)]
+    label = {n: n for e in edges if None not in e for n in e}
+    for _ in label:
+        for a, b in edges:
+            if None not in (a, b):
+                label[a] = label[b] = min(label[a], label[b])
+    got = components(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert len(got) == len(label) and {r["node"]: r["component"] for r in got} == label
+    assert components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
 def test_items_are_found_inside_long_documents(spark):
     items = [prose(100 + i, n) for i, n in enumerate((5, 17, 40, 90))]
     docs = ODD + [f"{prose(i, 3000)} {item} {prose(i + 50, 2000)}" for i, item in enumerate(items)] + [prose(7, 5000), changed(items[3], 60, "c")]
