@@ -6,6 +6,7 @@ import datetime as dt
 import tempfile
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,6 +128,14 @@ def test_incremental_ingest_resumes_without_doubling(spark):
     assert keys(run(grown)) == keys(grown)
 
 
+def test_texts_are_sent_back_while_a_batch_is_still_extracted():
+    calls = []
+    files = pa.RecordBatch.from_pydict({"file_name": [f"{i}.pdf" for i in range(8)], "content": [b"x" * (X.SENT_CHARS // 2)] * 8})
+    sent = X._run_extractor(lambda content: calls.append(1) or content)(iter([files]))
+    assert next(sent).num_rows == 2 and len(calls) == 2
+    assert sum(batch.num_rows for batch in sent) == 6 and len(calls) == 8
+
+
 def test_incremental_ingest_extracts_each_listed_file_once(spark):
     import os
 
