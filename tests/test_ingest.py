@@ -136,6 +136,21 @@ def test_texts_are_sent_back_while_a_batch_is_still_extracted():
     assert sum(batch.num_rows for batch in sent) == 6 and len(calls) == 8
 
 
+def test_incremental_ingest_of_texts_sent_back_in_pieces(spark):
+    def make():
+        def short_pieces(content: bytes) -> bytes:
+            X.SENT_CHARS = 300  # in the worker, which has the module to itself
+            return content
+
+        return short_pieces
+
+    bodies = {f"f{i}": b"%03d " % i * 60 for i in range(25)}
+    raw = spark.createDataFrame([(FOLDER + n + ".pdf", T0, len(b), b) for n, b in bodies.items()], RAW_FILES_SCHEMA)
+    manifest = spark.createDataFrame([("01", n, "memo") for n in bodies], MANIFEST_SCHEMA)
+    docs = J.incremental_ingest(spark, manifest, raw, make(), tempfile.mkdtemp(prefix="incremental-"), batch_files=10)
+    assert {r["file_id"]: r["extracted_text"] for r in docs.collect()} == {n: b.decode().strip() for n, b in bodies.items()}
+
+
 def test_incremental_ingest_extracts_each_listed_file_once(spark):
     import os
 
