@@ -200,6 +200,16 @@ def test_only_listed_files_are_opened_and_no_content_is_shuffled(spark, tmp_path
     assert "Exchange hashpartitioning" in plans[1] and "content" not in plans[1]
 
 
+def test_only_extraction_takes_python_workers(spark, tmp_path):
+    spark.createDataFrame([(FOLDER + "a.pdf", T0, 1, b"a")], RAW_FILES_SCHEMA).write.parquet(f"{tmp_path}/files")
+    empty = [read(spark, f"{tmp_path}/none", DOCUMENT_SCHEMA) for read in (loads.read_all, loads.read_newest)]
+    found = I.files_at(spark.read.parquet(f"{tmp_path}/files"), [FOLDER + "a.pdf"])
+    assert [df.count() for df in (*empty, found)] == [0, 0, 1]
+    assert empty[1].schema == DOCUMENT_SCHEMA
+    # Rows that come from a Python list are scanned as an existing RDD, which Python workers feed.
+    assert not any("ExistingRDD" in df._jdf.queryExecution().executedPlan().toString() for df in (*empty, found))
+
+
 def test_ingest_from_a_real_folder_with_the_binary_file_source(spark):
     import os
 
