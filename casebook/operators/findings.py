@@ -5,7 +5,9 @@ finds them is exact.  Words are put in one order, rare ones first; two sets
 that must share ``m`` words share one among the first ``size - m + 1`` of each,
 so only those words are joined on.  Sets that very many others meet in one word
 are joined on that word and a further one instead, and so on, since sets
-that share ``m`` words share ``k`` among the first ``size - m + k``.
+that share ``m`` words share ``k`` among the first ``size - m + k``.  Two sets
+are settled where they meet in their first shared words, so only the words
+after these have to travel along and be compared.
 """
 
 from __future__ import annotations
@@ -43,42 +45,49 @@ def alike_sets(sets: DataFrame, min_share: float = 0.5, together: int = TOGETHER
     ``sets`` has a ``set`` number and an array of distinct ``words``, at least one, for each set.
     """
     ensure_checkpoint_dir(sets.sparkSession)
-    size = F.size("words")
+    size = F.col("size")
     # Rounding must never ask for a word too many.
     least = F.greatest(F.ceil(min_share * size - 1e-9).cast("int"), F.lit(1))
-    left = _rare_first(sets).select("set", "words", least.alias("least"), F.lit(0).cast("long").alias("key"), F.lit(0).alias("at"))
-    pairs = None
+    left = _rare_first(sets).select("set", F.size("words").alias("size"), F.col("words").alias("rest"))
+    pairs, key = None, []
     for k in range(1, MOST_WORDS + 1):
         # Extend every key by a word that comes later in the set, among the first that must hold k shared words.
-        until = F.least(size, size - F.col("least") + k)
-        further = F.posexplode(F.slice("words", F.col("at") + 1, F.greatest(until - F.col("at"), F.lit(0)))).alias("step", "word")
-        keyed = left.select("*", further).select(
-            "set", "words", "least", F.xxhash64("key", "word").alias("key"), (F.col("at") + F.col("step") + 1).alias("at")
-        ).checkpoint()
-        sizes = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-        crowded = keyed.join(sizes.where(F.col("n") > together).select("key"), "key", "left_semi")
-        few = keyed.join(sizes.where((F.col("n") <= together) | F.lit(k == MOST_WORDS)).select("key"), "key", "left_semi")
-        found = _verified(few, few, min_share)
-        if k < MOST_WORDS:
-            # Only short sets can be alike with k words in common and no more; these are compared here.
-            most = k + int(k / min_share + 1e-9)
-            short = crowded.where(2 * size <= most)
-            found = found.union(_verified(short, crowded.where(size <= most), min_share))
+        at = size - F.size("rest")
+        until = F.least(size, size - least + k)
+        further = F.posexplode(F.slice("rest", 1, F.greatest(until - at, F.lit(0)))).alias("step", f"word{k}")
+        rest = F.slice("rest", F.col("step") + 2, F.size("rest"))
+        keyed = left.select("*", further).select(*key, f"word{k}", "set", "size", rest.alias("rest")).checkpoint()
+        key = [*key, f"word{k}"]
+        counts = keyed.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").checkpoint()
+        crowded = counts.where(F.col("n") > together)
+        few = keyed.join(counts.where((F.col("n") <= together) | F.lit(k == MOST_WORDS)), key, "left_semi")
+        found = _alike(few, few, key, min_share)
         pairs = found if pairs is None else pairs.union(found)
-        left = crowded
-        if left.isEmpty():
+        if k == MOST_WORDS or crowded.isEmpty():
             break
+        left = keyed.join(crowded, key, "left_semi").checkpoint()
+        # Only short sets can be alike with k words in common and no more; these are compared here.
+        most = k + int(k / min_share + 1e-9)
+        pairs = pairs.union(_alike(left.where(2 * size <= most), left.where(size <= most), key, min_share))
     return pairs.distinct()
 
 
-def _verified(one: DataFrame, other: DataFrame, min_share: float) -> DataFrame:
-    a = one.select("key", F.col("set").alias("a"), F.col("words").alias("a_words"))
-    b = other.select("key", F.col("set").alias("b"), F.col("words").alias("b_words"))
-    x, y = F.size("a_words"), F.size("b_words")
-    shared = F.size(F.array_intersect("a_words", "b_words"))
-    near = (F.least(x, y) >= min_share * F.greatest(x, y)) & (shared >= min_share * (x + y - shared))
-    joined = a.join(b, "key").where((F.col("a") != F.col("b")) & near)
-    return joined.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _alike(smaller: DataFrame, larger: DataFrame, key: list[str], min_share: float) -> DataFrame:
+    """Pairs of alike sets whose first shared words are the ``key``, so that only the ``rest`` of their words is compared.
+
+    Every pair is looked at from its smaller set only.  Under a key that is not
+    their first shared words, two sets seem to share fewer words than they do,
+    never more.
+    """
+    one = smaller.select(*key, F.col("set").alias("a"), F.col("size").alias("a_size"), F.col("rest").alias("a_rest"))
+    other = larger.select(*key, F.col("set").alias("b"), F.col("size").alias("b_size"), F.col("rest").alias("b_rest"))
+    once = (F.col("a_size") < F.col("b_size")) | ((F.col("a_size") == F.col("b_size")) & (F.col("a") < F.col("b")))
+    enough = lambda shared: shared >= min_share * (F.col("a_size") + F.col("b_size") - shared)
+    # The lengths alone rule out most pairs.
+    possible = len(key) + F.least(F.size("a_rest"), F.size("b_rest"))
+    shared = len(key) + F.size(F.array_intersect("a_rest", "b_rest"))
+    joined = one.join(other, key).where(once & enough(possible) & enough(shared))
+    return joined.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def repeated_findings(latest: DataFrame, min_share: float = 0.5, together: int = TOGETHER) -> DataFrame:

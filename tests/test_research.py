@@ -57,6 +57,19 @@ def test_repeated_findings_of_the_stored_replies(spark):
     assert {(r["file_name"], r["finding"]): r["other_docs"] for r in research.find_repeated_findings(spark, tables_dir()).collect()} == want
 
 
+def test_findings_without_text_or_file(spark):
+    rows = [("a", ["The bank paid", None, ""]), ("a", ["The bank paid"]), (None, ["Bank paid."]), ("b", None), ("c", [None])]
+    latest = spark.createDataFrame(rows, "file_name string, key_findings array<string>")
+    got = sorted(map(tuple, findings.repeated_findings(latest).collect()), key=str)
+    assert got == [("a", "The bank paid", 1), (None, "Bank paid.", 1)]
+
+
+def test_sets_are_compared_once_by_the_words_after_the_shared_one(spark):
+    rows = [("b", 1, 4, ["c", "d", "e"]), ("b", 2, 4, ["c", "d", "f"]), ("b", 3, 4, ["g"]), ("c", 1, 4, ["d", "e"]), ("c", 2, 4, ["d", "f"])]
+    keyed = spark.createDataFrame(rows, "word1 string, set long, size int, rest array<string>")
+    assert [tuple(r) for r in findings._alike(keyed, keyed, ["word1"], 0.5).collect()] == [(1, 2)]
+
+
 def test_no_findings(spark):
     assert findings.repeated_findings(spark.createDataFrame([], "file_name string, key_findings array<string>")).count() == 0
 
