@@ -20,8 +20,6 @@ from casebook.session import ensure_checkpoint_dir
 # Sets that are compared because of the same words; with more, a further word must agree.
 TOGETHER = 200
 MOST_WORDS = 4
-# Words that make up more than one in this many of all words count as frequent; there can't be more of them than that.
-FREQUENT_SHARE = 50_000
 
 
 def distinct_words(text: Column) -> Column:
@@ -30,13 +28,12 @@ def distinct_words(text: Column) -> Column:
 
 
 def _rare_first(sets: DataFrame) -> DataFrame:
-    """``set, words`` with every set's words in the same order, frequent words last."""
+    """``set, words`` with a number for each word, every set's words in the same order, frequent words last."""
     words = sets.select("set", F.explode("words").alias("word"))
     counts = words.groupBy("word").agg(F.count("*").alias("n"))
-    total = words.count()
-    frequent = F.broadcast(counts.where(F.col("n") * FREQUENT_SHARE > total))
-    ranked = words.join(frequent, "word", "left").select("set", F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word").alias("w"))
-    return ranked.groupBy("set").agg(F.array_sort(F.collect_list("w"))["word"].alias("words"))
+    numbers = counts.withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    ranked = words.join(numbers, "word").select("set", F.struct("n", "number").alias("w"))
+    return ranked.groupBy("set").agg(F.array_sort(F.collect_list("w"))["number"].alias("words"))
 
 
 def alike_sets(sets: DataFrame, min_share: float = 0.5, together: int = TOGETHER) -> DataFrame:

@@ -70,6 +70,13 @@ def test_sets_are_compared_once_by_the_words_after_the_shared_one(spark):
     assert [tuple(r) for r in findings._alike(keyed, keyed, ["word1"], 0.5).collect()] == [(1, 2)]
 
 
+def test_words_travel_as_numbers_rare_ones_first(spark):
+    sets = spark.createDataFrame([(1, ["bank", "paid", "the"]), (2, ["bank", "the"]), (3, ["the"])], "set long, words array<string>")
+    got = {r["set"]: r["words"] for r in findings._rare_first(sets).collect()}
+    (the,) = got[3]
+    assert isinstance(the, int) and got[2] == [got[1][1], the] and got[1][2] == the and len(set(got[1])) == 3
+
+
 def test_no_findings(spark):
     assert findings.repeated_findings(spark.createDataFrame([], "file_name string, key_findings array<string>")).count() == 0
 
